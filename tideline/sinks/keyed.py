@@ -74,16 +74,23 @@ def write_keyed(
     keys: Sequence[str],
     on_conflict: str = "replace",
     buckets: int = 16,
-    deleted: Column | None = None,
+    deleted: Column | str | None = None,
 ) -> DataFrame | None:
     """Merge ``df`` into the keyed table at ``path`` under ``on_conflict``.
 
-    Returns the refused rows (with a ``reason``) for ``error``, else None.
+    ``deleted`` flags tombstone rows, as a condition or as the name of a
+    boolean column of ``df`` (which is then not stored).  Returns the
+    refused rows (with a ``reason``) for ``error``, else None.
     """
     spark = df.sparkSession
     keys = list(keys)
-    gone = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
-    batch = df.withColumn("__gone", gone).withColumn(BUCKET, bucket_of(keys, buckets))
+    if isinstance(deleted, str):
+        gone = F.coalesce(F.col(deleted), F.lit(False))
+        batch = df.withColumn("__gone", gone).drop(deleted)
+    else:
+        gone = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
+        batch = df.withColumn("__gone", gone)
+    batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
     exists = table_exists(spark, path)
 
     if on_conflict == "ignore":
