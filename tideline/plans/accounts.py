@@ -263,3 +263,16 @@ def balance_topic_sink(spark: SparkSession, base: str, out: str | None = None, p
     )
     write_topic(records, f"{out}/topic", ["src_partition", "src_offset"], partitions)
     return read_topic_folder(spark, f"{out}/topic").select("key", "value")
+
+
+BALANCE_TOPIC_SINK_SQL = _ACCEPTED_SQL + """
+, c AS (
+  SELECT key, count(*) OVER w AS count, sum(amount) OVER w AS balance,
+         greatest(max(time) OVER w, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
+  FROM accepted WHERE key IS NOT NULL
+  WINDOW w AS (PARTITION BY key ORDER BY "partition", "offset" ROWS UNBOUNDED PRECEDING)
+)
+SELECT key, json_object('count', count, 'balance', balance::BIGINT,
+                        'time', strftime(time, '%Y-%m-%dT%H:%M:%S.%gZ'))::VARCHAR AS value
+FROM c
+"""
