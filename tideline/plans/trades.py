@@ -25,10 +25,10 @@ from tideline.sources.trades import (
     KEY,
     LINE_ORDER,
     REPORT_FIELDS,
-    parse_trades,
     rejected_lines,
     report_lines,
     split_lines,
+    valid_trades,
     with_raw_fields,
 )
 
@@ -77,16 +77,15 @@ WITH b AS (
 
 
 def _keyed_load(spark: SparkSession, base: str, out: str, keep: str) -> str:
-    parsed = parse_trades(report_lines(spark, base)).persist()
-    write_quarantine(rejected_lines(parsed), f"{out}/quarantine")
-    valid = parsed.where(F.col("reason").isNull())
+    lines = report_lines(spark, base)
+    write_quarantine(rejected_lines(lines), f"{out}/quarantine")
+    valid = valid_trades(lines)
     if keep == "first":
         rows = first_per_key(valid, KEY, LINE_ORDER)
         write_keyed(rows.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "ignore")
     else:
         rows = last_per_key(valid, KEY, LINE_ORDER)
         write_keyed(rows.select(*UPSERT_COLUMNS), f"{out}/trades", KEY, "replace")
-    parsed.unpersist()
     return f"{out}/trades"
 
 
@@ -221,7 +220,7 @@ def trade_key_conflicts(spark: SparkSession, base: str, out: str | None = None)
     one line (with how many different line texts); only keys without
     conflicts are appended to the keyed table."""
     out = out or run_dir(spark, "trade_key_conflicts")
-    valid = parse_trades(report_lines(spark, base)).where(F.col("reason").isNull())
+    valid = valid_trades(report_lines(spark, base))
     conflicts = (
         valid.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("line").alias("distinct_lines"))
@@ -253,7 +252,7 @@ def trade_oi_tiers(spark: SparkSession, base: str, out: str | None = None) -> Da
     wins: above 1,000,000; above 100,000 and below 1,000,000; else the lowest)
     and write each tier to its own folder."""
     out = out or run_dir(spark, "trade_oi_tiers")
-    valid = parse_trades(report_lines(spark, base)).where(F.col("reason").isNull())
+    valid = valid_trades(report_lines(spark, base))
     tiers = valid.select(
         "source_file", "line_no", "symbol", "instrument", F.col("optiontyp").alias("option_typ"), "openint",
         first_match(oi_tiers(), "lt1l").alias("tier"),
@@ -284,7 +283,7 @@ def trade_class_totals(spark: SparkSession, base: str, out: str | None = None) -
     """Total open interest and traded value per symbol, instrument and option
     type over every valid line, kept as a keyed table."""
     out = out or run_dir(spark, "trade_class_totals")
-    valid = parse_trades(report_lines(spark, base)).where(F.col("reason").isNull())
+    valid = valid_trades(report_lines(spark, base))
     write_keyed(class_totals(valid), f"{out}/totals", ["symbol", "instrument", "option_typ"], "replace")
     return read_keyed(spark, f"{out}/totals").select("symbol", "instrument", "option_typ", "totoi", "totval")
 
@@ -298,7 +297,7 @@ FROM valid GROUP BY ALL
 
 def trade_class_totals_keyed(spark: SparkSession, base: str) -> DataFrame:
     """Class totals under one ``symbol$instrument$option_typ`` key, split back into its parts."""
-    valid = parse_trades(report_lines(spark, base)).where(F.col("reason").isNull())
+    valid = valid_trades(report_lines(spark, base))
     compkey = F.concat(F.col("symbol"), F.lit("$"), F.col("instrument"), F.lit("$"), F.col("optiontyp"))
     totals = valid.groupBy(compkey.alias("compkey")).agg(
         F.sum(F.col("openint").cast("long")).alias("totoi"),
@@ -322,7 +321,7 @@ FROM (SELECT symbol || '$' || instrument || '$' || optiontyp AS compkey, sum(ope
 
 
 def archive_rows(spark: SparkSession, base: str) -> DataFrame:
-    valid = parse_trades(report_lines(spark, base)).where(F.col("reason").isNull())
+    valid = valid_trades(report_lines(spark, base))
     return valid.select(*ARCHIVE_COLUMNS)
 
 

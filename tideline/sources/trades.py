@@ -51,48 +51,81 @@ def with_raw_fields(split: DataFrame) -> DataFrame:
     return split.withColumns({name: _field(i) for i, name in enumerate(REPORT_FIELDS)})
 
 
-def parse_trades(lines: DataFrame) -> DataFrame:
-    """Typed trade rows with a rejection ``reason`` (null for valid lines).
-
-    A line is valid with exactly 15 fields, decimal prices, strike and
-    value, integer contracts and open-interest figures fitting INT, and
-    ``dd-MMM-yyyy`` expiry and trade dates (month in any case).
-    """
-    rows = with_raw_fields(split_lines(lines))
-    typed = rows.withColumns(
-        {
-            "trdate": parse_day_month_year(F.col("TIMESTAMP")),
-            "symbol": F.col("SYMBOL"),
-            "expirydt": parse_day_month_year(F.col("EXPIRY_DT")),
-            "instrument": F.col("INSTRUMENT"),
-            "optiontyp": F.col("OPTION_TYP"),
-            "strikepr": parse_decimal(F.col("STRIKE_PR")),
-            "openpr": parse_decimal(F.col("OPEN")),
-            "highpr": parse_decimal(F.col("HIGH")),
-            "lowpr": parse_decimal(F.col("LOW")),
-            "closepr": parse_decimal(F.col("CLOSE")),
-            "settlepr": parse_decimal(F.col("SETTLE_PR")),
-            "contracts": parse_int(F.col("CONTRACTS")),
-            "valinlakh": parse_decimal(F.col("VAL_INLAKH")),
-            "openint": parse_int(F.col("OPEN_INT")),
-            "choi": parse_int(F.col("CHG_IN_OI")),
-        }
-    )
+# Text patterns of the report fields, by kind.
+FIELD_PATTERNS = {
+    "text": "[^,]*",
+    "date": "[0-9]{2}-[A-Za-z]{3}-[0-9]{4}",
+    "decimal": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)",
+    "integer": "[+-]?[0-9]+",
+}
+FIELD_KINDS = [
+    "text", "text", "date", "decimal", "text", "decimal", "decimal", "decimal", "decimal",
+    "decimal", "integer", "decimal", "integer", "integer", "date",
+]
+# A data line: the 15 fields in file order, then at most one trailing comma.
+LINE_PATTERN = "^" + ",".join(f"({FIELD_PATTERNS[k]})" for k in FIELD_KINDS) + ",?$"
+TYPED = {
+    "trdate": ("TIMESTAMP", "date"), "expirydt": ("EXPIRY_DT", "date"),
+    "strikepr": ("STRIKE_PR", "decimal"), "openpr": ("OPEN", "decimal"), "highpr": ("HIGH", "decimal"),
+    "lowpr": ("LOW", "decimal"), "closepr": ("CLOSE", "decimal"), "settlepr": ("SETTLE_PR", "decimal"),
+    "contracts": ("CONTRACTS", "integer"), "valinlakh": ("VAL_INLAKH", "decimal"),
+    "openint": ("OPEN_INT", "integer"), "choi": ("CHG_IN_OI", "integer"),
+}
+
+
+def _typed(text: Column, kind: str) -> Column:
+    if kind == "date":
+        return parse_day_month_year(text)
+    if kind == "decimal":
+        return parse_decimal(text)
+    return parse_int(text)
+
+
+def _is_data_line() -> Column:
+    return (F.trim(F.col("line")) != "") & ~F.col("line").startswith(HEADER_PREFIX)
+
+
+def is_valid_line() -> Column:
+    """Cheap validity test of a data line: one regular expression for the layout
+    and number formats, then range and calendar checks on single fields."""
+    shaped = F.col("line").rlike(LINE_PATTERN)
     checks = [
-        ("strikepr", "STRIKE_PR"), ("openpr", "OPEN"), ("highpr", "HIGH"), ("lowpr", "LOW"),
-        ("closepr", "CLOSE"), ("settlepr", "SETTLE_PR"), ("valinlakh", "VAL_INLAKH"),
-        ("contracts", "CONTRACTS"), ("openint", "OPEN_INT"), ("choi", "CHG_IN_OI"),
-        ("expirydt", "EXPIRY_DT"), ("trdate", "TIMESTAMP"),
+        _typed(F.split_part(F.col("line"), F.lit(","), F.lit(REPORT_FIELDS.index(raw) + 1)), kind).isNotNull()
+        for raw, kind in TYPED.values()
     ]
+    valid = _is_data_line() & shaped
+    for check in checks:
+        valid = valid & check
+    return valid
+
+
+def typed_trades(valid_lines: DataFrame) -> DataFrame:
+    """Typed trade columns of lines known to be valid (each line is split once)."""
+    rows = with_raw_fields(split_lines(valid_lines))
+    typed = {name: _typed(F.col(raw), kind) for name, (raw, kind) in TYPED.items()}
+    typed.update(
+        {"symbol": F.col("SYMBOL"), "instrument": F.col("INSTRUMENT"), "optiontyp": F.col("OPTION_TYP")}
+    )
+    return rows.withColumns(typed)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Data lines that fail validation, with ``source_file``, ``line_no``, ``line`` and ``reason``."""
+    bad = split_lines(lines.where(_is_data_line() & ~is_valid_line()))
+    rows = with_raw_fields(bad)
     reason = F.when(F.col("n_fields") != 15, F.concat(F.lit("expected 15 fields, found "), F.col("n_fields")))
-    for typed_col, raw in checks:
-        reason = reason.when(F.col(typed_col).isNull(), F.lit(f"bad {raw}"))
-    return typed.withColumn("reason", reason)
+    for raw, kind in TYPED.values():
+        reason = reason.when(_typed(F.col(raw), kind).isNull(), F.lit(f"bad {raw}"))
+    reason = reason.otherwise(F.lit("malformed field"))
+    return rows.select("source_file", "line_no", "line", reason.alias("reason"))
 
 
-def valid_trades(lines: DataFrame) -> DataFrame:
-    return parse_trades(lines).where(F.col("reason").isNull())
+def parse_trades(lines: DataFrame) -> DataFrame:
+    """Every data line: typed columns for valid lines, ``reason`` for the others (null when valid)."""
+    valid = typed_trades(lines.where(is_valid_line())).withColumn("reason", F.lit(None).cast("string"))
+    return valid.unionByName(rejected_lines(lines), allowMissingColumns=True)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+def valid_trades(lines: DataFrame) -> DataFrame:
+    """Typed rows of the valid data lines."""
+    return typed_trades(lines.where(is_valid_line()))
