@@ -14,9 +14,26 @@ def parse_zoned_iso(text: Column) -> Column:
     return F.when(text.rlike(ZONED_ISO), F.try_to_timestamp(text))
 
 
+# English month abbreviations, January to December.
+MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+DAY_MONTH_YEAR = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"
+
+
 def parse_day_month_year(text: Column) -> Column:
-    """``dd-MMM-yyyy`` with the month name in any case (``30-Jan-2020``, ``01-JAN-2020``) as DATE."""
-    return F.to_date(F.try_to_timestamp(text, F.lit("dd-MMM-yyyy")))
+    """``dd-MMM-yyyy`` with the month name in any case (``30-Jan-2020``, ``01-JAN-2020``) as DATE.
+
+    Null unless the text has that shape and names a real calendar day.
+    """
+    return F.when(text.rlike(DAY_MONTH_YEAR), day_month_year_unchecked(text))
+
+
+def day_month_year_unchecked(text: Column) -> Column:
+    """DATE of text already known to look like ``dd-MMM-yyyy``; null for an unknown
+    month name or a day the month does not have.  Uses the plain date cast,
+    which is far cheaper than a pattern-based parser."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.substring(text, 4, 3)))
+    iso = F.concat(F.substring(text, 8, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.substring(text, 1, 2))
+    return F.when(month > 0, iso.try_cast("date"))
 
 
 def utc_epoch_seconds(date_text: Column, time_text: Column) -> Column:

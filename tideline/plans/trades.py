@@ -11,6 +11,7 @@ go to a quarantine table with their reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,7 +221,8 @@ def trade_key_conflicts(spark: SparkSession, base: str, out: str | None = None)
     one line (with how many different line texts); only keys without
     conflicts are appended to the keyed table."""
     out = out or run_dir(spark, "trade_key_conflicts")
-    valid = valid_trades(report_lines(spark, base))
+    # Parsed once, read by the report and by both outputs of the keyed load.
+    valid = valid_trades(report_lines(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
     conflicts = (
         valid.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("line").alias("distinct_lines"))
@@ -228,7 +230,9 @@ def trade_key_conflicts(spark: SparkSession, base: str, out: str | None = None)
     )
     refused = write_keyed(valid.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "error")
     write_quarantine(refused, f"{out}/refused")
-    return conflicts.select(
+    conflicts.write.mode("errorifexists").parquet(f"{out}/conflicts")
+    valid.unpersist()
+    return spark.read.parquet(f"{out}/conflicts").select(
         "trdate", "symbol", "expirydt", "instrument", "optiontyp", "strikepr", "occurrences", "distinct_lines"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.numbers import parse_decimal, parse_int
-from tideline.functions.time import parse_day_month_year
+from tideline.functions.time import day_month_year_unchecked, parse_day_month_year
 from tideline.session import read_table
 
 # Report columns in file order.
@@ -36,14 +36,22 @@ def _field(i: int) -> Column:
     return F.get(F.col("__f"), i)
 
 
+def _is_data_line() -> Column:
+    return (F.trim(F.col("line")) != "") & ~F.col("line").startswith(HEADER_PREFIX)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Drop blank and header lines; split the rest into ``__f`` (one trailing comma dropped)
-    and add ``n_fields``."""
-    body = lines.where(
-        (F.trim(F.col("line")) != "") & ~F.col("line").startswith(HEADER_PREFIX)
-    )
+    and add ``n_fields``.
+
+    The split is produced by a generator, so each line is split exactly once:
+    field tests applied later are evaluated on the array and cannot be
+    pushed below it (where every test would split the line again).
+    """
+    body = lines.where(_is_data_line())
     fields = F.split(F.regexp_replace(F.col("line"), ",$", ""), ",", -1)
-    return body.withColumn("__f", fields).withColumn("n_fields", F.size("__f"))
+    split = body.select("*", F.explode(F.array(fields)).alias("__f"))
+    return split.withColumn("n_fields", F.size("__f"))
 
 
 def with_raw_fields(split: DataFrame) -> DataFrame:
@@ -74,6 +82,7 @@ TYPED = {
 
 
 def _typed(text: Column, kind: str) -> Column:
+    """Strict parse of one field of unknown shape."""
     if kind == "date":
         return parse_day_month_year(text)
     if kind == "decimal":
@@ -81,28 +90,32 @@ def _typed(text: Column, kind: str) -> Column:
     return parse_int(text)
 
 
-def _is_data_line() -> Column:
-    return (F.trim(F.col("line")) != "") & ~F.col("line").startswith(HEADER_PREFIX)
+def _typed_shaped(text: Column, kind: str) -> Column:
+    """Parse of a field whose shape :data:`LINE_PATTERN` has already checked:
+    only ranges and calendar days remain to be tested."""
+    if kind == "date":
+        return day_month_year_unchecked(text)
+    if kind == "decimal":
+        return text.try_cast("decimal(18,2)")
+    return text.try_cast("int")
 
 
-def is_valid_line() -> Column:
-    """Cheap validity test of a data line: one regular expression for the layout
-    and number formats, then range and calendar checks on single fields."""
-    shaped = F.col("line").rlike(LINE_PATTERN)
-    checks = [
-        _typed(F.split_part(F.col("line"), F.lit(","), F.lit(REPORT_FIELDS.index(raw) + 1)), kind).isNotNull()
-        for raw, kind in TYPED.values()
-    ]
-    valid = _is_data_line() & shaped
-    for check in checks:
-        valid = valid & check
+def _fields_valid() -> Column:
+    """Range and calendar checks of the typed fields of a split line."""
+    valid = F.lit(True)
+    for raw, kind in TYPED.values():
+        valid = valid & _typed_shaped(F.get(F.col("__f"), REPORT_FIELDS.index(raw)), kind).isNotNull()
     return valid
 
 
-def typed_trades(valid_lines: DataFrame) -> DataFrame:
-    """Typed trade columns of lines known to be valid (each line is split once)."""
-    rows = with_raw_fields(split_lines(valid_lines))
-    typed = {name: _typed(F.col(raw), kind) for name, (raw, kind) in TYPED.items()}
+def _split_candidates(lines: DataFrame) -> DataFrame:
+    """Data lines with the layout of a report line, split into fields."""
+    return split_lines(lines.where(F.col("line").rlike(LINE_PATTERN)))
+
+
+def _typed_columns(rows: DataFrame) -> DataFrame:
+    rows = with_raw_fields(rows)
+    typed = {name: _typed_shaped(F.col(raw), kind) for name, (raw, kind) in TYPED.items()}
     typed.update(
         {"symbol": F.col("SYMBOL"), "instrument": F.col("INSTRUMENT"), "optiontyp": F.col("OPTION_TYP")}
     )
@@ -111,7 +124,8 @@ def typed_trades(valid_lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Data lines that fail validation, with ``source_file``, ``line_no``, ``line`` and ``reason``."""
-    bad = split_lines(lines.where(_is_data_line() & ~is_valid_line()))
+    split = split_lines(lines)
+    bad = split.where(~(F.col("line").rlike(LINE_PATTERN) & _fields_valid()))
     rows = with_raw_fields(bad)
     reason = F.when(F.col("n_fields") != 15, F.concat(F.lit("expected 15 fields, found "), F.col("n_fields")))
     for raw, kind in TYPED.values():
@@ -122,10 +136,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def parse_trades(lines: DataFrame) -> DataFrame:
     """Every data line: typed columns for valid lines, ``reason`` for the others (null when valid)."""
-    valid = typed_trades(lines.where(is_valid_line())).withColumn("reason", F.lit(None).cast("string"))
+    valid = valid_trades(lines).withColumn("reason", F.lit(None).cast("string"))
     return valid.unionByName(rejected_lines(lines), allowMissingColumns=True)
 
 
 def valid_trades(lines: DataFrame) -> DataFrame:
-    """Typed rows of the valid data lines."""
-    return typed_trades(lines.where(is_valid_line()))
+    """Typed rows of the valid data lines.
+
+    The cheap tests (blank, header, layout pattern) run on the raw line at
+    the scan; each remaining line is split once and its fields checked.
+    """
+    return _typed_columns(_split_candidates(lines).where(_fields_valid()))
