@@ -223,9 +223,11 @@ def trade_key_conflicts(spark: SparkSession, base: str, out: str | None = None)
     out = out or run_dir(spark, "trade_key_conflicts")
     # Parsed once, read by the report and by both outputs of the keyed load.
     valid = valid_trades(report_lines(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Two-phase distinct count: per (key, line text) first, then per key; both combine map-side.
+    per_line = valid.groupBy(*KEY, "line").agg(F.count(F.lit(1)).alias("n"))
     conflicts = (
-        valid.groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("line").alias("distinct_lines"))
+        per_line.groupBy(*KEY)
+        .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_lines"))
         .where(F.col("occurrences") > 1)
     )
     refused = write_keyed(valid.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "error")
