@@ -10,7 +10,9 @@ partitions, puts a large share of the data into a single sort.
 or offset ranges) that are non-decreasing along the order:
 
 1. every segment is summarised with an ordinary aggregate (partial
-   aggregation, so the shuffle carries one row per key and segment);
+   aggregation, so the shuffle carries one row per key and segment); a
+   "last value" fold summarises only the rows that carry a value, because
+   ``max_by`` over structs is a sort-based aggregate;
 2. a window over the small summary table carries each fold across earlier
    segments (one row per key and segment, never the raw rows);
 3. the raw rows are joined to their segment's carry-in and the fold is
@@ -65,6 +67,16 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Left join on ``cols`` where null equals null, keeping the left's columns once."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(renamed[f"__r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, "left").drop(*[f"__r_{c}" for c in cols])
+
+
 def prefix_fold(
     df: DataFrame,
     keys: Sequence[str],
@@ -87,21 +99,29 @@ def prefix_fold(
     if any(f.kind == "last" for f in folds.values()):
         base = base.withColumn("__ord", F.struct(*order_cols))
 
-    summary_aggs = []
+    seg_cols = keys + segs
+    numeric = {n: f for n, f in folds.items() if f.kind != "last"}
+    if numeric:
+        aggs = []
+        for name, fold in numeric.items():
+            v = F.col(vals[name])
+            agg = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[fold.kind](v)
+            aggs.append(agg.alias(f"__s_{name}"))
+        summary = base.groupBy(*seg_cols).agg(*aggs)
+    else:
+        summary = base.select(*seg_cols).distinct()
     for name, fold in folds.items():
+        if fold.kind != "last":
+            continue
+        # Only rows carrying a value are summarised; max_by over structs is a
+        # sort-based aggregate, so the (usually much larger) rest never gets sorted for it.
         v = F.col(vals[name])
-        if fold.kind == "sum":
-            agg = F.sum(v)
-        elif fold.kind == "count":
-            agg = F.count(v)
-        elif fold.kind == "max":
-            agg = F.max(v)
-        elif fold.kind == "min":
-            agg = F.min(v)
-        else:
-            agg = F.max_by(v, F.when(v.isNotNull(), F.col("__ord")))
-        summary_aggs.append(agg.alias(f"__s_{name}"))
-    summary = base.groupBy(*keys, *segs).agg(*summary_aggs)
+        latest = (
+            base.where(v.isNotNull())
+            .groupBy(*seg_cols)
+            .agg(F.max_by(v, F.col("__ord")).alias(f"__s_{name}"))
+        )
+        summary = _join_null_safe(summary, latest, seg_cols)
 
     before = Window.partitionBy(*keys).orderBy(*segs).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []

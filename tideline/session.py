@@ -35,15 +35,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base>/<name>.parquet``, spread over the cluster."""
-    return spread(spark.read.parquet(os.path.join(base, f"{name}.parquet")))
+    """Read table ``name`` stored as ``<base>/<name>.parquet``."""
+    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when its scan yields fewer
     partitions than that (a file written as a single row group is read by one
     task).  Large inputs already split into many partitions are left alone,
-    so this never adds a shuffle at scale."""
+    so this never adds a shuffle at scale.  Worth it only before CPU-heavy
+    per-row work; filters still run before the shuffle."""
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

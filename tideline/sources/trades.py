@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.numbers import parse_decimal, parse_int
 from tideline.functions.time import day_month_year_unchecked, parse_day_month_year
-from tideline.session import read_table
+from tideline.session import read_table, spread
 
 # Report columns in file order.
 REPORT_FIELDS = [
@@ -29,7 +29,8 @@ LINE_ORDER = ["source_file", "line_no"]
 
 
 def report_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "trade_lines")
+    """Report lines, spread over the cluster before the per-line parsing."""
+    return spread(read_table(spark, base, "trade_lines"))
 
 
 def _field(i: int) -> Column:
