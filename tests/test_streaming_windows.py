@@ -1,0 +1,62 @@
+"""Window streams: each window once, after it closes, equal to the batch result."""
+
+import datetime as dt
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.compare import assert_same_rows, rows_of_spark
+from tideline.plans import regions, vitals
+from tideline.sinks.keyed import read_keyed
+from tideline.streaming.windows import closed_windows, run_hourly_action_counts_stream, run_pulse_minute_stream
+
+
+def _write_chunks(sf_dir, table, target, parts):
+    data = pq.read_table(os.path.join(sf_dir, f"{table}.parquet")).sort_by([("record_ts", "ascending")])
+    n = data.num_rows
+    paths = []
+    for i in range(parts):
+        piece = data.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
+        path = os.path.join(target, f"{table}{i:02d}.parquet")
+        pq.write_table(piece, path)
+        paths.append(path)
+    return data
+
+
+def test_hourly_counts_emit_closed_windows_once(spark, sf_dir, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    data = _write_chunks(sf_dir, "user_actions", str(src), 3)
+    out = str(tmp_path / "out")
+    folder = run_hourly_action_counts_stream(spark, str(src), out, delay="10 minutes", files_per_trigger=1)
+    # A made-up action two days later moves the watermark past every real window.
+    late = max(data.column("record_ts").to_pylist()) + dt.timedelta(days=2)
+    extra = pa.table({c: [None] for c in data.column_names}, schema=data.schema)
+    extra = extra.set_column(data.schema.get_field_index("record_ts"), "record_ts", pa.array([late], data.schema.field("record_ts").type))
+    extra = extra.set_column(data.schema.get_field_index("action"), "action", pa.array(["click"]))
+    pq.write_table(extra, str(src / "user_actions99.parquet"))
+    run_hourly_action_counts_stream(spark, str(src), out, delay="10 minutes", files_per_trigger=1)
+    run_hourly_action_counts_stream(spark, str(src), out, delay="10 minutes", files_per_trigger=1)
+    got = spark.read.parquet(folder)
+    assert got.groupBy("action", "window_start").count().where("count > 1").count() == 0
+    assert_same_rows(rows_of_spark(got), rows_of_spark(regions.hourly_action_counts(spark, sf_dir)))
+
+
+def test_pulse_minutes_stream_matches_batch_for_closed_windows(spark, sf_dir, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    data = _write_chunks(sf_dir, "vital_records", str(src), 4)
+    out = str(tmp_path / "out")
+    path = run_pulse_minute_stream(spark, str(src), out, files_per_trigger=1)
+    path = run_pulse_minute_stream(spark, str(src), out, files_per_trigger=1)
+    streamed = read_keyed(spark, path)
+    batch = vitals.minute_counts(vitals.classify_pulses(spark.read.parquet(os.path.join(sf_dir, "vital_records.parquet"))))
+    # Only windows already closed by the watermark are emitted.
+    horizon = max(data.column("record_ts").to_pylist()) - dt.timedelta(minutes=3)
+    cols = ["patient_id", "window_start", "window_end", "pulses", "last_ts"]
+    assert streamed.count() > 0
+    assert_same_rows(
+        rows_of_spark(closed_windows(streamed.select(*cols), horizon)),
+        rows_of_spark(closed_windows(batch.select(*cols), horizon)),
+    )

@@ -1,0 +1,127 @@
+"""Windowed counts emitted once per window, after the window has closed.
+
+Windows are grouped under a watermark in append mode: Spark keeps a
+window's count in state and emits it a single time, when the watermark
+(the greatest event time seen, minus the allowed delay) passes the window's
+end.  The last windows of a topic stay open until later records arrive.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
+
+from tideline.sources.vitals import PULSE_TOPIC, parse_payload
+from tideline.streaming.common import run_available, topic_stream, upsert_batches
+
+
+def run_hourly_action_counts_stream(
+    spark: SparkSession, source: str, out: str, delay: str = "10 minutes", files_per_trigger: int | None = None
+) -> str:
+    """Actions per type and epoch-aligned hour from the action topic, each hour
+    written once after the watermark passes its end.  Returns the output folder."""
+    actions = topic_stream(spark, source, "user_actions", files_per_trigger)
+    counts = (
+        actions.withWatermark("record_ts", delay)
+        .groupBy("action", F.window("record_ts", "1 hour"))
+        .agg(F.count(F.lit(1)).alias("actions"))
+        .select("action", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "actions")
+    )
+    run_available(
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoints/hourly")
+        .option("path", f"{out}/hourly")
+    )
+    return f"{out}/hourly"
+
+
+def _latest(*values):
+    """Greatest of the non-missing timestamps, or None."""
+    present = [pd.Timestamp(v) for v in values if v is not None and not pd.isna(v)]
+    return max(present) if present else None
+
+
+def _running_before(times: pd.Series, carried) -> pd.Series:
+    """Greatest time strictly before each row (in row order), starting from ``carried``."""
+    before = times.cummax().ffill().shift(1)
+    if carried is not None:
+        start = pd.Timestamp(carried)
+        before = before.fillna(start).clip(lower=start)
+    return before
+
+
+def _late_filter(grace_seconds: int):
+    """State function per topic partition: event-time fallback and the late-pulse rule.
+
+    State holds the greatest payload time and the greatest pulse event time
+    seen so far in the partition, so batches continue where the last ended."""
+    grace = pd.Timedelta(seconds=grace_seconds)
+
+    def walk(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("offset", kind="stable")
+        seen_payload, seen_pulse = state.get if state.exists else (None, None)
+        payload = pd.to_datetime(rows["payload_ts"])
+        event = payload.fillna(_running_before(payload, seen_payload))
+        pulses = rows.assign(event_ts=event)
+        pulses = pulses[(pulses["topic"] == PULSE_TOPIC) & pulses["event_ts"].notna()]
+        window_end = pulses["event_ts"].dt.floor("min") + pd.Timedelta(minutes=1)
+        late = _running_before(pulses["event_ts"], seen_pulse) >= window_end + grace
+        state.update((_latest(seen_payload, payload.max()), _latest(seen_pulse, pulses["event_ts"].max())))
+        yield pulses.loc[~late, ["patient_id", "partition", "offset", "event_ts"]]
+
+    return walk
+
+
+def run_pulse_minute_stream(
+    spark: SparkSession, source: str, out: str, grace_seconds: int = 10, files_per_trigger: int | None = None
+) -> str:
+    """Heart rate per patient and minute from the vital topic, each minute merged
+    into a keyed table once, after it closes.  Returns the table path.
+
+    Query 1 applies the event-time fallback and the per-partition late-pulse
+    rule with keyed state and stores the kept pulses; query 2 counts them per
+    minute under a watermark of window length plus grace.
+    """
+    records = topic_stream(spark, source, "vital_records", files_per_trigger)
+    parsed = parse_payload(records).select("topic", "partition", "offset", "patient_id", "payload_ts")
+    out_schema = (
+        StructType()
+        .add("patient_id", StringType())
+        .add("partition", IntegerType())
+        .add("offset", LongType())
+        .add("event_ts", TimestampType())
+    )
+    state_schema = StructType().add("payload", TimestampType()).add("pulse", TimestampType())
+    kept = parsed.groupBy("topic", "partition").applyInPandasWithState(
+        _late_filter(grace_seconds), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+    run_available(
+        kept.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoints/pulses")
+        .option("path", f"{out}/pulses")
+    )
+    stored = spark.readStream.schema(out_schema).parquet(f"{out}/pulses")
+    minutes = (
+        stored.withWatermark("event_ts", f"{60 + grace_seconds} seconds")
+        .groupBy("patient_id", F.window("event_ts", "1 minute"))
+        .agg(F.count(F.lit(1)).alias("pulses"), F.max("event_ts").alias("last_ts"))
+        .select("patient_id", F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"), "pulses", "last_ts")
+    )
+    run_available(
+        minutes.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{out}/checkpoints/minutes")
+        .foreachBatch(upsert_batches(f"{out}/windows", ["patient_id", "window_start"]))
+    )
+    return f"{out}/windows"
+
+
+def closed_windows(df: DataFrame, up_to) -> DataFrame:
+    """Rows of a windowed result whose window ended at or before ``up_to``."""
+    return df.where(F.col("window_end") <= F.lit(up_to).cast("timestamp"))
