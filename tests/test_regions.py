@@ -14,6 +14,7 @@ ORACLES = [
     ("ad_impression_clicks", regions.ad_impression_clicks, regions.AD_IMPRESSION_CLICKS_SQL),
     ("user_sessions", regions.user_sessions, regions.USER_SESSIONS_SQL),
     ("hourly_action_counts", regions.hourly_action_counts, regions.HOURLY_ACTION_COUNTS_SQL),
+    ("user_region_clicks_changelog", regions.user_region_clicks_changelog, regions.USER_REGION_CLICKS_CHANGELOG_SQL),
 ]
 
 

@@ -36,3 +36,8 @@ def ascii_words(text: Column) -> Column:
 def strip_literal(text: Column, literal: str) -> Column:
     """Remove every occurrence of ``literal``."""
     return F.replace(text, F.lit(literal), F.lit(""))
+
+
+def window_label(word: Column, start: Column, end: Column) -> Column:
+    """``word start->end`` text for a windowed count."""
+    return F.concat(word, F.lit(" "), start.cast("string"), F.lit("->"), end.cast("string"))

@@ -57,3 +57,9 @@ def iso_utc_millis(ts: Column) -> Column:
     day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
     clock = utc_clock_text(F.timestamp_seconds(secs))
     return F.format_string("%sT%s.%03dZ", day.cast("string"), clock, F.pmod(ms, F.lit(1000)).cast("int"))
+
+
+def format_epoch_millis(ms: Column, pattern: str) -> Column:
+    """Epoch milliseconds as text in a datetime ``pattern`` (session time zone),
+    the pattern passed through unchanged (``mm`` is minutes, ``MM`` months)."""
+    return F.date_format(F.timestamp_millis(ms), pattern)

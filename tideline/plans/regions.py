@@ -312,3 +312,36 @@ SELECT action, to_timestamp(floor(epoch(record_ts) / 3600) * 3600) AS window_sta
        to_timestamp(floor(epoch(record_ts) / 3600) * 3600 + 3600) AS window_end, count(*)::BIGINT AS actions
 FROM user_actions GROUP BY ALL
 """
+
+
+def user_region_clicks_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """Changelog of the join of two changelog tables on user: the region table
+    and the table of each user's latest click count.  After every change of
+    either side the joined row is updated (``upsert``, both present) or
+    retracted (``delete``)."""
+    from tideline.operators.tables import table_join_changelog
+
+    clicks = actions_of(spark, base, "click").select("user_key", "record_ts", "partition", "offset", "clicks")
+    return table_join_changelog(
+        region_updates(spark, base), clicks, "user_key", "record_ts", ["partition", "offset"],
+        "region", "clicks", left_deleted=F.col("region").isNull(),
+    )
+
+
+USER_REGION_CLICKS_CHANGELOG_SQL = """
+WITH tl AS (
+  SELECT user_key, record_ts, 0 AS side, "partition", "offset",
+         struct_pack(p := region IS NOT NULL, v := region) AS l, NULL::STRUCT(p BOOLEAN, v BIGINT) AS r
+  FROM user_updates WHERE user_key IS NOT NULL
+  UNION ALL
+  SELECT user_key, record_ts, 1, "partition", "offset", NULL::STRUCT(p BOOLEAN, v VARCHAR), struct_pack(p := true, v := clicks)
+  FROM user_actions WHERE action = 'click' AND user_key IS NOT NULL
+), c AS (
+  SELECT *, last_value(l IGNORE NULLS) OVER w AS cl, last_value(r IGNORE NULLS) OVER w AS cr FROM tl
+  WINDOW w AS (PARTITION BY user_key ORDER BY record_ts, side, "partition", "offset" ROWS UNBOUNDED PRECEDING)
+)
+SELECT user_key, record_ts, side, "partition", "offset",
+       CASE WHEN cl.p THEN cl.v END AS region, CASE WHEN cr.p THEN cr.v END AS clicks,
+       CASE WHEN coalesce(cl.p, false) AND coalesce(cr.p, false) THEN 'upsert' ELSE 'delete' END AS op
+FROM c
+"""
