@@ -18,6 +18,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.session import shared_dir
+
 
 def _bucket(ts: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
@@ -55,6 +57,10 @@ def interval_join(
     )
     if how == "inner":
         return pairs
+    # The pairs feed three outputs (themselves and two anti joins): compute them
+    # once and keep them in the shared checkpoint folder.
+    shared_dir(pairs.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
     parts = [pairs]
     if how in ("left", "full"):
         matched = pairs.select(*left_id).distinct()
