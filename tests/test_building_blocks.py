@@ -112,3 +112,43 @@ def test_small_helpers(spark, tmp_path):
     insert_values(spark, [("d1", "MU")], "driver string, city string", path)
     counts = {r.city: r["count"] for r in spark.read.parquet(path).groupBy("city").count().collect()}
     assert counts == {"MU": 2, "DL": 1, "CN": 1, "HY": 1}
+
+
+def test_change_feed_with_snapshot(spark):
+    doc = "SYMBOL string, HIGH double"
+    events = spark.createDataFrame(
+        [("update", ("A", 2.0)), ("delete", None), ("replace", ("B", 3.0))],
+        "op_type string, full_document struct<SYMBOL:string,HIGH:double>",
+    )
+    snapshot = spark.createDataFrame([("C", 1.0)], doc)
+    from tideline.sources.changes import change_feed
+
+    feed = change_feed(events, snapshot)
+    assert sorted(r.op_type for r in feed.collect()) == ["insert", "replace", "update"]
+    docs = change_feed(events, snapshot, documents_only=True)
+    assert sorted(r.SYMBOL for r in docs.collect()) == ["A", "B", "C"]
+
+
+def test_custom_aggregate_equals_builtin(spark, sf_dir):
+    import pandas as pd
+
+    from tideline.operators.aggregates import custom_aggregate
+    from tideline.operators.scan import offset_segment
+    from tideline.plans import accounts
+
+    accepted = accounts.accepted_transactions(spark, sf_dir).where("key IS NOT NULL")
+
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"n": [len(rows)], "total": [rows["amount"].sum()], "latest": [rows["time"].max()]})
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"count": [parts["n"].sum()], "balance": [parts["total"].sum()], "time": [parts["latest"].max()]})
+
+    got = custom_aggregate(
+        accepted, ["key"], ["partition", "offset"], offset_segment("offset", 64), fold, merge,
+        "n long, total long, latest timestamp", "count long, balance long, time timestamp",
+    )
+    expect = accounts.balances(accepted)
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    assert_same_rows(rows_of_spark(got.select("key", "count", "balance", "time")), rows_of_spark(expect))
