@@ -19,7 +19,7 @@ from tideline.operators.changelog import last_per_key
 from tideline.operators.ranking import top_values
 from tideline.operators.windows import gap_sessions, ordered_list, windowed
 from tideline.session import read_table, run_dir
-from tideline.sinks.keyed import read_keyed, write_keyed, write_quarantine
+from tideline.sinks.keyed import read_keyed, write_keyed
 from tideline.sources.weather import READING_COLUMNS, city_readings, flatten_readings, weather_lines
 
 ORDER = ["record_ts", "partition", "offset"]
@@ -30,15 +30,33 @@ RIDE_COLUMNS = [
 ]
 
 
+def store_readings(spark: SparkSession, base: str, out: str) -> str:
+    """Flatten the weather topic into a stored stream of readings (checkpointed
+    file sink, so reruns add nothing) and stream values that are not JSON
+    objects to a quarantine folder.  Returns the readings folder."""
+    from tideline.streaming.common import run_available, topic_stream
+
+    flat = flatten_readings(topic_stream(spark, base, "weather_lines"))
+    run_available(
+        flat.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoints/rejected")
+        .option("path", f"{out}/rejected")
+    )
+    run_available(
+        flat.where(F.col("reason").isNull()).drop("reason", "value")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoints/readings")
+        .option("path", f"{out}/readings")
+    )
+    return f"{out}/readings"
+
+
 def current_weather(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Flatten weather readings into a stored stream (rejecting values that are
     not JSON objects) and keep the latest reading per city as a keyed table."""
     out = out or run_dir(spark, "current_weather")
-    flat = flatten_readings(weather_lines(spark, base))
-    write_quarantine(flat.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
-                     f"{out}/rejected")
-    flat.where(F.col("reason").isNull()).drop("reason", "value").write.mode("append").parquet(f"{out}/readings")
-    readings = spark.read.parquet(f"{out}/readings").where(F.col("city_name").isNotNull())
+    readings = spark.read.parquet(store_readings(spark, base, out)).where(F.col("city_name").isNotNull())
     latest = last_per_key(readings, ["city_name"], ORDER).select(*READING_COLUMNS, "record_ts")
     write_keyed(latest, f"{out}/current", ["city_name"], "replace")
     return read_keyed(spark, f"{out}/current").select(*READING_COLUMNS, "record_ts")
