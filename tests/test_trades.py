@@ -23,8 +23,6 @@ def test_matches_sql(spark, sf_dir, duck_sf, name, fn, sql):
 
 
 def test_tier_boundaries(spark):
-    from pyspark.sql import functions as F
-
     from tideline.operators.routing import first_match
 
     df = spark.createDataFrame([(v,) for v in (100000, 100001, 999999, 1000000, 1000001)], "openint int")

@@ -20,7 +20,6 @@ from typing import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def custom_aggregate(
