@@ -107,3 +107,37 @@ def test_asof_join_equal_times_take_update_first(spark):
     u = spark.createDataFrame([("a", ts, 5, 9, "x")], "k string, ts timestamp, p int, o long, info string")
     e = spark.createDataFrame([("a", ts, 0, 0)], "k string, ts timestamp, p int, o long")
     assert asof_join(e, u, ["k"], "ts", ["p", "o"], ["info"]).collect()[0].info == "x"
+
+
+def test_asof_join_with_hot_key_slices(spark):
+    rnd = random.Random(3)
+    t0 = dt.datetime(2024, 3, 1)
+    ups = [("hot" if rnd.random() < 0.6 else "cold", t0 + dt.timedelta(seconds=rnd.randint(0, 7200)), 0, i, rnd.choice(["x", "y", None]))
+           for i in range(40)]
+    evs = [("hot" if rnd.random() < 0.7 else "cold", t0 + dt.timedelta(seconds=rnd.randint(0, 7200)), 1, i) for i in range(120)]
+    u = spark.createDataFrame(ups, "k string, ts timestamp, p int, o long, info string")
+    e = spark.createDataFrame(evs, "k string, ts timestamp, p int, o long")
+    plain = asof_join(e, u, ["k"], "ts", ["p", "o"], ["info"], F.col("info").isNull(), "left", 86400)
+    sliced = asof_join(e, u, ["k"], "ts", ["p", "o"], ["info"], F.col("info").isNull(), "left", 3600, max_segment_rows=4)
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, plain.collect()))
+
+    def brute(key, ts, o):
+        best = None
+        for uk, uts, up, uo, info in ups:
+            if uk == key and (uts, 0, up, uo) <= (ts, 1, 1, o) and (best is None or (uts, up, uo) > best[0]):
+                best = ((uts, up, uo), info)
+        return best[1] if best else None
+
+    assert {r.o: r.info for r in sliced.collect()} == {o: brute(k, ts, o) for k, ts, _, o in evs}
+
+
+def test_gap_sessions_with_hot_key_slices(spark):
+    from tideline.operators.windows import gap_sessions
+
+    rnd = random.Random(5)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = [(rnd.choice(["a", "a", "a", "b"]), t0 + dt.timedelta(seconds=rnd.randint(0, 3 * 3600)), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, o long")
+    a = gap_sessions(df, ["k"], "ts", 60, ["o"], 86400).select("k", "o", "session_start")
+    b = gap_sessions(df, ["k"], "ts", 60, ["o"], 3600, max_segment_rows=5).select("k", "o", "session_start")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

@@ -168,3 +168,43 @@ def prefix_fold(
     if "__ord" in result.columns:
         helper.append("__ord")
     return result.drop(*helper)
+
+
+SEGMENT_ROWS = 4_000_000
+
+
+def adaptive_time_segments(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    seconds: int,
+    max_rows: int = SEGMENT_ROWS,
+) -> tuple[DataFrame, list[Column]]:
+    """Time segments that stay small even for a very hot key.
+
+    Rows fall into epoch-aligned buckets of ``seconds``.  A (key, bucket) with
+    more than ``max_rows`` rows is cut further into ``ceil(rows / max_rows)``
+    equal time slices.  Returns ``df`` with the helper columns and the two
+    segment columns (bucket, slice) for :func:`prefix_fold`; both are
+    non-decreasing in time within a key.
+
+    Counting rows per (key, bucket) is one hash aggregation.  Each hot pair
+    holds more than ``max_rows`` rows, so there are at most ``rows / max_rows``
+    of them (250,000 for a trillion rows at the default): a bounded list, broadcast.
+    """
+    keys = list(keys)
+    width = seconds * 1_000_000
+    bucketed = df.withColumn("__tb", time_segment(ts, seconds))
+    hot = (
+        bucketed.groupBy(*keys, "__tb")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > max_rows)
+        .select(*keys, "__tb", F.ceil(F.col("__n") / F.lit(max_rows)).cast("long").alias("__slices"))
+    )
+    marked = bucketed.join(F.broadcast(hot), [*keys, "__tb"], "left")
+    into = F.unix_micros(F.col(ts)) - F.col("__tb") * F.lit(width)
+    slice_no = F.when(F.col("__slices").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor(into * F.col("__slices") / F.lit(width)).cast("long")
+    )
+    marked = marked.withColumn("__ts_slice", slice_no).drop("__slices")
+    return marked, [F.col("__tb"), F.col("__ts_slice")]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.changelog import last_per_key
-from tideline.operators.scan import Fold, prefix_fold, time_segment
+from tideline.operators.scan import Fold, adaptive_time_segments, prefix_fold
 
 
 def table_join_changelog(
@@ -55,13 +55,13 @@ def table_join_changelog(
 
     lt = rows(left, 0, lver, F.lit(None).cast(rtype))
     rt = rows(right, 1, F.lit(None).cast(ltype), rver)
-    timeline = lt.unionByName(rt)
+    timeline, segments = adaptive_time_segments(lt.unionByName(rt), [key], time_col, segment_seconds)
     scanned = prefix_fold(
         timeline,
         [key],
         [time_col, "side", *tie_cols],
         {"__cl": Fold("last", F.col("__l")), "__cr": Fold("last", F.col("__r"))},
-        [time_segment(time_col, segment_seconds)],
+        segments,
     )
     both = F.coalesce(F.col("__cl.present"), F.lit(False)) & F.coalesce(F.col("__cr.present"), F.lit(False))
     return scanned.select(

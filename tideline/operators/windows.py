@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import Fold, prefix_fold, time_segment
+from tideline.operators.scan import SEGMENT_ROWS, Fold, adaptive_time_segments, prefix_fold
 
 
 def epoch_millis_to_ts(ms: Column | str) -> Column:
@@ -61,6 +61,7 @@ def gap_sessions(
     gap_seconds: int,
     tie_cols: Sequence[str] = (),
     segment_seconds: int = 3600,
+    max_segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Add ``session_start``: rows of a key belong to one session while each
     follows the previous one by at most ``gap_seconds`` (exactly the gap
@@ -68,7 +69,7 @@ def gap_sessions(
     keys = list(keys)
     rows = df.where(F.col(ts).isNotNull())
     order = [F.col(ts), *[F.col(c) for c in tie_cols]]
-    seg = [time_segment(ts, segment_seconds)]
+    rows, seg = adaptive_time_segments(rows, keys, ts, segment_seconds, max_segment_rows)
     with_prev = prefix_fold(
         rows, keys, order, {"__prev": Fold("max", F.col(ts), inclusive=False)}, seg
     )
@@ -84,4 +85,4 @@ def gap_sessions(
         {"session_start": Fold("last", F.when(F.col("__starts"), F.col(ts)))},
         seg,
     )
-    return sessions.drop("__prev", "__starts")
+    return sessions.drop("__prev", "__starts", "__tb", "__ts_slice")
