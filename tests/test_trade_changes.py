@@ -27,3 +27,13 @@ def test_current_docs_merge_removes_deleted_documents(spark, tmp_path):
     write_keyed(second, path, ["k"], "replace", buckets=2, deleted="gone")
     assert sorted(tuple(r) for r in read_keyed(spark, path).collect()) == [("a", 10), ("c", 3)]
     assert os.path.isdir(path)
+
+
+def test_keyed_table_keeps_its_bucket_count(spark, tmp_path):
+    from tideline.sinks.keyed import read_keyed, write_keyed
+
+    path = str(tmp_path / "t")
+    write_keyed(spark.createDataFrame([(i, i) for i in range(5)], "k int, v int"), path, ["k"], "replace", buckets=64)
+    # A later merge asks for another count; the table's own count must win.
+    write_keyed(spark.createDataFrame([(i, -i) for i in range(5)], "k int, v int"), path, ["k"], "replace", buckets=3)
+    assert sorted(tuple(r) for r in read_keyed(spark, path).collect()) == [(i, -i) for i in range(5)]

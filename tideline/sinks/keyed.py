@@ -1,8 +1,9 @@
 """Keyed tables with a conflict rule, and quarantine tables.
 
 A keyed table is a Parquet folder partitioned by ``_bucket``, a hash of the
-key columns; deleted keys stay as rows flagged ``_deleted`` so that a bucket
-whose keys were all deleted is still rewritten.  A merge rewrites only the buckets its batch touches, using
+key columns; every row also records the table's bucket count (``_buckets``),
+and deleted keys stay as rows flagged ``_deleted`` so that a bucket whose
+keys were all deleted is still rewritten.  A merge rewrites only the buckets its batch touches, using
 Spark's dynamic partition overwrite, after cutting the lineage with a
 reliable checkpoint so the job never reads the files it is replacing.
 
@@ -31,6 +32,8 @@ from tideline.session import shared_dir
 
 BUCKET = "_bucket"
 DELETED = "_deleted"
+# Every stored row carries its table's bucket count, so later merges hash keys the same way.
+BUCKETS = "_buckets"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -48,7 +51,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Read the present rows of a keyed table, without bookkeeping columns."""
-    return spark.read.parquet(path).where(~F.col(DELETED)).drop(BUCKET, DELETED)
+    return spark.read.parquet(path).where(~F.col(DELETED)).drop(BUCKET, DELETED, BUCKETS)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -73,30 +76,34 @@ def write_keyed(
     path: str,
     keys: Sequence[str],
     on_conflict: str = "replace",
-    buckets: int = 16,
+    buckets: int | None = None,
     deleted: Column | str | None = None,
 ) -> DataFrame | None:
     """Merge ``df`` into the keyed table at ``path`` under ``on_conflict``.
 
     ``deleted`` flags tombstone rows, as a condition or as the name of a
-    boolean column of ``df`` (which is then not stored).  Returns the
-    refused rows (with a ``reason``) for ``error``, else None.
+    boolean column of ``df`` (which is then not stored).  ``buckets`` fixes
+    the table's bucket count when it is created (default: the session's
+    shuffle partition count, which is sized to the cluster); an existing
+    table keeps its own.  Returns the refused rows (with a ``reason``) for
+    ``error``, else None.
     """
     spark = df.sparkSession
     keys = list(keys)
+    buckets = _bucket_count(spark, path, buckets)
     if isinstance(deleted, str):
         gone = F.coalesce(F.col(deleted), F.lit(False))
         batch = df.withColumn("__gone", gone).drop(deleted)
     else:
         gone = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
         batch = df.withColumn("__gone", gone)
-    batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    batch = batch.withColumns({BUCKET: bucket_of(keys, buckets), BUCKETS: F.lit(buckets)})
     exists = table_exists(spark, path)
 
     if on_conflict == "ignore":
         rows = batch.where(~F.col("__gone")).withColumnRenamed("__gone", DELETED)
         if exists:
-            stored = spark.read.parquet(path).where(~F.col(DELETED)).select(*keys)
+            stored = _stored_keys(spark, path, rows, keys)
             rows = rows.join(stored, _key_match(rows, stored, keys), "left_anti")
         _write(rows, path, "append")
         return None
@@ -126,18 +133,35 @@ def write_keyed(
         )
         clean = rows.join(repeated, _key_match(rows, repeated, keys), "left_anti")
         if exists:
-            stored = spark.read.parquet(path).where(~F.col(DELETED)).select(*keys)
+            stored = _stored_keys(spark, path, clean, keys)
             clash = clean.join(stored, _key_match(clean, stored, keys), "left_semi").withColumn(
                 "reason", F.lit("key already stored")
             )
             refused = refused.unionByName(clash)
             clean = clean.join(stored, _key_match(clean, stored, keys), "left_anti")
         _write(clean, path, "append")
-        return refused.drop(BUCKET, DELETED)
+        return refused.drop(BUCKET, DELETED, BUCKETS)
 
     raise ValueError(f"unknown conflict rule {on_conflict!r}")
 
 
+def _stored_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Present keys of the stored table, read only from the buckets the batch touches."""
+    stored = spark.read.parquet(path).where(~F.col(DELETED))
+    touched = batch.select(BUCKET).distinct()
+    return stored.join(touched, BUCKET, "left_semi").select(*keys)
+
+
+def _bucket_count(spark: SparkSession, path: str, requested: int | None) -> int:
+    """The bucket count stored in an existing table (read from one row), else the
+    requested one, else the session's shuffle partition count."""
+    if table_exists(spark, path):
+        row = spark.read.parquet(path).select(BUCKETS).limit(1).collect()
+        if row:
+            return int(row[0][0])
+    return requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Append rejected input rows, each with its ``reason``, to a quarantine table."""
     rejects.write.mode("append").parquet(path)
