@@ -152,3 +152,11 @@ def test_custom_aggregate_equals_builtin(spark, sf_dir):
     from tests.compare import assert_same_rows, rows_of_spark
 
     assert_same_rows(rows_of_spark(got.select("key", "count", "balance", "time")), rows_of_spark(expect))
+
+
+def test_command_line_runs_a_job(spark, sf_dir, tmp_path):
+    from tideline.__main__ import main
+
+    out = str(tmp_path / "max")
+    main(["scores.max_score_per_game", sf_dir, "--out", out])
+    assert spark.read.parquet(out).count() > 0
