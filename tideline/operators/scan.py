@@ -83,12 +83,15 @@ def prefix_fold(
     order: Sequence[Column | str],
     folds: dict[str, Fold],
     segment: Sequence[Column],
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per fold holding its running value over each key's rows.
 
     ``order`` must be a total order within a key and ``segment`` must be
     non-decreasing along it.  Rows whose key contains nulls form their own
-    group, as in ``groupBy``.
+    group, as in ``groupBy``.  ``segments`` may list every (key, segment)
+    present (columns: the keys, then ``__seg0``, ``__seg1``...), sparing a
+    pass over the rows when all folds are "last value" folds.
     """
     keys = list(keys)
     order_cols = [_as_col(c) for c in order]
@@ -108,6 +111,8 @@ def prefix_fold(
             agg = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[fold.kind](v)
             aggs.append(agg.alias(f"__s_{name}"))
         summary = base.groupBy(*seg_cols).agg(*aggs)
+    elif segments is not None:
+        summary = segments.select(*seg_cols)
     else:
         summary = base.select(*seg_cols).distinct()
     for name, fold in folds.items():
@@ -179,32 +184,36 @@ def adaptive_time_segments(
     ts: str,
     seconds: int,
     max_rows: int = SEGMENT_ROWS,
-) -> tuple[DataFrame, list[Column]]:
+) -> tuple[DataFrame, list[Column], DataFrame]:
     """Time segments that stay small even for a very hot key.
 
     Rows fall into epoch-aligned buckets of ``seconds``.  A (key, bucket) with
     more than ``max_rows`` rows is cut further into ``ceil(rows / max_rows)``
-    equal time slices.  Returns ``df`` with the helper columns and the two
-    segment columns (bucket, slice) for :func:`prefix_fold`; both are
-    non-decreasing in time within a key.
-
-    Counting rows per (key, bucket) is one hash aggregation.  Each hot pair
-    holds more than ``max_rows`` rows, so there are at most ``rows / max_rows``
-    of them (250,000 for a trillion rows at the default): a bounded list, broadcast.
+    equal time slices.  Returns ``df`` with the helper columns, the two
+    segment columns (bucket, slice) for :func:`prefix_fold`, both
+    non-decreasing in time within a key, and the table of all (key, bucket,
+    slice) segments in the form :func:`prefix_fold` accepts.
+
+    Counting rows per (key, bucket) is one hash aggregation, which also yields
+    the segment table.  Each hot pair holds more than ``max_rows`` rows, so
+    there are at most ``rows / max_rows`` of them (250,000 for a trillion rows
+    at the default): a bounded list, broadcast.
     """
     keys = list(keys)
     width = seconds * 1_000_000
     bucketed = df.withColumn("__tb", time_segment(ts, seconds))
-    hot = (
-        bucketed.groupBy(*keys, "__tb")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > max_rows)
-        .select(*keys, "__tb", F.ceil(F.col("__n") / F.lit(max_rows)).cast("long").alias("__slices"))
-    )
+    counts = bucketed.groupBy(*keys, "__tb").agg(F.count(F.lit(1)).alias("__n"))
+    slices = F.ceil(F.col("__n") / F.lit(max_rows)).cast("long")
+    hot = counts.where(F.col("__n") > max_rows).select(*keys, "__tb", slices.alias("__slices"))
     marked = bucketed.join(F.broadcast(hot), [*keys, "__tb"], "left")
     into = F.unix_micros(F.col(ts)) - F.col("__tb") * F.lit(width)
     slice_no = F.when(F.col("__slices").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor(into * F.col("__slices") / F.lit(width)).cast("long")
     )
     marked = marked.withColumn("__ts_slice", slice_no).drop("__slices")
-    return marked, [F.col("__tb"), F.col("__ts_slice")]
+    every = counts.select(
+        *keys,
+        F.col("__tb").alias("__seg0"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(slices, F.lit(1).cast("long")) - 1)).alias("__seg1"),
+    )
+    return marked, [F.col("__tb"), F.col("__ts_slice")], every

@@ -55,13 +55,14 @@ def table_join_changelog(
 
     lt = rows(left, 0, lver, F.lit(None).cast(rtype))
     rt = rows(right, 1, F.lit(None).cast(ltype), rver)
-    timeline, segments = adaptive_time_segments(lt.unionByName(rt), [key], time_col, segment_seconds)
+    timeline, segment, segments = adaptive_time_segments(lt.unionByName(rt), [key], time_col, segment_seconds)
     scanned = prefix_fold(
         timeline,
         [key],
         [time_col, "side", *tie_cols],
         {"__cl": Fold("last", F.col("__l")), "__cr": Fold("last", F.col("__r"))},
-        segments,
+        segment,
+        segments=segments,
     )
     both = F.coalesce(F.col("__cl.present"), F.lit(False)) & F.coalesce(F.col("__cr.present"), F.lit(False))
     return scanned.select(
