@@ -69,7 +69,7 @@ def gap_sessions(
     keys = list(keys)
     rows = df.where(F.col(ts).isNotNull())
     order = [F.col(ts), *[F.col(c) for c in tie_cols]]
-    rows, seg, _ = adaptive_time_segments(rows, keys, ts, segment_seconds, max_segment_rows)
+    rows, seg, segments = adaptive_time_segments(rows, keys, ts, segment_seconds, max_segment_rows)
     with_prev = prefix_fold(
         rows, keys, order, {"__prev": Fold("max", F.col(ts), inclusive=False)}, seg
     )
@@ -84,5 +84,6 @@ def gap_sessions(
         order,
         {"session_start": Fold("last", F.when(F.col("__starts"), F.col(ts)))},
         seg,
+        segments=segments,
     )
     return sessions.drop("__prev", "__starts", "__tb", "__ts_slice")
