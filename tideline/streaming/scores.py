@@ -3,27 +3,24 @@
 Query 1 enriches each score with its player's name at scoring time
 (streaming as-of lookup with keyed state) and its game's name (a join with
 the static games table), and stores the enriched scores as a stream.
-Query 2 keeps, per game, the holders of the three highest distinct scores
-in keyed state (never more than three entries) and merges the changed
-games' entries into a keyed leaderboard table.
+Query 2 merges every batch of enriched scores into the keyed leaderboard:
+the batch is reduced to the first holder per (game, score) by a grouped
+aggregate and combined with the stored entries of the games it touches, so
+no game's scores are handled by a single Python function.
 """
 
 from __future__ import annotations
 
-import json
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from tideline.operators.changelog import first_per_key
 from tideline.operators.lookup import lookup_join
 from tideline.session import read_table, run_dir
-from tideline.sinks.keyed import read_keyed
+from tideline.sinks.keyed import read_keyed, table_exists, write_keyed
 from tideline.streaming.asof import stream_asof_join
-from tideline.streaming.common import run_available, topic_stream, upsert_batches
+from tideline.streaming.common import run_available, topic_stream
 
 BOARD_SCHEMA = StructType(
     [
@@ -35,24 +32,34 @@ BOARD_SCHEMA = StructType(
         StructField("game_name", StringType()),
     ]
 )
-STATE_SCHEMA = StructType([StructField("holders", StringType())])
-HOLDER_FIELDS = ["score", "player_id", "player_name", "game_name"]
+ORDER = ["record_ts", "partition", "offset"]
+
 
+def merge_board(path: str, k: int = 3):
+    """``foreachBatch`` function merging a batch of enriched scores into the board.
 
-def top_holders(k: int = 3):
-    """State function: merge a batch of one game's scores into its top-``k`` distinct-score holders."""
+    The batch is reduced to the first holder of each (game, score) with a
+    grouped aggregate; stored holders of the touched games come first (they
+    are earlier), the ``k`` highest distinct scores per game are kept and the
+    games' ranks are replaced.  Merging the same batch twice changes nothing,
+    so a replay after a failure is harmless.
+    """
 
-    def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["record_ts", "partition", "offset"], kind="stable")
-        held = pd.DataFrame(json.loads(state.get[0]) if state.exists else [], columns=HOLDER_FIELDS)
-        fresh = rows.drop_duplicates("score", keep="first")
-        fresh = fresh[~fresh["score"].isin(held["score"])][HOLDER_FIELDS]
-        board = pd.concat([held, fresh], ignore_index=True).sort_values("score", ascending=False, kind="stable").head(k)
-        state.update((json.dumps(board.to_dict("records")),))
-        out = board.assign(product_id=key[0], rank=range(1, len(board) + 1))
-        yield out[[f.name for f in BOARD_SCHEMA.fields]]
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        holders = first_per_key(batch, ["product_id", "score"], ORDER).select(
+            *[f.name for f in BOARD_SCHEMA.fields if f.name != "rank"], *ORDER
+        ).withColumn("__prio", F.lit(1))
+        if table_exists(spark, path):
+            touched = holders.select("product_id").distinct()
+            stored = read_keyed(spark, path).join(touched, "product_id", "left_semi").drop("rank").withColumn("__prio", F.lit(0))
+            holders = stored.unionByName(holders)
+        best = first_per_key(holders, ["product_id", "score"], ["__prio", *ORDER])
+        ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("score").desc())))
+        board = ranked.where(F.col("rank") <= k).drop("__prio")
+        write_keyed(board, path, ["product_id", "rank"], "replace")
 
-    return update
+    return merge
 
 
 def run_leaderboard_stream(
@@ -82,13 +89,9 @@ def run_leaderboard_stream(
         .option("path", f"{out}/enriched")
     )
     stored = spark.readStream.schema(enriched.schema).parquet(f"{out}/enriched")
-    board = stored.groupBy("product_id").applyInPandasWithState(
-        top_holders(), BOARD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
     run_available(
-        board.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/checkpoints/board")
-        .foreachBatch(upsert_batches(f"{out}/leaderboard", ["product_id", "rank"]))
+        stored.writeStream.option("checkpointLocation", f"{out}/checkpoints/board")
+        .foreachBatch(merge_board(f"{out}/leaderboard"))
     )
     return f"{out}/leaderboard"
 
