@@ -160,3 +160,11 @@ def test_command_line_runs_a_job(spark, sf_dir, tmp_path):
     out = str(tmp_path / "max")
     main(["scores.max_score_per_game", sf_dir, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_json_field_text(spark):
+    from tideline.functions.json import is_json_object, json_field_text
+
+    df = spark.createDataFrame([('{"id": 12, "x": "a"}',), ('[1]',), ('{"id": "7"}',), ("{broken",)], "v string")
+    got = [(r.o, r.i) for r in df.select(is_json_object(F.col("v")).alias("o"), json_field_text(F.col("v"), "id").alias("i")).collect()]
+    assert got == [(True, "12"), (False, None), (True, "7"), (False, None)]

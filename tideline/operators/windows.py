@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from tideline.operators.scan import SEGMENT_ROWS, Fold, adaptive_time_segments, prefix_fold
 
 
-def epoch_millis_to_ts(ms: Column | str) -> Column:
-    col = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(col)
-
-
 def windowed(
     df: DataFrame,
     keys: Sequence[Column | str],

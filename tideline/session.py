@@ -49,9 +49,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -1,9 +1,8 @@
-"""File archives: rolling files per folder, merging small files, text lines."""
+"""File archives: rolling files per folder, merging small files, JSON-lines export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) -> None:
@@ -42,23 +41,3 @@ def merge_files(spark: SparkSession, source: str, target: str, files: int, folde
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Export rows as JSON lines."""
     df.write.mode("errorifexists").json(path)
-
-
-def append_text_lines(df: DataFrame, column: str, path: str, batch_id: str) -> bool:
-    """Append one line per row of ``column`` to the text folder at ``path``.
-
-    Each batch lands in its own sub-folder named by ``batch_id``; a batch
-    whose folder is already committed is skipped, so rerunning the same
-    input adds nothing.  Returns True when the batch was written.
-    """
-    target = f"{path}/batch={batch_id}"
-    spark = df.sparkSession
-    try:
-        spark.read.text(target).limit(1).count()
-        return False
-    except Exception:
-        pass
-    df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.mode(
-        "errorifexists"
-    ).text(target)
-    return True
