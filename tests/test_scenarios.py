@@ -50,3 +50,22 @@ def test_sessions_split_only_beyond_the_gap(spark):
                                "k string, ts timestamp, o long")
     sessions = gap_sessions(df, ["k"], "ts", 60, ["o"]).groupBy("session_start").count().collect()
     assert sorted(r["count"] for r in sessions) == [1, 2]
+
+
+def test_time_text_does_not_depend_on_the_session_zone(spark):
+    from tideline.functions.time import iso_utc_millis, parse_zoned_iso, utc_clock_text, utc_epoch_seconds
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([("2024-03-01T23:59:58.250Z", "2024-03-01", "23:59:58")], "iso string, d string, t string")
+        row = df.select(
+            iso_utc_millis(parse_zoned_iso(F.col("iso"))).alias("iso2"),
+            utc_clock_text(parse_zoned_iso(F.col("iso"))).alias("clock"),
+            utc_epoch_seconds(F.col("d"), F.col("t")).alias("epoch"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.iso2 == "2024-03-01T23:59:58.250Z"
+    assert row.clock == "23:59:58"
+    assert row.epoch == 1709337598
