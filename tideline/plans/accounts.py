@@ -248,7 +248,7 @@ FROM account_txns WHERE key IS NOT NULL AND key <> ''
 """
 
 
-def balance_topic_sink(spark: SparkSession, base: str, out: str | None = None, partitions: int = 8) -> DataFrame:
+def balance_topic_sink(spark: SparkSession, base: str, out: str | None = None, partitions: int | None = None) -> DataFrame:
     """Publish every running account balance as a keyed JSON record; records of
     one account land in one partition in order.  Returns the records read back."""
     out = out or run_dir(spark, "balance_topic_sink")

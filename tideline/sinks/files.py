@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) -> None:
     """Write one folder per value of ``folder_by``; no file holds more than ``max_records`` rows.
 
-    Rows are clustered by folder first so each task writes few folders.
+    Every task writes its own rows, rolling to a new file every
+    ``max_records`` rows, so a busy folder is written by many tasks in
+    parallel; :func:`merge_files` later compacts small files.
     """
     (
-        df.repartition(folder_by)
-        .write.mode("errorifexists")
+        df.write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records)
         .partitionBy(folder_by)
         .parquet(path)
@@ -20,14 +22,17 @@ def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) ->
 
 
 def merge_files(spark: SparkSession, source: str, target: str, files: int, folder_by: str | None = None) -> tuple[int, int]:
-    """Rewrite the archive at ``source`` into ``files`` files per folder at ``target``.
+    """Rewrite the archive at ``source`` into at most ``files`` files per folder at ``target``.
 
     The source is only read.  Returns (source rows, target rows); a
     difference raises, so a lost or repeated file never goes unnoticed.
     """
     data = spark.read.parquet(source)
+    # Each (folder, slot) goes to one task, so a folder ends up with at most
+    # ``files`` files while all folders are written in parallel.
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns]), F.lit(files))
     if folder_by:
-        merged = data.repartition(files, folder_by)
+        merged = data.repartition(F.col(folder_by), slot)
         merged.write.mode("errorifexists").partitionBy(folder_by).parquet(target)
     else:
         data.repartition(files).write.mode("errorifexists").parquet(target)

@@ -25,11 +25,16 @@ def write_topic(
     records: DataFrame,
     target: str,
     order: Sequence[str],
-    partitions: int = 8,
+    partitions: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> None:
-    """Write ``key``/``value`` records to ``target`` (a folder, or a topic name for Kafka)."""
+    """Write ``key``/``value`` records to ``target`` (a folder, or a topic name for Kafka).
+
+    ``partitions`` is the topic's partition count (default: the session's
+    shuffle partition count).
+    """
+    partitions = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = records.withColumn("partition", partition_of("key", partitions))
     ordered = placed.repartition(partitions, "partition").sortWithinPartitions("partition", *order)
     if fmt == "kafka":
