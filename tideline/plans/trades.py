@@ -19,7 +19,7 @@ from tideline.functions.numbers import parse_decimal
 from tideline.functions.time import parse_day_month_year
 from tideline.operators.changelog import first_per_key, last_per_key
 from tideline.operators.routing import first_match, write_routes
-from tideline.session import run_dir
+from tideline.session import read_table, run_dir
 from tideline.sinks.files import export_json_lines, merge_files, write_rolling
 from tideline.sinks.keyed import read_keyed, write_keyed, write_quarantine
 from tideline.sources.trades import (
@@ -327,7 +327,9 @@ FROM (SELECT symbol || '$' || instrument || '$' || optiontyp AS compkey, sum(ope
 
 
 def archive_rows(spark: SparkSession, base: str) -> DataFrame:
-    valid = valid_trades(report_lines(spark, base))
+    """Typed valid lines in input order: the archive keeps the files' locality
+    (a report file holds one trade date), so lines are not redistributed."""
+    valid = valid_trades(read_table(spark, base, "trade_lines"))
     return valid.select(*ARCHIVE_COLUMNS)
 
 

@@ -11,7 +11,9 @@ def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) ->
 
     Every task writes its own rows, rolling to a new file every
     ``max_records`` rows, so a busy folder is written by many tasks in
-    parallel; :func:`merge_files` later compacts small files.
+    parallel and nothing is shuffled.  Inputs split along the folder key
+    (report files are per trade date) give few files per folder; otherwise
+    :func:`merge_files` compacts them.
     """
     (
         df.write.mode("errorifexists")
