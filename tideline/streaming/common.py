@@ -26,7 +26,7 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-def upsert_batches(path: str, keys: list[str], buckets: int = 16):
+def upsert_batches(path: str, keys: list[str], buckets: int | None = None):
     """``foreachBatch`` function that merges each batch of updated rows into a
     keyed table, the new row replacing the stored one.
 
