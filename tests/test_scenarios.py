@@ -69,3 +69,13 @@ def test_time_text_does_not_depend_on_the_session_zone(spark):
     assert row.iso2 == "2024-03-01T23:59:58.250Z"
     assert row.clock == "23:59:58"
     assert row.epoch == 1709337598
+
+
+def test_spread_only_touches_under_split_inputs(spark):
+    from tideline.session import spread
+
+    target = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(0, 1000, 1, target * 2)
+    assert spread(few).rdd.getNumPartitions() == target
+    assert spread(many) is many
