@@ -111,3 +111,20 @@ def test_registered_stream_forms_match_batch(spark, sf_dir, duck_sf):
         rows_of_spark(clicks_per_region_stream(spark, sf_dir)), rows_of_duck(duck_sf, regions.CLICKS_PER_REGION_SQL)
     )
     assert_same_rows(rows_of_spark(leaderboard_stream(spark, sf_dir)), rows_of_duck(duck_sf, scores.LEADERBOARD_SQL))
+
+
+def test_word_count_stream_survives_restart(spark, sf_dir, tmp_path):
+    from tideline.plans import posts
+    from tideline.streaming.posts import run_word_count_stream
+
+    src = tmp_path / "src"
+    src.mkdir()
+    data = pq.read_table(os.path.join(sf_dir, "post_lines.parquet"))
+    n = data.num_rows
+    files = [(str(src / f"post_lines{i:02d}.parquet"), data.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3)) for i in range(3)]
+    _feed(files, 1)
+    out = str(tmp_path / "out")
+    run_word_count_stream(spark, str(src), out, files_per_trigger=1)
+    _feed(files, 3)
+    path = run_word_count_stream(spark, str(src), out, files_per_trigger=1)
+    assert_same_rows(rows_of_spark(read_keyed(spark, path)), rows_of_spark(posts.word_count(spark, sf_dir)))
