@@ -63,10 +63,8 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
-    # One task per bucket: a bucket gets one new file per merge, not one per input task.
     (
-        df.repartition(F.col(BUCKET))
-        .write.mode(mode)
+        df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
