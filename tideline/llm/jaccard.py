@@ -62,12 +62,12 @@ def _profile(text: str):
                     cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(cells))
                 n = len(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([class_id(s) for s in sets], pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                    names=["id", "n_shingles", "class", "cell", "hits"],
+                    [rows.column(0), rows.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array([class_id(s) for s in sets], pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
+                    names=["id", "key", "n_shingles", "class", "cell", "hits"],
                 )
         used = np.flatnonzero(cells)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(used), pa.array(cells[used])], names=["id", "n_shingles", "class", "cell", "hits"])
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used), pa.array(cells[used])], names=["id", "key", "n_shingles", "class", "cell", "hits"])
 
     return run
 
@@ -102,31 +102,34 @@ def _prefixes(text: str, cells: np.ndarray, percent: int):
     return run
 
 
-def _sets(text: str):
+def _similar(percent: int):
+    """Keep the pairs whose texts are of the named classes and similar enough, counted exactly."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in shingle_sets(batch, text):
-                yield pa.RecordBatch.from_arrays([pa.array([class_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["class", "shingles"])
+            for rows, left in shingle_sets(batch, "x"):
+                right = [s for _, sets in shingle_sets(rows, "y") for s in sets]
+                keep = []
+                for a, b, x, y in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), left, right, strict=True):
+                    both = len(x) + len(y) - len(np.union1d(x, y))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both) and class_id(x) == a and class_id(y) == b)
+                yield rows.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _similar(percent: int):
-    """Keep the pairs whose sets are similar enough, counted exactly."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if len(x) > len(y):
-                    x, y = y, x
-                at = np.searchsorted(y, x)
-                both = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+def _worth_checking(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may still be similar, from sizes and the number of shared prefix shingles.
 
-    return run
+    A set has ``least_overlap - needed`` shingles behind its prefix.  Similar sets share
+    ``percent / (100 + percent)`` of their total size; what the part behind the prefix
+    can't supply must be among the shared prefix shingles.
+    """
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("size_a", "size_b", "needed_a", "needed_b")])
+    behind = [F.ceil(F.col(f"size_{x}") * percent / 100) - F.col(f"needed_{x}") for x in "ab"]
+    overlap = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+    enough = (F.col("shared") >= F.least("needed_a", "needed_b")) & (F.col("shared") + F.greatest(*behind) >= overlap)
+    return counted.where(enough).select("a", "b")
 
 
 def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -144,32 +147,33 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     still in different groups are compared, and those completely.
     """
     docs = docs.select(F.col(id_).cast("long").alias("id"), F.col(text).alias("text"))
-    seen = stored(docs.mapInArrow(_profile("text"), "id long, n_shingles long, class long, cell long, hits long"), "jaccard-profile")
+    keyed = docs.select("id", F.coalesce("id", F.xxhash64("text")).alias("key"), "text")
+    seen = stored(keyed.mapInArrow(_profile("text"), "id long, key long, n_shingles long, class long, cell long, hits long"), "jaccard-profile")
     cells = np.zeros(1 << SKETCH_BITS)
     for cell, hits in seen.where("cell is not null").groupBy("cell").agg(F.sum("hits")).toLocalIterator():
         cells[cell] = hits
-    rows = seen.where("cell is null").select("id", "n_shingles", "class")
+    rows = seen.where("cell is null").select("id", "key", "n_shingles", "class")
 
     prefixes = docs.select("text").mapInArrow(_prefixes("text", cells, percent), "token long, class long, size long, needed long")
     shared = stored(shared_runs(prefixes, "token", "class").drop("previous"), "jaccard-prefixes")
-
-    readers = shared.select("class").distinct().join(rows.where("class is not null").groupBy("class").agg(F.min("id").alias("id")), "class")
-    sets = docs.join(readers.select("id").distinct(), docs["id"].eqNullSafe(readers["id"]), "left_semi").select("text").mapInArrow(_sets("text"), "class long, shingles binary")
-    sets = stored(sets.where("class is not null"), "jaccard-sets")
+    samples = stored(rows.where("class is not null").groupBy("class").agg(F.min("key").alias("key")), "jaccard-classes")
+    texts = keyed.select("key", "text")
 
     def checked(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
-
-    sizes = shared.select(F.col("class").alias("first"), F.col("size").alias("first_size")).distinct()
-    stars = shared.where("class <> first").select(F.col("class").alias("a"), "first", "size").distinct().join(sizes, "first")
-    near = F.least("size", "first_size") * 100 >= F.greatest("size", "first_size") * percent
-    links = stored(checked(stars.where(near).select("a", F.col("first").alias("b"))), "jaccard-links")
+        """Similar pairs; one text stands for each class."""
+        for side, name in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(samples.select(F.col("class").alias(side), F.col("key").alias(f"key_{name}")), side)
+        pairs = stored(pairs, "jaccard-pairs")
+        for name in ("x", "y"):
+            pairs = pairs.join(texts.withColumnRenamed("text", name), F.col(f"key_{name}") == F.col("key")).drop("key", f"key_{name}")
+        return stored(pairs.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "jaccard-links")
+
+    firsts = shared.where("class = first").select("first", F.col("size").alias("size_b"), F.col("needed").alias("needed_b")).distinct()
+    stars = shared.where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b"), F.col("size").alias("size_a"), F.col("needed").alias("needed_a"), "first").join(firsts, "first")
+    links = checked(_worth_checking(stars, percent))
     groups = connected_components(links)
 
-    left = _still_apart(shared, groups, percent)
-    more = stored(checked(left), "jaccard-links")
+    more = checked(_worth_checking(_still_apart(shared, groups, percent), percent))
     groups = stored(connected_components(links.unionAll(more)), "jaccard-groups")
 
     grouped = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
@@ -178,7 +182,7 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
 
 
 def _still_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts in different groups that share enough prefix shingles.
+    """Pairs of texts in different groups, once for every prefix shingle that they share.
 
     Of the texts with one shingle, those in its largest group aren't paired with each
     other: only the rest is paired, with each other and with that group.
@@ -189,9 +193,10 @@ def _still_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFram
     a, b = named.where("group <> largest").alias("a"), named.alias("b")
     close = F.expr(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
     once = F.expr("b.group = b.largest or a.class < b.class")
-    pairs = a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once)
-    pairs = pairs.select(F.expr("least(a.class, b.class) a"), F.expr("greatest(a.class, b.class) b"), F.expr("least(a.needed, b.needed) needed"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("matches"), F.first("needed").alias("needed")).where("matches >= needed").select("a", "b")
+    # The same shingle may make a pair either way round, so both ways are named alike.
+    low = F.col("a.class") < F.col("b.class")
+    either = [F.when(low, F.col(f"{x}.{c}")).otherwise(F.col(f"{y}.{c}")).alias(n) for c, name in (("class", ""), ("size", "size_"), ("needed", "needed_")) for x, y, n in (("a", "b", f"{name}a"), ("b", "a", f"{name}b"))]
+    return a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once).select(*either)
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
