@@ -199,6 +199,16 @@ def _still_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once).select(*either)
 
 
+def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Keep one row, the first in the table, of each group of similar texts; texts without words all stay.
+
+    ``docs`` must be a stored table, whose rows keep their order from one read to the next.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = stored(similarity_groups(numbered, "_row", percent=percent), "jaccard-kept")
+    return numbered.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").drop("_row")
+
+
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-copies among all ``documents``."""
     return similarity_groups(read_table(spark, base, "documents"))

@@ -129,6 +129,17 @@ def score_texts(docs: DataFrame, model, id_: str = "doc_id", text: str = "text")
     return docs.mapInArrow(run, f"`{id_}` {docs.schema[id_].dataType.simpleString()}, score double")
 
 
+def drop_toxic(docs: DataFrame, model: Toxicity, most: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``most``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch, "text"):
+                yield rows.filter(pa.array(model.scores(data, offsets) < most))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxicity:
     """Fit on about ``most`` labelled texts for each label.  Ids whose CRC-32 is divisible by
     five stay out, for tests."""
