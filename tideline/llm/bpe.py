@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -27,8 +28,13 @@ from tideline.session import read_table
 
 # How byte-level vocabularies split text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same at white space only: no word spans two of these chunks, and each is split into words just once.
+# Python's own \s holds four control characters that are no white space here.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACED = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+UNSPACED = re.compile(rf"[^{WHITE}]+")
 NONE = np.int64(1 << 40)
-CACHED_WORDS = 300_000  # words whose ids a task remembers; beyond that it starts over
+CACHED_CHUNKS = 600_000  # chunks whose ids a task remembers; beyond that it starts over
 
 
 def byte_letters() -> dict[str, int]:
@@ -75,6 +81,7 @@ class BytePairs:
         if model["type"] != "BPE" or steps[-1]["type"] != "ByteLevel" or steps[-1]["add_prefix_space"] or changes not in ([], ["NFC", "Replace", "Lowercase"]):
             raise ValueError(f"{path} is no BPE vocabulary over bytes of a known kind")
         self.words = WORD if len(steps) == 1 else regex.compile(steps[0]["pattern"]["Regex"])
+        self.chunks = (SPACED if len(steps) == 1 else UNSPACED).findall
         self.normal = lowered if changes else str
         vocab, letters = model["vocab"], byte_letters()
         end = model["end_of_word_suffix"] or ""
@@ -132,25 +139,29 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the start of each text in it."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_CHUNKS:
             self._forget()
         before, counts = len(self.known), []
-        number, find = self.known.__getitem__, self.words.findall
+        number, chunks = self.known.__getitem__, self.chunks
         at = array("q")
         for text in texts:
             start = len(at)
             for part, mark in self._parts(text):
-                at.extend(map(number, find(self.normal(part))))
+                at.extend(map(number, chunks(self.normal(part))))
                 if mark is not None:
                     at.append(-1 - mark)
             counts.append(len(at) - start)
         fresh = [*islice(self.known, before, None)]
         if fresh:
-            ids, starts = self.merge([w.encode() for w in fresh])
+            split = [self.words.findall(c) for c in fresh]
+            each = Words()
+            word = np.array([each[w] for ws in split for w in ws], np.int64)
+            ids, ends = gather(*self.merge([w.encode() for w in each]), word)
+            starts = ends[np.concatenate([[0], np.cumsum([len(ws) for ws in split])]).astype(np.int64)]
             self.starts = np.concatenate([self.starts, starts[1:] + len(self.ids)])
             self.ids = np.concatenate([self.ids, ids])
         at = np.frombuffer(at, np.int64) if len(at) else np.zeros(0, np.int64)
-        # Special tokens stand behind the known words, one id each.
+        # Special tokens stand behind the known chunks, one id each.
         values = np.concatenate([self.ids, np.arange(self.size)]) if (at < 0).any() else self.ids
         offsets = self.starts if values is self.ids else np.concatenate([self.starts, len(self.ids) + 1 + np.arange(self.size)])
         at = np.where(at < 0, len(self.starts) - 2 - at, at)
