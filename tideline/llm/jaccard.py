@@ -26,6 +26,7 @@ from tideline.session import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 MOST_MATCHES = 4  # longest choice of shared prefix shingles
+TURNS = 2  # comparisons with one text of a shingle's largest group before the complete ones
 CHECK_COST = 8.0  # cost of checking a candidate, in prefix rows read
 SKETCH_BITS = 18  # shingle frequencies are counted in 2**18 hashed cells, whatever the input's size
 
@@ -125,7 +126,7 @@ def _worth_checking(pairs: DataFrame, percent: int) -> DataFrame:
     ``percent / (100 + percent)`` of their total size; what the part behind the prefix
     can't supply must be among the shared prefix shingles.
     """
-    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("size_a", "size_b", "needed_a", "needed_b")])
+    counted = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"), *[F.first(c).alias(c) for c in ("size_a", "size_b", "needed_a", "needed_b")])
     behind = [F.ceil(F.col(f"size_{x}") * percent / 100) - F.col(f"needed_{x}") for x in "ab"]
     overlap = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
     enough = (F.col("shared") >= F.least("needed_a", "needed_b")) & (F.col("shared") + F.greatest(*behind) >= overlap)
@@ -142,9 +143,9 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     paired with each other.  ``id_`` must be an integer column; repeated ids are
     allowed, and a row with a null id takes the smallest id of its group, if any.
 
-    Large groups of near copies are joined in two steps: first every text is compared
-    with the smallest text that has the same prefix shingle; then only texts that are
-    still in different groups are compared, and those completely.
+    Large groups of near copies are joined step by step: first every text is compared
+    with one other that has the same prefix shingle, a few times over; then only texts that
+    are still in different groups are compared, and those completely.
     """
     docs = docs.select(F.col(id_).cast("long").alias("id"), F.col(text).alias("text"))
     keyed = docs.select("id", F.coalesce("id", F.xxhash64("text")).alias("key"), "text")
@@ -169,34 +170,55 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
         return stored(pairs.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "jaccard-links")
 
     firsts = shared.where("class = first").select("first", F.col("size").alias("size_b"), F.col("needed").alias("needed_b")).distinct()
-    stars = shared.where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b"), F.col("size").alias("size_a"), F.col("needed").alias("needed_a"), "first").join(firsts, "first")
+    stars = shared.where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b"), F.col("size").alias("size_a"), F.col("needed").alias("needed_a"), "first", F.lit(1).alias("weight")).join(firsts, "first")
     links = checked(_worth_checking(stars, percent))
-    groups = connected_components(links)
-
-    more = checked(_worth_checking(_still_apart(shared, groups, percent), percent))
-    groups = stored(connected_components(links.unionAll(more)), "jaccard-groups")
+    for turn in range(TURNS + 1):
+        apart = _still_apart(shared, connected_components(links))
+        pairs = _pairs_apart(apart, percent) if turn == TURNS else _one_partner(apart, turn)
+        links = links.unionAll(checked(_worth_checking(pairs, percent)))
+    groups = stored(connected_components(links), "jaccard-groups")
 
     grouped = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
     lowest = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     return grouped.join(lowest, "group", "left").select(F.col("id").alias(id_), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Prefix shingles that occur in several groups, with the largest of these.
+
+    A copied passage gives many shingles with the very same texts; one of them stands
+    for all, and ``weight`` counts them.
+    """
+    named = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select("token", "class", "size", "needed", F.coalesce("component", "class").alias("group"))
+    members = [F.count("*").alias("n"), F.bit_xor("class").alias("x"), F.bit_xor(F.xxhash64("class")).alias("y")]
+    counts = named.groupBy("token", "group").agg(*members).groupBy("token").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")
+    )
+    alike = counts.where("groups > 1").groupBy("n", "x", "y", "largest").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    return stored(named.join(alike.select("token", "largest", "weight"), "token"), "jaccard-apart")
+
+
+def _one_partner(apart: DataFrame, turn: int) -> DataFrame:
+    """Pair each text outside a shingle's largest group with one text of that group, each turn another one."""
+    partner = F.min_by(F.struct("class", "size", "needed"), F.xxhash64("class", F.lit(turn)))
+    chosen = apart.where("group = largest").groupBy("token").agg(partner.alias("b"))
+    pairs = apart.where("group <> largest").join(chosen, "token")
+    return pairs.select(F.col("class").alias("a"), F.col("b.class").alias("b"), "weight", F.col("size").alias("size_a"), F.col("b.size").alias("size_b"), F.col("needed").alias("needed_a"), F.col("b.needed").alias("needed_b"))
+
+
+def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts in different groups, once for every prefix shingle that they share.
 
     Of the texts with one shingle, those in its largest group aren't paired with each
     other: only the rest is paired, with each other and with that group.
     """
-    named = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select("token", "class", "size", "needed", F.coalesce("component", "class").alias("group"))
-    counts = named.groupBy("token", "group").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
-    named = stored(named.join(counts.where("groups > 1"), "token").drop("groups"), "jaccard-apart")
-    a, b = named.where("group <> largest").alias("a"), named.alias("b")
+    a, b = apart.where("group <> largest").alias("a"), apart.alias("b")
     close = F.expr(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
     once = F.expr("b.group = b.largest or a.class < b.class")
     # The same shingle may make a pair either way round, so both ways are named alike.
     low = F.col("a.class") < F.col("b.class")
     either = [F.when(low, F.col(f"{x}.{c}")).otherwise(F.col(f"{y}.{c}")).alias(n) for c, name in (("class", ""), ("size", "size_"), ("needed", "needed_")) for x, y, n in (("a", "b", f"{name}a"), ("b", "a", f"{name}b"))]
-    return a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once).select(*either)
+    return a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once).select(*either, "a.weight")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
