@@ -74,7 +74,7 @@ def spelled(samples: Column) -> Column:
 
 
 def _followers(places: DataFrame) -> DataFrame:
-    """For every text, the one before it by id: ``key``, ``before`` and ``half`` of that one's length.
+    """For every text, its ``id`` and the text before it by id: ``key``, ``before`` and ``half`` of that one's length.
 
     Sorts narrow rows by ranges; only the number of rows in each range, not rows,
     passes through the driver to join their ends.
@@ -85,7 +85,7 @@ def _followers(places: DataFrame) -> DataFrame:
     heads = [at >> 33 << 33 for at in last]
     ends = placed.sparkSession.createDataFrame([*zip(last, heads[1:] + heads[:1], strict=True)], "at long, next long")
     next_ = placed.join(F.broadcast(ends), "at", "left").select(F.col("key").alias("before"), F.floor(F.col("n") / 2).alias("half"), F.coalesce("next", F.col("at") + 1).alias("at"))
-    return placed.select("key", "at").join(next_, "at").select("key", "before", F.col("half").cast("int").alias("half"))
+    return placed.select("key", "id", "at").join(next_, "at").select("key", "id", "before", F.col("half").cast("int").alias("half"))
 
 
 def edited_fingerprints(docs: DataFrame, id_: str = "doc_id", text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -100,8 +100,9 @@ def edited_fingerprints(docs: DataFrame, id_: str = "doc_id", text: str = "text"
     """
     rows = docs.select(F.col(id_).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("key", F.xxhash64("id", "text"))
     places = rows.groupBy("key").agg(F.min("id").alias("id"), F.max(F.char_length("text")).alias("n"))
-    # One shuffle of the texts: each meets the length of the half it must fill in the text before it.
-    texts = rows.join(stored(_followers(places), "fingerprint-followers"), "key")
+    # Each text meets the length of the half it must fill in the text before it.  All branches read the
+    # same columns of the texts, so that Spark shuffles these once.
+    texts = rows.select("key", "text").join(stored(_followers(places), "fingerprint-followers"), "key")
     copy = F.expr("row_number() over (partition by key order by key)")
     texts = texts.withColumn("copy", copy)
     given = texts.where("copy = 1").select(F.col("before").alias("key"), F.left("text", F.col("half")).alias("given"), F.col("key").alias("next"))
