@@ -83,23 +83,20 @@ def test_moving_average_boundary_case(spark):
     assert [a for _, a in got] == [None, 1, 1, 1, 3, -4]
 
 
-def test_asof_join_temporal_cases(spark):
-    # Set a=v1, a buys, b buys, set a=v2, a buys, c buys, set c=v1, c buys,
-    # delete c, set d=v1, delete d, d buys.
+def test_asof_join_over_updates_and_deletes(spark):
+    # Per key: the versions set at even hours (None deletes), and what each odd hour should see.
+    histories = {"late": [None, None, "p", "q"], "gone": ["r", None, None, None], "back": ["s", None, "t", "t"], "never": []}
     t0 = dt.datetime(2024, 3, 1)
-    seq = [("u", "a", "v1"), ("e", "a", None), ("e", "b", None), ("u", "a", "v2"), ("e", "a", None),
-           ("e", "c", None), ("u", "c", "v1"), ("e", "c", None), ("u", "c", None), ("u", "d", "v1"),
-           ("u", "d", None), ("e", "d", None)]
-    ups = [(k, t0 + dt.timedelta(hours=3 * i), 0, i, v) for i, (kind, k, v) in enumerate(seq) if kind == "u"]
-    evs = [(k, t0 + dt.timedelta(hours=3 * i), 0, i) for i, (kind, k, v) in enumerate(seq) if kind == "e"]
+    ups = [(k, t0 + dt.timedelta(hours=2 * i), 0, i, v) for k, versions in histories.items() for i, v in enumerate(versions)]
+    evs = [(k, t0 + dt.timedelta(hours=2 * i + 1), 0, i) for k in histories for i in range(4)]
+    want = {(k, i): versions[i] if versions else None for k, versions in histories.items() for i in range(4)}
     u = spark.createDataFrame(ups, "k string, ts timestamp, p int, o long, info string")
     e = spark.createDataFrame(evs, "k string, ts timestamp, p int, o long")
     for seg in (3600, 7200, 86400 * 30):
         left = asof_join(e, u, ["k"], "ts", ["p", "o"], ["info"], F.col("info").isNull(), "left", seg)
-        got = [r.info for r in left.orderBy("o").collect()]
-        assert got == ["v1", None, "v2", None, "v1", None]
+        assert {(r.k, r.o): r.info for r in left.collect()} == want
         inner = asof_join(e, u, ["k"], "ts", ["p", "o"], ["info"], F.col("info").isNull(), "inner", seg)
-        assert inner.count() == 3
+        assert inner.count() == sum(v is not None for v in want.values())
 
 
 def test_asof_join_equal_times_take_update_first(spark):

@@ -11,23 +11,25 @@ from tideline.operators.windows import gap_sessions, windowed
 T0 = dt.datetime(2024, 3, 1)
 
 
-def test_clicks_credited_to_regions_set_earlier(spark):
-    # Made-up users a..g: regions arrive first, then clicks.
-    regions = [("a", "asia"), ("b", "americas"), ("c", "asia"), ("d", "europe"), ("a", "europe"),
-               ("e", "americas"), ("f", "asia"), ("g", "south americas")]
-    clicks = [("a", 13), ("b", 4), ("c", 25), ("b", 19), ("d", 56), ("e", 78), ("a", 40), ("f", 99), ("g", 100)]
+def test_clicks_credited_to_the_region_of_their_time(spark):
+    # Made-up users move between two regions every ten minutes and click every four.
+    moves = [(f"user{u}", 600 * step, ["north", "south"][(u + step) % 2]) for u in range(3) for step in range(1, 5)]
+    clicks = [(f"user{u}", 240 * i, u + i) for u in range(4) for i in range(12)]
+    totals = {}
+    for user, at, n in clicks:
+        known = [region for u, t, region in moves if u == user and t <= at]
+        region = known[-1] if known else None
+        totals[region] = totals.get(region, 0) + n
     ups = spark.createDataFrame(
-        [(u, T0 + dt.timedelta(seconds=i), 0, i, r) for i, (u, r) in enumerate(regions)],
+        [(u, T0 + dt.timedelta(seconds=t), 0, i, r) for i, (u, t, r) in enumerate(moves)],
         "user_key string, record_ts timestamp, partition int, offset long, region string",
     )
     acts = spark.createDataFrame(
-        [(u, T0 + dt.timedelta(minutes=5, seconds=i), 0, i, c) for i, (u, c) in enumerate(clicks)],
+        [(u, T0 + dt.timedelta(seconds=t), 0, i, n) for i, (u, t, n) in enumerate(clicks)],
         "user_key string, record_ts timestamp, partition int, offset long, clicks long",
     )
-    credited = asof_join(acts, ups, ["user_key"], "record_ts", ["partition", "offset"], ["region"],
-                         F.col("region").isNull())
-    totals = {r.region: r.total for r in credited.groupBy("region").agg(F.sum("clicks").alias("total")).collect()}
-    assert totals == {"americas": 101, "asia": 124, "europe": 109, "south americas": 100}
+    credited = asof_join(acts, ups, ["user_key"], "record_ts", ["partition", "offset"], ["region"], F.col("region").isNull())
+    assert {r.region: r.total for r in credited.groupBy("region").agg(F.sum("clicks").alias("total")).collect()} == totals
 
 
 def test_routing_by_first_letter(spark):

@@ -20,7 +20,7 @@ def _split(sf_dir, table, target, parts):
     files = []
     for i in range(parts):
         piece = data.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
-        path = os.path.join(target, f"{table}{i:02d}.parquet")
+        path = os.path.join(target, f"{table}.parquet", f"part-{i:02d}.parquet")
         files.append((path, piece))
     return files
 
@@ -44,7 +44,7 @@ def _split_by_time(sf_dir, tables, target, parts):
             if i < parts - 1:
                 upper = pc.less(data["record_ts"], cuts[i])
                 mask = upper if mask is None else pc.and_(mask, upper)
-            files.append((os.path.join(target, f"{table}{i:02d}.parquet"), data.filter(mask)))
+            files.append((os.path.join(target, f"{table}.parquet", f"part-{i:02d}.parquet"), data.filter(mask)))
         out[table] = files
     return out
 
@@ -52,6 +52,7 @@ def _split_by_time(sf_dir, tables, target, parts):
 def _feed(files, upto):
     for path, piece in files[:upto]:
         if not os.path.exists(path):
+            os.makedirs(os.path.dirname(path), exist_ok=True)
             pq.write_table(piece, path)
 
 
@@ -121,10 +122,22 @@ def test_word_count_stream_survives_restart(spark, sf_dir, tmp_path):
     src.mkdir()
     data = pq.read_table(os.path.join(sf_dir, "post_lines.parquet"))
     n = data.num_rows
-    files = [(str(src / f"post_lines{i:02d}.parquet"), data.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3)) for i in range(3)]
+    files = [(str(src / "post_lines.parquet" / f"part-{i:02d}.parquet"), data.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3)) for i in range(3)]
     _feed(files, 1)
     out = str(tmp_path / "out")
     run_word_count_stream(spark, str(src), out, files_per_trigger=1)
     _feed(files, 3)
     path = run_word_count_stream(spark, str(src), out, files_per_trigger=1)
     assert_same_rows(rows_of_spark(read_keyed(spark, path)), rows_of_spark(posts.word_count(spark, sf_dir)))
+
+
+def test_streams_read_a_file_and_a_folder_alike(spark, sf_dir, tmp_path):
+    from tideline.plans import posts, vitals
+
+    for table in ("post_lines", "vital_records"):
+        data = pq.read_table(os.path.join(sf_dir, f"{table}.parquet"))
+        half = data.num_rows // 2
+        folder = tmp_path / f"{table}.parquet"
+        _feed([(str(folder / "part-0.parquet"), data.slice(0, half)), (str(folder / "part-1.parquet"), data.slice(half))], 2)
+    for job in (posts.post_text_archive, vitals.pulse_topic_mirror):
+        assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), rows_of_spark(job(spark, sf_dir)))

@@ -18,7 +18,8 @@ def _write_chunks(sf_dir, table, target, parts):
     paths = []
     for i in range(parts):
         piece = data.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
-        path = os.path.join(target, f"{table}{i:02d}.parquet")
+        path = os.path.join(target, f"{table}.parquet", f"part-{i:02d}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         pq.write_table(piece, path)
         paths.append(path)
     return data
@@ -35,7 +36,7 @@ def test_hourly_counts_emit_closed_windows_once(spark, sf_dir, tmp_path):
     extra = pa.table({c: [None] for c in data.column_names}, schema=data.schema)
     extra = extra.set_column(data.schema.get_field_index("record_ts"), "record_ts", pa.array([late], data.schema.field("record_ts").type))
     extra = extra.set_column(data.schema.get_field_index("action"), "action", pa.array(["click"]))
-    pq.write_table(extra, str(src / "user_actions99.parquet"))
+    pq.write_table(extra, str(src / "user_actions.parquet" / "part-99.parquet"))
     run_hourly_action_counts_stream(spark, str(src), out, delay="10 minutes", files_per_trigger=1)
     run_hourly_action_counts_stream(spark, str(src), out, delay="10 minutes", files_per_trigger=1)
     got = spark.read.parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 text ending in an explicit zone: Z or a +hh:mm / +hhmm / +hh offset.
-ZONED_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+ZONED_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def parse_zoned_iso(text: Column) -> Column:
@@ -16,7 +16,7 @@ def parse_zoned_iso(text: Column) -> Column:
 
 # English month abbreviations, January to December.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-DAY_MONTH_YEAR = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"
+DAY_MONTH_YEAR = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"
 
 
 def parse_day_month_year(text: Column) -> Column:

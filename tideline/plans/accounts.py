@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.numbers import INTEGER_TEXT
 from tideline.functions.time import iso_utc_millis
 from tideline.operators import topic as topic_ops
 from tideline.operators.routing import route_by_initial as route_expr
@@ -118,7 +119,7 @@ def amount_moving_average(spark: SparkSession, base: str, n: int = 3) -> DataFra
     give no row.
     """
     txns = transactions(spark, base).select("partition", "offset", "amount_text")
-    value = F.when(F.col("amount_text").rlike(r"^[+-]?[0-9]+$"), F.col("amount_text").try_cast("int"))
+    value = F.when(F.col("amount_text").rlike(INTEGER_TEXT), F.col("amount_text").try_cast("int"))
     avg = moving_average(txns, ["partition"], "offset", value, n)
     return avg.where(F.col("avg").isNotNull()).select("partition", "offset", "avg")
 

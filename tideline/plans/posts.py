@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 from tideline.functions.text import ascii_words, space_words, strip_literal
 from tideline.operators.changelog import last_per_key
 from tideline.operators.windows import windowed
-from tideline.session import run_dir
+from tideline.session import run_dir, stream_table
 from tideline.sinks.keyed import read_keyed, write_keyed, write_quarantine
 from tideline.sources.posts import POST_COLUMNS, accepted_posts, parse_posts, parse_raw, post_lines
 
@@ -327,11 +327,7 @@ def archive_texts(spark: SparkSession, base: str, folder: str, checkpoint: str)
     log makes every batch land once, so rerunning over the same input with
     the same checkpoint adds nothing.
     """
-    source = (
-        spark.readStream.schema(post_lines(spark, base).schema)
-        .option("pathGlobFilter", "post_lines.parquet")
-        .parquet(base)
-    )
+    source = stream_table(spark, base, "post_lines")
     texts = parse_posts(source).where(F.col("reason").isNull() & F.col("Text").isNotNull())
     query = (
         texts.select(F.col("Text").alias("value"))

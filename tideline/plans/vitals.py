@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.interval import interval_join
 from tideline.operators.scan import Fold, offset_segment, prefix_fold
-from tideline.session import run_dir
+from tideline.session import run_dir, stream_table
 from tideline.sinks.keyed import read_keyed, write_keyed
 from tideline.sources.vitals import PULSE_TOPIC, is_fever, vital_records, with_event_time
 
@@ -218,11 +218,7 @@ def mirror_topics(spark: SparkSession, base: str, pattern: str, target: str, che
     """Copy every record of the topics whose name matches ``pattern`` to ``target``
     as a checkpointed stream, keeping topic, partition and offset; a restart
     resumes where the last committed batch ended."""
-    source = (
-        spark.readStream.schema(vital_records(spark, base).schema)
-        .option("pathGlobFilter", "vital_records.parquet")
-        .parquet(base)
-    )
+    source = stream_table(spark, base, "vital_records")
     query = (
         source.where(F.col("topic").rlike(pattern))
         .writeStream.format("parquet")

@@ -39,6 +39,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
+def stream_table(spark: SparkSession, base: str, name: str, **options) -> DataFrame:
+    """Read table ``<base>/<name>.parquet`` as a stream, be it one file or a folder of part files."""
+    schema = read_table(spark, base, name).schema
+    # Streams take a single file only from a path with a wildcard; this one matches nothing else.
+    return spark.readStream.schema(schema).options(**options).parquet(f"{base}/{name}.parque[t]")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when its scan yields fewer
     partitions than that (a file written as a single row group is read by one

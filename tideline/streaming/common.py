@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.session import stream_table
 from tideline.sinks.keyed import write_keyed
 
 
 def topic_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (files named
-    ``<name>.parquet`` or ``<name>*.parquet``), taking the schema from the files."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    """Stream table ``<folder>/<name>.parquet``, one file or a folder of part files, with the schema of its files."""
+    return stream_table(spark, folder, name, **({"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}))
 
 
 def run_available(writer) -> None:
