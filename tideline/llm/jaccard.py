@@ -28,7 +28,8 @@ PERCENT = 75
 MOST_MATCHES = 4  # longest choice of shared prefix shingles
 TURNS = 2  # comparisons with one text of a shingle's largest group before the complete ones
 CHECK_COST = 8.0  # cost of checking a candidate, in prefix rows read
-SKETCH_BITS = 18  # shingle frequencies are counted in 2**18 hashed cells, whatever the input's size
+SKETCH_BITS = 22  # shingle frequencies are counted in 2**22 hashed cells, whatever the input's size
+PART_BITS = 16  # cells that are summed together; a cell's place in its part takes 16 bits
 
 
 def shingle_sets(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -52,31 +53,58 @@ def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
+PROFILE = "id long, key long, n_shingles long, class long, part long, places binary, hits binary"
+
+
+def _cells(shingle_set: np.ndarray) -> np.ndarray:
+    return (shingle_set >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
 def _profile(text: str):
-    """Per text its set's size and class; per task the shingle counts by hashed cell."""
+    """Per text its set's size and class; per task the shingle counts of all cells in use."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << SKETCH_BITS, np.int64)
+        names = [field.split()[0] for field in PROFILE.split(", ")]
+        counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for rows, sets in shingle_sets(batch, text):
-                if sets:
-                    cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(cells))
+                for s in sets:
+                    np.add.at(counts, _cells(s), 1)
                 n = len(sets)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array([class_id(s) for s in sets], pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                    names=["id", "key", "n_shingles", "class", "cell", "hits"],
-                )
-        used = np.flatnonzero(cells)
-        none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used), pa.array(cells[used])], names=["id", "key", "n_shingles", "class", "cell", "hits"])
+                sizes, classes = pa.array([len(s) for s in sets], pa.int64()), pa.array([class_id(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), sizes, classes, pa.nulls(n, pa.int64()), *[pa.nulls(n, pa.binary())] * 2], names=names)
+        for part, of_part in enumerate(counts.reshape(-1, 1 << PART_BITS)):
+            used = np.flatnonzero(of_part)
+            if len(used):
+                found = [pa.array([part]), pa.array([used.astype(np.uint16).tobytes()], pa.binary()), pa.array([of_part[used].tobytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, *found], names=names)
 
     return run
 
 
-def _prefixes(text: str, cells: np.ndarray, percent: int):
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the cells of each part."""
+    sums = {}
+    for batch in batches:
+        for part, places, hits in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            total = sums.setdefault(part, np.zeros(1 << PART_BITS, np.int64))
+            total[np.frombuffer(places, np.uint16)] += np.frombuffer(hits, np.int64)
+    for part, total in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.tobytes()], pa.binary())], names=["part", "hits"])
+
+
+def _frequencies(profile: DataFrame) -> np.ndarray:
+    """Estimated number of texts with the shingles of each cell: what it holds above the noise of rare ones."""
+    counts = np.zeros((1 << (SKETCH_BITS - PART_BITS), 1 << PART_BITS), np.int64)
+    parts = profile.where("part is not null").select("part", "places", "hits").repartition("part")
+    for part, hits in parts.mapInArrow(_sums, "part long, hits binary").toLocalIterator():
+        counts[part] = np.frombuffer(hits, np.int64)
+    noise = counts.mean() + 3 * np.sqrt(counts.mean())
+    return (np.maximum(counts.ravel() - noise, 0) + 1).astype(np.float32)
+
+
+def _prefixes(text: str, often: np.ndarray, percent: int):
     """Prefix shingles of every text, each class once per task."""
-    noise = cells.mean() + 3 * np.sqrt(cells.mean())  # what a cell holds without any frequent shingle
-    often = np.maximum(cells - noise, 0) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -88,7 +116,7 @@ def _prefixes(text: str, cells: np.ndarray, percent: int):
                     if c is None or c in seen:
                         continue
                     seen.add(c)
-                    df = often[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                    df = often[_cells(s)]
                     order = np.argsort(df, kind="stable")
                     shortest = len(s) - least_overlap(len(s), percent) + 1
                     ends = np.arange(shortest, min(shortest + MOST_MATCHES - 1, len(s)) + 1)
@@ -149,13 +177,10 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(id_).cast("long").alias("id"), F.col(text).alias("text"))
     keyed = docs.select("id", F.coalesce("id", F.xxhash64("text")).alias("key"), "text")
-    seen = stored(keyed.mapInArrow(_profile("text"), "id long, key long, n_shingles long, class long, cell long, hits long"), "jaccard-profile")
-    cells = np.zeros(1 << SKETCH_BITS)
-    for cell, hits in seen.where("cell is not null").groupBy("cell").agg(F.sum("hits")).toLocalIterator():
-        cells[cell] = hits
-    rows = seen.where("cell is null").select("id", "key", "n_shingles", "class")
+    seen = stored(keyed.mapInArrow(_profile("text"), PROFILE), "jaccard-profile")
+    rows = seen.where("part is null").select("id", "key", "n_shingles", "class")
 
-    prefixes = docs.select("text").mapInArrow(_prefixes("text", cells, percent), "token long, class long, size long, needed long")
+    prefixes = docs.select("text").mapInArrow(_prefixes("text", _frequencies(seen), percent), "token long, class long, size long, needed long")
     shared = stored(shared_runs(prefixes, "token", "class").drop("previous"), "jaccard-prefixes")
     samples = stored(rows.where("class is not null").groupBy("class").agg(F.min("key").alias("key")), "jaccard-classes")
     texts = keyed.select("key", "text")
