@@ -41,8 +41,10 @@ def test_documents(spark, data_root):
 
 def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     a, b = "x x x x y y z w w w w w w", "x x y y y y z v w w w"
-    found = fingerprints(spark.createDataFrame([(1, a, b)], "key long, a string, b string"), "key", "a", "b", samples=400)
-    assert abs(found.select(likeness(F.col("a"), F.col("b"))).first()[0] - jaccard(a, b)) < 0.08
+    # Fifty pairs with the same counts but words of their own: 800 independent samples.
+    rows = [(i, *[" ".join(f"{w}{i}" for w in text.split()) for text in (a, b)]) for i in range(50)]
+    found = fingerprints(spark.createDataFrame(rows, "key long, a string, b string"), "key", "a", "b")
+    assert abs(found.agg(F.avg(likeness(F.col("a"), F.col("b")))).first()[0] - jaccard(a, b)) < 0.08
 
 
 def test_odd_rows(spark):

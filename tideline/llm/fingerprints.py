@@ -99,21 +99,22 @@ def edited_fingerprints(docs: DataFrame, id_: str = "doc_id", text: str = "text"
     share a place and a next text.
     """
     rows = docs.select(F.col(id_).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    places = rows.groupBy("key").agg(F.min("id").alias("id"), F.max(F.char_length("text")).alias("n"))
-    # Each text meets the length of the half it must fill in the text before it.  All branches read the
-    # same columns of the texts, so that Spark shuffles these once.
-    texts = rows.select("key", "text").join(stored(_followers(places), "fingerprint-followers"), "key")
-    copy = F.expr("row_number() over (partition by key order by key)")
-    texts = texts.withColumn("copy", copy)
-    given = texts.where("copy = 1").select(F.col("before").alias("key"), F.left("text", F.col("half")).alias("given"), F.col("key").alias("next"))
+    places = rows.groupBy("key").agg(F.min("id").alias("id"), F.max(F.char_length("text")).alias("n"), F.count("*").alias("copies"))
+    order = stored(_followers(places).join(places.select("key", "copies"), "key"), "fingerprint-followers")
+    # Each text meets the length of the half it must fill in the text before it.  All branches read the same
+    # columns of the texts and of the halves given on, so that Spark shuffles each of them once; repeated rows
+    # fall together where the join has sorted them.
+    texts = rows.select("key", "text").join(order, "key").groupBy("key").agg(*[F.first(c).alias(c) for c in ("text", "before", "half")])
+    given = texts.select(F.col("before").alias("key"), F.left("text", F.col("half")).alias("given"))
     n = F.char_length("text")
     edited = F.concat(F.left("text", (n - F.floor(n / 2)).cast("int")), F.col("given"))
-    pairs = texts.select("key", "id", "text", "copy").join(given, "key").select("key", "id", "next", "copy", "text", edited.alias("edited"))
-    prints = fingerprints(pairs.where("copy = 1"), "key", "text", "edited", samples)
-    facts = pairs.select("key", "id", "next", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    whole = stored(facts.join(prints, "key"), "fingerprints")
-    after = whole.select(F.col("key").alias("next"), F.col("text").alias("after")).dropDuplicates(["next"])
-    return whole.join(after, "next").select(
+    pairs = texts.join(given, "key").select("key", "text", edited.alias("edited"))
+    prints = fingerprints(pairs, "key", "text", "edited", samples)
+    facts = pairs.select("key", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    prints = stored(facts.join(prints, "key"), "fingerprints")
+    after = prints.join(order, "key").select(F.col("before").alias("key"), F.col("text").alias("after"))
+    whole = prints.join(order.select("key", "id", F.explode(F.expr("array_repeat(0, int(copies))")).alias("copy")), "key").join(after, "key")
+    return whole.select(
         F.col("id").alias(id_), "n_chars", "edited_sha256", spelled(F.col("text")).alias("fingerprint"), spelled(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("text"), F.col("edited")).alias("near_edited"), likeness(F.col("text"), F.col("after")).alias("near_next"),
     )
