@@ -74,3 +74,15 @@ def test_bad_lines_are_quarantined(spark, tmp_path):
     assert str(parsed[2].valinlakh) == "2.25" and parsed[2].openint == 100000
     assert parsed[3].reason == "bad OPEN"
     assert parsed[4].reason.startswith("expected 15 fields") and parsed[5].reason.startswith("expected 15 fields")
+
+
+def test_loading_again_adds_no_rejects_and_every_repeat_is_refused(spark, sf_dir, tmp_path):
+    rejects = []
+    for _ in range(2):
+        trades.trade_report_load(spark, sf_dir, f"{tmp_path}/load")
+        rejects.append(spark.read.parquet(f"{tmp_path}/load/quarantine").count())
+    assert rejects[0] == rejects[1] > 0
+    documents = trades.trade_documents(spark, sf_dir).where("reason is null").count()
+    for _ in range(2):
+        stored = trades.trade_document_store(spark, sf_dir, f"{tmp_path}/documents").count()
+        assert spark.read.parquet(f"{tmp_path}/documents/refused").count() == documents - stored > 0

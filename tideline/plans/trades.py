@@ -144,10 +144,12 @@ def trade_document_store(spark: SparkSession, base: str, out: str | None = None)
     )
     good = docs.where(F.col("reason").isNull())
     first = first_per_key(good, ["_id"], LINE_ORDER)
-    refused = good.join(first.select(*LINE_ORDER), LINE_ORDER, "left_anti").withColumn(
-        "reason", F.lit("duplicate _id")
-    )
-    write_quarantine(refused.select("source_file", "line_no", "_id", "reason"), f"{out}/refused")
+    # Reloaded lines share file and line number, so documents are counted and the stored one is taken off.
+    line = ["source_file", "line_no", "_id"]
+    tally = good.select(*line, F.lit(1).alias("n")).unionAll(first.select(*line, F.lit(-1).alias("n")))
+    repeats = tally.groupBy(*line).agg(F.sum("n").cast("int").alias("n")).where("n > 0")
+    refused = repeats.select(*line, F.explode(F.array_repeat(F.lit("duplicate _id"), F.col("n"))).alias("reason"))
+    write_quarantine(refused, f"{out}/refused")
     write_keyed(first.select("_id", *REPORT_FIELDS), f"{out}/documents", ["_id"], "ignore")
     docs.unpersist()
     return read_keyed(spark, f"{out}/documents").select("_id", *REPORT_FIELDS)

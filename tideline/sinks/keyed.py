@@ -163,5 +163,11 @@ def _bucket_count(spark: SparkSession, path: str, requested: int | None) -> int:
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected input rows, each with its ``reason``, to a quarantine table."""
+    """Add rejected input rows, each with its ``reason``, to a quarantine table.
+
+    Rows that the table already holds are left out, so loading the same input again adds nothing.
+    """
+    if table_exists(rejects.sparkSession, path):
+        known = rejects.sparkSession.read.parquet(path)
+        rejects = rejects.join(known, _key_match(rejects, known, rejects.columns), "left_anti")
     rejects.write.mode("append").parquet(path)
