@@ -26,6 +26,7 @@ from tideline.session import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 MOST_MATCHES = 4  # longest choice of shared prefix shingles
+PAIR_MATCHES = 2  # shared shingles that the complete comparison asks of a pair: more cost more rows than they save checks
 TURNS = 2  # comparisons with one text of a shingle's largest group before the complete ones
 CHECK_COST = 8.0  # cost of checking a candidate, in prefix rows read
 SKETCH_BITS = 22  # shingle frequencies are counted in 2**22 hashed cells, whatever the input's size
@@ -97,7 +98,7 @@ def _frequencies(profile: DataFrame) -> np.ndarray:
     """Estimated number of texts with the shingles of each cell: what it holds above the noise of rare ones."""
     counts = np.zeros((1 << (SKETCH_BITS - PART_BITS), 1 << PART_BITS), np.int64)
     parts = profile.where("part is not null").select("part", "places", "hits").repartition("part")
-    for part, hits in parts.mapInArrow(_sums, "part long, hits binary").toLocalIterator():
+    for part, hits in parts.mapInArrow(_sums, "part long, hits binary").collect():  # 32 MB in all, whatever the input
         counts[part] = np.frombuffer(hits, np.int64)
     noise = counts.mean() + 3 * np.sqrt(counts.mean())
     return (np.maximum(counts.ravel() - noise, 0) + 1).astype(np.float32)
@@ -123,10 +124,10 @@ def _prefixes(text: str, often: np.ndarray, percent: int):
                     rows_read = np.cumsum(df[order[: ends[-1]]])[ends - 1]
                     m = int(np.argmin(rows_read * (1 + CHECK_COST / np.arange(1, len(ends) + 1))))
                     kept = s[order[: ends[m]]]
-                    out.append((kept, np.full(len(kept), c), np.full(len(kept), len(s)), np.full(len(kept), m + 1)))
+                    out.append((kept, np.full(len(kept), c), np.full(len(kept), len(s)), np.full(len(kept), m + 1), np.arange(len(kept))))
                 if out:
-                    token, item, size, needed = (np.concatenate(x) for x in zip(*out, strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(item), pa.array(size), pa.array(needed)], names=["token", "class", "size", "needed"])
+                    token, *rest = (np.concatenate(x) for x in zip(*out, strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), *map(pa.array, rest)], names=["token", "class", "size", "needed", "place"])
 
     return run
 
@@ -180,7 +181,7 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     seen = stored(keyed.mapInArrow(_profile("text"), PROFILE), "jaccard-profile")
     rows = seen.where("part is null").select("id", "key", "n_shingles", "class")
 
-    prefixes = docs.select("text").mapInArrow(_prefixes("text", _frequencies(seen), percent), "token long, class long, size long, needed long")
+    prefixes = docs.select("text").mapInArrow(_prefixes("text", _frequencies(seen), percent), "token long, class long, size long, needed long, place long")
     shared = stored(shared_runs(prefixes, "token", "class").drop("previous"), "jaccard-prefixes")
     samples = stored(rows.where("class is not null").groupBy("class").agg(F.min("key").alias("key")), "jaccard-classes")
     texts = keyed.select("key", "text")
@@ -199,8 +200,8 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     links = checked(_worth_checking(stars, percent))
     for turn in range(TURNS + 1):
         apart = _still_apart(shared, connected_components(links))
-        pairs = _pairs_apart(apart, percent) if turn == TURNS else _one_partner(apart, turn)
-        links = links.unionAll(checked(_worth_checking(pairs, percent)))
+        pairs = _pairs_apart(apart, percent) if turn == TURNS else _worth_checking(_one_partner(apart, turn), percent)
+        links = links.unionAll(checked(pairs))
     groups = stored(connected_components(links), "jaccard-groups")
 
     grouped = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
@@ -211,15 +212,15 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
 def _still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Prefix shingles that occur in several groups, with the largest of these.
 
-    A copied passage gives many shingles with the very same texts; one of them stands
-    for all, and ``weight`` counts them.
+    A copied passage gives many shingles with the very same texts; the first
+    in the prefixes stands for all, and ``weight`` counts them.
     """
-    named = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select("token", "class", "size", "needed", F.coalesce("component", "class").alias("group"))
-    members = [F.count("*").alias("n"), F.bit_xor("class").alias("x"), F.bit_xor(F.xxhash64("class")).alias("y")]
+    named = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select("token", "class", "size", "needed", "place", F.coalesce("component", "class").alias("group"))
+    members = [F.count("*").alias("n"), F.bit_xor("class").alias("x"), F.bit_xor(F.xxhash64("class")).alias("y"), F.min("place").alias("place")]
     counts = named.groupBy("token", "group").agg(*members).groupBy("token").agg(
-        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"), F.min("place").alias("place")
     )
-    alike = counts.where("groups > 1").groupBy("n", "x", "y", "largest").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    alike = counts.where("groups > 1").groupBy("n", "x", "y", "largest").agg(F.min_by("token", F.struct("place", "token")).alias("token"), F.count("*").alias("weight"))
     return stored(named.join(alike.select("token", "largest", "weight"), "token"), "jaccard-apart")
 
 
@@ -232,18 +233,27 @@ def _one_partner(apart: DataFrame, turn: int) -> DataFrame:
 
 
 def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts in different groups, once for every prefix shingle that they share.
+    """Pairs of texts in different groups that may be similar.
 
     Of the texts with one shingle, those in its largest group aren't paired with each
     other: only the rest is paired, with each other and with that group.
+
+    The sizes of two texts tell how many shingles they must share, often more than either
+    text alone requires.  The first ``matches`` of these then lie within a shorter prefix of
+    both, so shingles behind it make no pair, and pairs with fewer common ones are dropped.
     """
     a, b = apart.where("group <> largest").alias("a"), apart.alias("b")
     close = F.expr(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
     once = F.expr("b.group = b.largest or a.class < b.class")
+    overlap = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent))
+    reach = [overlap - F.ceil(F.col(f"{x}.size") * percent / 100) + F.col(f"{x}.needed") for x in "ab"]  # as far as the stored prefixes go
+    matches = F.least(F.lit(PAIR_MATCHES), *reach)
+    early = [F.col(f"{x}.place") < F.col(f"{x}.size") - overlap + matches for x in "ab"]
+    pairs = a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once & early[0] & early[1])
     # The same shingle may make a pair either way round, so both ways are named alike.
-    low = F.col("a.class") < F.col("b.class")
-    either = [F.when(low, F.col(f"{x}.{c}")).otherwise(F.col(f"{y}.{c}")).alias(n) for c, name in (("class", ""), ("size", "size_"), ("needed", "needed_")) for x, y, n in (("a", "b", f"{name}a"), ("b", "a", f"{name}b"))]
-    return a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once).select(*either, "a.weight")
+    named = pairs.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b"), "a.weight", matches.alias("matches"))
+    counted = named.groupBy("a", "b").agg(F.sum("weight").alias("shared"), F.first("matches").alias("matches"))
+    return counted.where("shared >= matches").select("a", "b")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
