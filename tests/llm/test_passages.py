@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tideline.llm.passages import bands_for, documents_without_repeats, edit_distances, remove_repeats
+from tideline.llm.passages import bands_for, documents_without_repeats, edit_distances, remove_repeats, repeated_passages
 from tideline.session import read_table
 
 
@@ -39,7 +39,19 @@ def test_near_copies_of_passages(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r.removed_spans == [] for r in got if r.doc_id < 20)
     assert sum(bool(r.removed_spans) for r in got) >= 18
-    assert bands_for(0.93) == 2 and bands_for(0.98) == 3
+
+
+def test_copies_behind_an_unrelated_passage_with_the_same_phrase(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(60):
+        own = [prose(rng, 25).split() for _ in range(20)]
+        for w in own:  # the same words at both ends and one phrase between
+            w[0], w[-1], w[8:16] = f"begin{i}", f"end{i}", [f"phrase{i}x{k}" for k in range(8)]
+        near = [*own[-1][:4], "other", *own[-1][5:]]
+        rows += [(100 * i + k, " ".join(w)) for k, w in enumerate([*own, near])]
+    found = repeated_passages(spark.createDataFrame(rows, "id long, text string").selectExpr("id as key", "id", "text")).collect()
+    assert {r.key for r in found} == {100 * i + 20 for i in range(60)}
 
 
 def test_edit_distances():

@@ -2,9 +2,9 @@
 
 Texts are cut into overlapping passages of a fixed number of words that start where the
 text itself says so (at the smallest shingle hash among its neighbours), so a passage
-copied into the middle of another text is cut alike there.  Passages that share a
-MinHash value of their shingles are compared by edit distance, similar ones form components, and every component
-stays in one document only.
+copied into the middle of another text is cut alike there.  Passages that begin and end
+with the same words and share a MinHash value of those between are compared by edit distance,
+similar ones form components, and every component stays in one document only.
 """
 
 from __future__ import annotations
@@ -27,72 +27,123 @@ WORDS = 25  # in a passage
 SPAN = WORDS - SHINGLE_WORDS + 1  # shingles in a passage
 GAP = 26  # at least one passage starts in any 26 words; so 51 copied words always hold a whole one
 PERCENT = 75
-RECALL = 0.93  # least share of barely similar passages that must meet in some band
+RECALL = 0.93  # share of similar passages that must meet in some band, over all numbers of edits alike
 
 
 def bands_for(recall: float, percent: int = PERCENT) -> int:
-    """Number of one-row MinHash bands in which passages whose shingle sets are ``percent`` similar
-    meet with probability ``recall``."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - percent / 100)))
+    """Number of one-row MinHash bands in which passages that are ``percent`` equal meet with probability ``recall``.
+
+    Every edit may take one of the words between the first and the last one and bring a new one."""
+    inner, most = WORDS - 2, WORDS * (100 - percent) // 100
+    apart = np.array([1 - (inner - e) / (inner + e) for e in range(1, most + 1)])
+    bands = 1
+    while most and 1 - np.mean(apart**bands) < recall:
+        bands += 1
+    return bands
 
 
 def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first shingle of every passage, and its text."""
     n = len(hashes) - GAP + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    at = np.arange(n) + np.lib.stride_tricks.sliding_window_view(hashes, GAP).argmin(1)
-    at = np.unique(at[text[:n] == text[GAP - 1 :]])  # windows within one text
-    at = at[at + SPAN <= first[1:][text[at]]]
+    at = np.zeros(0, np.int64)
+    if n > 0:
+        at = np.arange(n) + np.lib.stride_tricks.sliding_window_view(hashes, GAP).argmin(1)
+        at = np.unique(at[text[:n] == text[GAP - 1 :]])  # windows within one text
+        at = at[at + SPAN <= first[1:][text[at]]]
     return at, text[at]
 
 
+def _passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, the index of each text's first word, and for every passage its first word, its text and its own hash."""
+    hashes, _, _, starts = words(data, offsets)
+    all_, first = shingles(hashes, starts, SHINGLE_WORDS)
+    at, text = anchors(all_, first)
+    at = at - first[text] + starts[text]
+    whole = np.zeros(len(at), np.uint64)
+    for k in range(WORDS):
+        whole = mixed(whole + hashes[at + k])
+    return hashes, starts, at, text, whole.view(np.int64)
+
+
 def _keys(bands: int):
-    """Band keys of every passage; the first key is the hash of the passage itself."""
+    """Rows by which passages meet: the hash of each one with its document, and its band keys with that hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
-                hashes, _, _, starts = words(data, offsets)
-                all_, first = shingles(hashes, starts, SHINGLE_WORDS)
-                at, text = anchors(all_, first)
+                hashes, _, at, text, whole = _passages(data, offsets)
                 doc = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64)[text]
-                place = at - first[text]
-                item = mixed(mixed(doc.view(np.uint64)) + place.astype(np.uint64)).view(np.int64)
-                span = all_[at[:, None] + np.arange(SPAN)]
-                whole = mixed((span * (2 * np.arange(1, SPAN + 1, dtype=np.uint64) + np.uint64(1))).sum(1, dtype=np.uint64))
-                for band in range(bands + 1):
-                    key = whole if not band else mixed(mixed(span ^ np.uint64(band)).min(1) + np.uint64(band))
-                    # Overlapping passages of a text share their smallest shingle: the first one stands for it.
-                    one = np.sort(np.unique(mixed(key + text.astype(np.uint64)), return_index=True)[1])
-                    yield pa.RecordBatch.from_arrays([pa.array(x[one]) for x in (key.view(np.int64), item, doc, place, whole.view(np.int64))], names=["key", "item", "doc", "place", "whole"])
+                one = np.unique(mixed(whole.view(np.uint64) + text.astype(np.uint64)), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(x[one]) for x in (whole, doc, doc)], names=["key", "item", "doc"])
+                one = np.unique(whole, return_index=True)[1]
+                at, whole, doc = at[one], whole[one], doc[one]
+                begin, end, inner = hashes[at], hashes[at + WORDS - 1], at[:, None] + np.arange(1, WORDS - 1)
+                # Both ends are in the key already; as table bars, say, they would hide the words between.
+                known = (hashes[inner] == begin[:, None]) | (hashes[inner] == end[:, None])
+                for band in range(1, bands + 1):
+                    least = np.where(known, np.uint64(2**64 - 1), mixed(hashes ^ np.uint64(band))[inner]).min(1)
+                    key = mixed(mixed(begin + np.uint64(band)) + np.uint64(3) * end + least)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), whole, doc)], names=["key", "item", "doc"])
 
     return run
 
 
+def _chosen(text: np.ndarray, whole: np.ndarray, wanted: list[list[dict]]) -> tuple[np.ndarray, np.ndarray, list[dict]]:
+    """The passages that are wanted of their text: their indices, and for each the index of its entry among all of ``wanted``."""
+    entries = [w for of_text in wanted for w in of_text]
+    sought = mixed(np.array([w["whole"] for w in entries], np.int64).view(np.uint64) + np.repeat(np.arange(len(wanted)), [len(w) for w in wanted]).astype(np.uint64))
+    order = np.argsort(sought)
+    have = mixed(whole.view(np.uint64) + text.astype(np.uint64))
+    place = np.minimum(np.searchsorted(sought[order], have), len(sought) - 1)
+    found = np.flatnonzero(sought[order][place] == have) if len(sought) else np.zeros(0, np.int64)
+    return found, order[place[found]], entries
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of the passages at the given places of each text."""
+    """The word hashes of the wanted passages of each text."""
     for batch in batches:
         for rows, data, offsets in text_slices(batch, "text"):
-            hashes, _, _, starts = words(data, offsets)
-            items, spans = [], []
-            for a, wanted in zip(starts[:-1], rows.column(1).to_pylist(), strict=True):
-                for w in wanted:
-                    items.append(w["item"])
-                    spans.append(hashes[a + w["place"] : a + w["place"] + WORDS].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(items, pa.int64()), pa.array(spans, pa.binary())], names=["item", "words"])
-
-
-def edit_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Edit distance, in words, between the passages in the rows of ``x`` and ``y``."""
-    row = np.tile(np.arange(y.shape[1] + 1, dtype=np.int16)[:, None], len(y))
-    for i in range(x.shape[1]):
-        above, row = row, np.empty_like(row)
-        row[0] = i + 1
-        for j in range(y.shape[1]):
-            row[j + 1] = np.minimum(np.minimum(above[j + 1], row[j]) + 1, above[j] + (x[:, i] != y[:, j]))
-    return row[-1]
+            hashes, _, at, text, whole = _passages(data, offsets)
+            found, _, _ = _chosen(text, whole, rows.column(1).to_pylist())
+            found = found[np.unique(whole[found], return_index=True)[1]]
+            spans = hashes[at[found][:, None] + np.arange(WORDS)].astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([pa.array(whole[found]), pa.array([x.tobytes() for x in spans], pa.binary())], names=["item", "words"])
+
+
+EDGES = "component long, side int, gone boolean, doc long, start long, stop long, words binary"
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words beside passages, nearest first: on both sides of those that stay, and of each run of those that go.
+
+    The row for a run's left side has its place in the text, the one for the right side only its end."""
+    names = [field.split()[0] for field in EDGES.split(", ")]
+    for batch in batches:
+        for rows, data, offsets in text_slices(batch, "text"):
+            hashes, starts, at, text, whole = _passages(data, offsets)
+            found, entry, entries = _chosen(text, whole, rows.column(1).to_pylist())
+            one = np.sort(np.unique(entry, return_index=True)[1])
+            found, entry = found[one], entry[one]
+            at, text = at[found], text[found]
+            component = np.array([w["component"] for w in entries], np.int64)[entry]
+            gone = np.array([w["gone"] for w in entries], bool)[entry]
+            doc = rows.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+            for going in (False, True):
+                a, t, c = at[gone == going], text[gone == going], component[gone == going]
+                new = np.ones(len(a) + 1, bool)
+                if going:
+                    new[1:-1] = (t[1:] != t[:-1]) | (a[1:] > a[:-1] + WORDS)
+                left, right = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+                begin, end, t = a[left], a[right] + WORDS, t[left]
+                for side, of in ((0, left), (1, right)):
+                    near = end[:, None] + np.arange(GAP) if side else begin[:, None] - 1 - np.arange(GAP)
+                    inside = (near >= starts[t][:, None]) & (near < starts[t + 1][:, None])
+                    # Beyond the text stand numbers that no word has and that differ between both kinds.
+                    beside = np.where(inside, hashes[np.clip(near, 0, max(len(hashes) - 1, 0))].astype(np.uint32) | np.uint32(2), np.uint32(going))
+                    start, stop = (end if side else begin) - starts[t], end - starts[t]
+                    columns = [pa.array(c[of]), pa.array(np.full(len(t), side, np.int32)), pa.array(np.full(len(t), going)), *map(pa.array, (doc[t], start, stop))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in beside], pa.binary())], names=names)
 
 
 def _similar(percent: int):
@@ -101,7 +152,7 @@ def _similar(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(-1, WORDS) for c in batch.columns[2:])
+            x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(-1, WORDS) for c in batch.columns[2:])
             keep = (x[:, [0, -1]] == y[:, [0, -1]]).all(1)
             keep[keep] = 100 * (WORDS - edit_distances(x[keep], y[keep])) >= percent * WORDS
             yield batch.select([0, 1]).filter(pa.array(keep))
@@ -109,36 +160,57 @@ def _similar(percent: int):
     return run
 
 
+def _pairs_apart(near: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of passages that share a key and are still in different groups.
+
+    Those in a key's largest group aren't paired with each other: only the rest is, with each other and with that group."""
+    named = near.join(groups, near["item"] == groups["node"], "left").select("key", "item", F.coalesce("component", "item").alias("group"))
+    sizes = named.groupBy("key", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    apart = stored(named.join(largest.drop("groups"), "key"), "passage-apart")
+    pairs = apart.where("group <> largest").alias("a").join(apart.alias("b"), F.expr("a.key = b.key and a.group <> b.group and (b.group = b.largest or a.item < b.item)"))
+    return pairs.select(F.least("a.item", "b.item").alias("a"), F.greatest("a.item", "b.item").alias("b")).distinct()
+
+
 def repeated_passages(texts: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
-    """Passages of ``texts(key, id, text)`` that a document before it by (``id``, ``key``) has too.
+    """Parts of ``texts(key, id, text)`` that a document before it by (``id``, ``key``) has too.
 
-    Returns ``key`` and ``places``, the sorted indices of each such passage's first word.
+    Returns ``key`` and ``places``, sorted pairs of each part's first word and the one after its last.
     """
-    found = texts.select("key", "text").mapInArrow(_keys(bands_for(recall, percent)), "key long, item long, doc long, place long, whole long")
-    shared = stored(shared_runs(found, "key", "item").drop("key", "previous"), "passage-keys")
-    firsts = shared.where("item = first").select("first", F.col("whole").alias("other")).distinct()
-    pairs = stored(shared.where("item <> first").join(firsts, "first").select("item", "first", (F.col("whole") == F.col("other")).alias("same")).distinct(), "passage-pairs")
-
-    # Equal passages need no more comparing; of the others, the texts give the words.
-    near = pairs.where("not same")
-    open_ = near.select("item").union(near.select("first")).distinct()
-    places = shared.select("item", "doc", "place").distinct()
-    wanted = places.join(open_, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "place")).alias("wanted"))
+    found = texts.select("key", "text").mapInArrow(_keys(bands_for(recall, percent)), "key long, item long, doc long")
+    shared = stored(shared_runs(found, "key", "item").drop("previous"), "passage-keys")
+    same, near = shared.where("item = doc"), shared.where("item <> doc")
+
+    wanted = near.groupBy("item").agg(F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list(F.struct(F.col("item").alias("whole"))).alias("wanted"))
     spans = texts.join(wanted, texts["key"] == wanted["doc"]).select("text", "wanted").mapInArrow(_spans, "item long, words binary")
     spans = stored(spans.dropDuplicates(["item"]), "passage-words")
-    both = near.join(spans.withColumnRenamed("words", "x"), "item").join(spans.select(F.col("item").alias("first"), F.col("words").alias("y")), "first")
-    similar = both.select("item", "first", "x", "y").mapInArrow(_similar(percent), "item long, first long")
 
-    links = pairs.where("same").select(F.col("item").alias("a"), F.col("first").alias("b")).union(similar)
-    groups = connected_components(links)
-    named = places.join(groups, places["item"] == groups["node"]).join(texts.select(F.col("key").alias("doc"), "id").distinct(), "doc")
-    keeper = named.groupBy("component").agg(F.min(F.struct("id", "doc")).alias("keeper"))
-    gone = named.join(keeper, "component").where("doc <> keeper.doc")
-    return gone.groupBy(F.col("doc").alias("key")).agg(F.sort_array(F.collect_set("place")).alias("places"))
+    def checked(pairs: DataFrame) -> DataFrame:
+        for side, name in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(spans.select(F.col("item").alias(side), F.col("words").alias(name)), side)
+        return stored(pairs.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "passage-links")
+
+    # First every passage is compared with one of each key, then those that this has not brought together.
+    links = checked(near.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct())
+    links = links.union(checked(_pairs_apart(near, connected_components(links))))
+    groups = stored(connected_components(links), "passage-groups")
+
+    holders = same.select(F.col("key").alias("whole"), "doc").union(near.join(groups, near["item"] == groups["node"], "left_semi").select("item", "doc")).distinct()
+    named = holders.join(groups, holders["whole"] == groups["node"], "left").select("whole", "doc", F.coalesce("component", "whole").alias("component"))
+    named = stored(named.join(texts.select(F.col("key").alias("doc"), "id").distinct(), "doc"), "passage-holders")
+    keeper = named.groupBy("component").agg(F.min(F.struct("id", "doc")).alias("keeper"), (F.min("doc") < F.max("doc")).alias("several")).where("several")
+    marked = named.join(keeper, "component").select("doc", F.struct("whole", "component", (F.col("doc") != F.col("keeper.doc")).alias("gone")).alias("entry"), "keeper")
+    marked = marked.where("entry.gone or doc = keeper.doc").groupBy("doc").agg(F.collect_list("entry").alias("wanted"))
+    edges = texts.dropDuplicates(["key"]).join(marked, texts["key"] == marked["doc"]).select("text", "wanted", "doc").mapInArrow(_edges, EDGES)
+    edges = stored(edges, "passage-edges")
+
+    reach = edges.where("gone and side = 0")
+    part = F.struct("start", "stop")
+    return reach.select(F.col("doc").alias("key"), part.alias("part")).where("part.start < part.stop").groupBy("key").agg(F.sort_array(F.collect_list("part")).alias("places"))
 
 
 def _cut(names: list[str]):
-    """Take the passages at ``places`` out of each text, and list what was taken."""
+    """Take the parts at ``places`` out of each text, and list what was taken."""
     at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +221,9 @@ def _cut(names: list[str]):
                 for i, places in enumerate(rows.column(len(names)).to_pylist()):
                     spans: list[list[int]] = []
                     for p in places or ():
-                        a, b = int(begin[starts[i] + p]), int(end[starts[i] + p + WORDS - 1])
+                        a, b = int(begin[starts[i] + p["start"]]), int(end[starts[i] + p["stop"] - 1])
                         if spans and a <= spans[-1][1] + 1:
-                            spans[-1][1] = b
+                            spans[-1][1] = max(b, spans[-1][1])
                         else:
                             spans.append([a, b])
                     kept, last, chars = [], int(offsets[i]), []
@@ -173,9 +245,9 @@ def remove_repeats(docs: DataFrame, id_: str = "doc_id") -> DataFrame:
     """Cut passages of 25 words or more that repeat across documents out of all but the first one.
 
     Returns every row and column of ``docs``, with ``text`` cut, and ``removed_spans``, the cut
-    parts as character offsets of the old text (end exclusive).  Any 51 words in a row that
-    an earlier document (by ``id_``) holds as well lose at least one passage; repeats within one
-    document stay.  Texts that are null, empty or shorter than a passage stay as they are.  Rows that
+    parts as character offsets of the old text (end exclusive).  Of any 51 words in a row that
+    an earlier document (by ``id_``) holds as well, at least one passage goes; repeats
+    within one document stay.  Texts that are null, empty or shorter than a passage stay as they are.  Rows that
     repeat both id and text count as one document.  A column ``removed_spans`` of ``docs`` is replaced.
     """
     docs = docs.drop("removed_spans")
