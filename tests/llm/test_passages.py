@@ -54,6 +54,14 @@ def test_copies_behind_an_unrelated_passage_with_the_same_phrase(spark):
     assert {r.key for r in found} == {100 * i + 20 for i in range(60)}
 
 
+def test_a_passage_goes_at_all_its_places(spark):
+    rng = random.Random(11)
+    copied, (a, b, c) = prose(rng, 51), (prose(rng, 40) for _ in range(3))
+    rows = [(1, copied), (2, f"{a} {copied} {b} {copied} {c}")]
+    got = {r.doc_id: r.removed_spans for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (len(got[1]), len(got[2])) == (0, 2)
+
+
 def test_edit_distances():
     x = np.array([[1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4], [5, 5, 5, 5]])
     y = np.array([[1, 2, 3, 4], [1, 9, 3, 4], [1, 3, 4, 8], [1, 2, 3, 4]])

@@ -123,8 +123,6 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batch, "text"):
             hashes, starts, at, text, whole = _passages(data, offsets)
             found, entry, entries = _chosen(text, whole, rows.column(1).to_pylist())
-            one = np.sort(np.unique(entry, return_index=True)[1])
-            found, entry = found[one], entry[one]
             at, text = at[found], text[found]
             component = np.array([w["component"] for w in entries], np.int64)[entry]
             gone = np.array([w["gone"] for w in entries], bool)[entry]
@@ -246,7 +244,8 @@ def remove_repeats(docs: DataFrame, id_: str = "doc_id") -> DataFrame:
 
     Returns every row and column of ``docs``, with ``text`` cut, and ``removed_spans``, the cut
     parts as character offsets of the old text (end exclusive).  Of any 51 words in a row that
-    an earlier document (by ``id_``) holds as well, at least one passage goes; repeats
+    an earlier document (by ``id_``) holds as well, at least one passage goes, at all its places in
+    the text; repeats
     within one document stay.  Texts that are null, empty or shorter than a passage stay as they are.  Rows that
     repeat both id and text count as one document.  A column ``removed_spans`` of ``docs`` is replaced.
     """
