@@ -62,6 +62,20 @@ def test_a_passage_goes_at_all_its_places(spark):
     assert (len(got[1]), len(got[2])) == (0, 2)
 
 
+def test_the_whole_copied_run_goes(spark):
+    rng = random.Random(10)
+    rows, kept = [], {}
+    for i in range(20):
+        copied, (a, b, c, d, e) = prose(rng, 51 + i), (prose(rng, 40) for _ in range(5))
+        rows += [(i, f"{a} {copied} {b}"), (100 + i, f"{c} {copied} {d} {copied} {e}")]
+        kept[100 + i] = f"{c}  {d}  {e}"
+    short = {200 + n: prose(rng, n) for n in range(25, 52)}
+    rows += [*short.items(), *[(100 + i, t) for i, t in short.items()]]
+    got = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in kept} == kept
+    assert all(got[i] == t and got[100 + i] == "" for i, t in short.items())
+
+
 def test_edit_distances():
     x = np.array([[1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4], [5, 5, 5, 5]])
     y = np.array([[1, 2, 3, 4], [1, 9, 3, 4], [1, 3, 4, 8], [1, 2, 3, 4]])

@@ -4,7 +4,8 @@ Texts are cut into overlapping passages of a fixed number of words that start wh
 text itself says so (at the smallest shingle hash among its neighbours), so a passage
 copied into the middle of another text is cut alike there.  Passages that begin and end
 with the same words and share a MinHash value of those between are compared by edit distance,
-similar ones form components, and every component stays in one document only.
+similar ones form components, and every component stays in one document only.  From the
+others, the words around it that are the same as in that document go as well.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def bands_for(recall: float, percent: int = PERCENT) -> int:
 
 
 def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the first shingle of every passage, and its text."""
+    """Index of the first shingle of every passage, and its text.  Texts of a passage's length or more have one at least."""
     n = len(hashes) - GAP + 1
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.zeros(0, np.int64)
@@ -51,6 +52,8 @@ def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
         at = np.arange(n) + np.lib.stride_tricks.sliding_window_view(hashes, GAP).argmin(1)
         at = np.unique(at[text[:n] == text[GAP - 1 :]])  # windows within one text
         at = at[at + SPAN <= first[1:][text[at]]]
+    without = np.flatnonzero((np.diff(first) >= SPAN) & (np.bincount(text[at], minlength=len(first) - 1) == 0))
+    at = np.sort(np.concatenate([at, np.array([first[t] + hashes[first[t] : first[t + 1] - SPAN + 1].argmin() for t in without], np.int64)]))
     return at, text[at]
 
 
@@ -144,6 +147,25 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in beside], pa.binary())], names=names)
 
 
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words that are the same from the passage outwards."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(-1, GAP) for c in batch.columns[4:])
+        same = np.logical_and.accumulate(x == y, axis=1).sum(1)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(same.astype(np.int64))], names=["doc", "side", "start", "stop", "n"])
+
+
+def edit_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Edit distance, in words, between the passages in the rows of ``x`` and ``y``."""
+    row = np.tile(np.arange(y.shape[1] + 1, dtype=np.int16)[:, None], len(y))
+    for i in range(x.shape[1]):
+        above, row = row, np.empty_like(row)
+        row[0] = i + 1
+        for j in range(y.shape[1]):
+            row[j + 1] = np.minimum(np.minimum(above[j + 1], row[j]) + 1, above[j] + (x[:, i] != y[:, j]))
+    return row[-1]
+
+
 def _similar(percent: int):
     """Keep the pairs with few enough edits.  Both must begin and end with the same word,
     so that no words beside a copied passage count as part of it."""
@@ -202,8 +224,10 @@ def repeated_passages(texts: DataFrame, percent: int = PERCENT, recall: float =
     edges = texts.dropDuplicates(["key"]).join(marked, texts["key"] == marked["doc"]).select("text", "wanted", "doc").mapInArrow(_edges, EDGES)
     edges = stored(edges, "passage-edges")
 
-    reach = edges.where("gone and side = 0")
-    part = F.struct("start", "stop")
+    stay = edges.where("not gone").select("component", "side", F.col("words").alias("other")).distinct()
+    both = edges.where("gone").join(stay, ["component", "side"]).select("doc", "side", "start", "stop", "words", "other")
+    reach = both.mapInArrow(_common, "doc long, side int, start long, stop long, n long").groupBy("doc", "side", "start", "stop").agg(F.max("n").alias("n"))
+    part = F.struct((F.col("start") - F.when(F.col("side") == 0, F.col("n")).otherwise(0)).alias("start"), (F.col("stop") + F.when(F.col("side") == 1, F.col("n")).otherwise(0)).alias("stop"))
     return reach.select(F.col("doc").alias("key"), part.alias("part")).where("part.start < part.stop").groupBy("key").agg(F.sort_array(F.collect_list("part")).alias("places"))
 
 
@@ -245,7 +269,7 @@ def remove_repeats(docs: DataFrame, id_: str = "doc_id") -> DataFrame:
     Returns every row and column of ``docs``, with ``text`` cut, and ``removed_spans``, the cut
     parts as character offsets of the old text (end exclusive).  Of any 51 words in a row that
     an earlier document (by ``id_``) holds as well, at least one passage goes, at all its places in
-    the text; repeats
+    the text, with all words around it that are the same in the document that keeps it; repeats
     within one document stay.  Texts that are null, empty or shorter than a passage stay as they are.  Rows that
     repeat both id and text count as one document.  A column ``removed_spans`` of ``docs`` is replaced.
     """
