@@ -41,6 +41,27 @@ def test_near_copies_of_passages(spark):
     assert sum(bool(r.removed_spans) for r in got) >= 18
 
 
+def test_bands_follow_from_the_edits_allowed():
+    rng = np.random.default_rng(1)
+    for recall in (0.9, 0.99):
+        met = []
+        for edits in range(1, 7):  # of 23 words between the ends, so many differ
+            x = rng.random((4000, 23 + edits, bands_for(recall)))
+            met.append((x[:, :23].argmin(1) == np.where(np.arange(23 + edits)[:, None] < edits, 2, x).argmin(1)).any(1).mean())
+        assert np.mean(met) > recall - 0.01
+
+
+def test_passages_with_several_edits(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(100):
+        passage = prose(rng, 25).split()
+        changed = [f"new{k}" if k in (7, 10, 13, 16, 19, 22) else w for k, w in enumerate(passage)]
+        rows += [(i, " ".join(passage)), (100 + i, " ".join(changed))]
+    found = repeated_passages(spark.createDataFrame(rows, "id long, text string").selectExpr("id as key", "id", "text")).collect()
+    assert len(found) >= 90 and all(r.key >= 100 for r in found)
+
+
 def test_copies_behind_an_unrelated_passage_with_the_same_phrase(spark):
     rng = random.Random(9)
     rows = []

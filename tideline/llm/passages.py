@@ -28,7 +28,7 @@ WORDS = 25  # in a passage
 SPAN = WORDS - SHINGLE_WORDS + 1  # shingles in a passage
 GAP = 26  # at least one passage starts in any 26 words; so 51 copied words always hold a whole one
 PERCENT = 75
-RECALL = 0.93  # share of similar passages that must meet in some band, over all numbers of edits alike
+RECALL = 0.99  # share of similar passages that must meet in some band, over all numbers of edits alike
 
 
 def bands_for(recall: float, percent: int = PERCENT) -> int:
@@ -104,14 +104,15 @@ def _chosen(text: np.ndarray, whole: np.ndarray, wanted: list[list[dict]]) -> tu
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of the wanted passages of each text."""
+    """The word hashes of the wanted passages of each text, and 64 bits that tell which hashes occur."""
     for batch in batches:
         for rows, data, offsets in text_slices(batch, "text"):
             hashes, _, at, text, whole = _passages(data, offsets)
             found, _, _ = _chosen(text, whole, rows.column(1).to_pylist())
             found = found[np.unique(whole[found], return_index=True)[1]]
-            spans = hashes[at[found][:, None] + np.arange(WORDS)].astype(np.uint32)
-            yield pa.RecordBatch.from_arrays([pa.array(whole[found]), pa.array([x.tobytes() for x in spans], pa.binary())], names=["item", "words"])
+            spans = hashes[at[found][:, None] + np.arange(WORDS)]
+            bits = np.bitwise_or.reduce(np.uint64(1) << (spans >> np.uint64(58)), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(whole[found]), pa.array([x.tobytes() for x in spans.astype(np.uint32)], pa.binary()), pa.array(bits)], names=["item", "words", "bits"])
 
 
 EDGES = "component long, side int, gone boolean, doc long, start long, stop long, words binary"
@@ -180,15 +181,17 @@ def _similar(percent: int):
     return run
 
 
-def _pairs_apart(near: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_apart(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of passages that share a key and are still in different groups.
 
-    Those in a key's largest group aren't paired with each other: only the rest is, with each other and with that group."""
-    named = near.join(groups, near["item"] == groups["node"], "left").select("key", "item", F.coalesce("component", "item").alias("group"))
+    Those in a key's largest group aren't paired with each other: only the rest is, with each other and with that group.
+    An edit changes two of a passage's ``bits`` at most, so pairs that differ in more can't be similar."""
+    named = near.join(groups, F.col("item") == F.col("node"), "left").select("key", "item", "bits", F.coalesce("component", "item").alias("group"))
     sizes = named.groupBy("key", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     apart = stored(named.join(largest.drop("groups"), "key"), "passage-apart")
-    pairs = apart.where("group <> largest").alias("a").join(apart.alias("b"), F.expr("a.key = b.key and a.group <> b.group and (b.group = b.largest or a.item < b.item)"))
+    close = F.expr(f"bit_count(a.bits ^ b.bits) <= {2 * (WORDS * (100 - percent) // 100)}")
+    pairs = apart.where("group <> largest").alias("a").join(apart.alias("b"), F.expr("a.key = b.key and a.group <> b.group and (b.group = b.largest or a.item < b.item)") & close)
     return pairs.select(F.least("a.item", "b.item").alias("a"), F.greatest("a.item", "b.item").alias("b")).distinct()
 
 
@@ -202,7 +205,7 @@ def repeated_passages(texts: DataFrame, percent: int = PERCENT, recall: float =
     same, near = shared.where("item = doc"), shared.where("item <> doc")
 
     wanted = near.groupBy("item").agg(F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list(F.struct(F.col("item").alias("whole"))).alias("wanted"))
-    spans = texts.join(wanted, texts["key"] == wanted["doc"]).select("text", "wanted").mapInArrow(_spans, "item long, words binary")
+    spans = texts.join(wanted, texts["key"] == wanted["doc"]).select("text", "wanted").mapInArrow(_spans, "item long, words binary, bits long")
     spans = stored(spans.dropDuplicates(["item"]), "passage-words")
 
     def checked(pairs: DataFrame) -> DataFrame:
@@ -212,7 +215,7 @@ def repeated_passages(texts: DataFrame, percent: int = PERCENT, recall: float =
 
     # First every passage is compared with one of each key, then those that this has not brought together.
     links = checked(near.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct())
-    links = links.union(checked(_pairs_apart(near, connected_components(links))))
+    links = links.union(checked(_pairs_apart(near.join(spans.select("item", "bits"), "item"), connected_components(links), percent)))
     groups = stored(connected_components(links), "passage-groups")
 
     holders = same.select(F.col("key").alias("whole"), "doc").union(near.join(groups, near["item"] == groups["node"], "left_semi").select("item", "doc")).distinct()
