@@ -30,6 +30,7 @@ PAIR_MATCHES = 2  # shared shingles that the complete comparison asks of a pair:
 TURNS = 2  # comparisons with one text of a shingle's largest group before the complete ones
 CHECK_COST = 8.0  # cost of checking a candidate, in prefix rows read
 SKETCH_BITS = 22  # shingle frequencies are counted in 2**22 hashed cells, whatever the input's size
+SKETCH_WORDS = 8  # size of a set's sketch, in 64-bit numbers
 PART_BITS = 16  # cells that are summed together; a cell's place in its part takes 16 bits
 
 
@@ -54,7 +55,16 @@ def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
-PROFILE = "id long, key long, n_shingles long, class long, part long, places binary, hits binary"
+PROFILE = "id long, key long, n_shingles long, class long, sketch array<long>, part long, places binary, hits binary"
+
+
+def parities(shingle_set: np.ndarray) -> np.ndarray:
+    """Whether each of ``SKETCH_WORDS`` * 64 cells holds an odd number of the shingles, as 64-bit numbers.
+
+    Two sets differ in at least as many shingles as their parities do.
+    """
+    counts = np.bincount((shingle_set % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
 
 
 def _cells(shingle_set: np.ndarray) -> np.ndarray:
@@ -66,6 +76,7 @@ def _profile(text: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in PROFILE.split(", ")]
+        no_sketch = pa.nulls(1, pa.list_(pa.int64()))
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for rows, sets in shingle_sets(batch, text):
@@ -73,12 +84,13 @@ def _profile(text: str):
                     np.add.at(counts, _cells(s), 1)
                 n = len(sets)
                 sizes, classes = pa.array([len(s) for s in sets], pa.int64()), pa.array([class_id(s) for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), sizes, classes, pa.nulls(n, pa.int64()), *[pa.nulls(n, pa.binary())] * 2], names=names)
+                sketches = pa.array([parities(s) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), sizes, classes, sketches, pa.nulls(n, pa.int64()), *[pa.nulls(n, pa.binary())] * 2], names=names)
         for part, of_part in enumerate(counts.reshape(-1, 1 << PART_BITS)):
             used = np.flatnonzero(of_part)
             if len(used):
                 found = [pa.array([part]), pa.array([used.astype(np.uint16).tobytes()], pa.binary()), pa.array([of_part[used].tobytes()], pa.binary())]
-                yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, *found], names=names)
+                yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, no_sketch, *found], names=names)
 
     return run
 
@@ -179,11 +191,11 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(id_).cast("long").alias("id"), F.col(text).alias("text"))
     keyed = docs.select("id", F.coalesce("id", F.xxhash64("text")).alias("key"), "text")
     seen = stored(keyed.mapInArrow(_profile("text"), PROFILE), "jaccard-profile")
-    rows = seen.where("part is null").select("id", "key", "n_shingles", "class")
+    rows = seen.where("part is null").select("id", "key", "n_shingles", "class", "sketch")
 
     prefixes = docs.select("text").mapInArrow(_prefixes("text", _frequencies(seen), percent), "token long, class long, size long, needed long, place long")
     shared = stored(shared_runs(prefixes, "token", "class").drop("previous"), "jaccard-prefixes")
-    samples = stored(rows.where("class is not null").groupBy("class").agg(F.min("key").alias("key")), "jaccard-classes")
+    samples = stored(rows.where("class is not null").groupBy("class").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch")), "jaccard-classes")
     texts = keyed.select("key", "text")
 
     def checked(pairs: DataFrame) -> DataFrame:
@@ -192,7 +204,9 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
             pairs = pairs.join(samples.select(F.col("class").alias(side), F.col("key").alias(f"key_{name}")), side)
         pairs = stored(pairs, "jaccard-pairs")
         for name in ("x", "y"):
-            pairs = pairs.join(texts.withColumnRenamed("text", name), F.col(f"key_{name}") == F.col("key")).drop("key", f"key_{name}")
+            # A row that the table repeats is needed once.
+            wanted = texts.join(pairs.select(F.col(f"key_{name}").alias("key")).distinct(), "key", "left_semi").distinct()
+            pairs = pairs.join(wanted.withColumnRenamed("text", name), F.col(f"key_{name}") == F.col("key")).drop("key", f"key_{name}")
         return stored(pairs.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "jaccard-links")
 
     firsts = shared.where("class = first").select("first", F.col("size").alias("size_b"), F.col("needed").alias("needed_b")).distinct()
@@ -200,7 +214,7 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     links = checked(_worth_checking(stars, percent))
     for turn in range(TURNS + 1):
         apart = _still_apart(shared, connected_components(links))
-        pairs = _pairs_apart(apart, percent) if turn == TURNS else _worth_checking(_one_partner(apart, turn), percent)
+        pairs = _pairs_apart(apart.join(samples.select("class", "sketch"), "class"), percent) if turn == TURNS else _worth_checking(_one_partner(apart, turn), percent)
         links = links.unionAll(checked(pairs))
     groups = stored(connected_components(links), "jaccard-groups")
 
@@ -241,6 +255,8 @@ def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     The sizes of two texts tell how many shingles they must share, often more than either
     text alone requires.  The first ``matches`` of these then lie within a shorter prefix of
     both, so shingles behind it make no pair, and pairs with fewer common ones are dropped.
+    So are pairs whose sketches differ in more places than two similar sets can: among many
+    loosely related texts this leaves little but the similar pairs.
     """
     a, b = apart.where("group <> largest").alias("a"), apart.alias("b")
     close = F.expr(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
@@ -248,8 +264,10 @@ def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     overlap = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent))
     reach = [overlap - F.ceil(F.col(f"{x}.size") * percent / 100) + F.col(f"{x}.needed") for x in "ab"]  # as far as the stored prefixes go
     matches = F.least(F.lit(PAIR_MATCHES), *reach)
+    differing = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    alike = differing <= F.col("a.size") + F.col("b.size") - 2 * overlap
     early = [F.col(f"{x}.place") < F.col(f"{x}.size") - overlap + matches for x in "ab"]
-    pairs = a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once & early[0] & early[1])
+    pairs = a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once & early[0] & early[1] & alike)
     # The same shingle may make a pair either way round, so both ways are named alike.
     named = pairs.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b"), "a.weight", matches.alias("matches"))
     counted = named.groupBy("a", "b").agg(F.sum("weight").alias("shared"), F.first("matches").alias("matches"))
