@@ -40,8 +40,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into slices of about ``SLICE_BYTES`` of text.
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into slices of about ``size`` bytes of text.
 
     Yields the rows, the UTF-8 bytes of their texts and the offsets of each
     text (one more than rows).  Null texts are empty.
@@ -51,7 +51,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
     start = 0
     while start < len(ends):
         base = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
         part = texts.slice(start, stop - start)
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         raw = part.buffers()[2]

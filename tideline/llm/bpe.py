@@ -34,7 +34,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 UNSPACED = re.compile(rf"[^{WHITE}]+")
 NONE = np.int64(1 << 40)
-CACHED_CHUNKS = 600_000  # chunks whose ids a task remembers; beyond that it starts over
+CACHED_CHUNKS = 200_000  # chunks whose ids a task remembers; beyond that it starts over
 
 
 def byte_letters() -> dict[str, int]:

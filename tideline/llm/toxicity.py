@@ -24,6 +24,7 @@ BITS = 18
 FEATURES = 600  # n-grams with the clearest ratios that the regression uses
 LEAST_TEXTS = 8  # an n-gram in fewer training texts says nothing yet
 SAMPLE = 10_000  # most training texts for each label
+SLICE = 1 << 19  # bytes of text handled at once; the n-grams of a text take many times its size
 
 
 @dataclass
@@ -47,7 +48,7 @@ def present(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[
     for size in SIZES:
         cell, text = grams(codes, starts, size, BITS)
         kept = wanted[cell]
-        found.append((text[kept] << BITS) | cell[kept])
+        found.append(np.unique((text[kept] << BITS) | cell[kept]))  # one size at a time, to hold fewer at once
     pairs = np.unique(np.concatenate(found))
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
@@ -56,7 +57,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of toxic and of other texts with each n-gram, summed over the task."""
     hits, every = np.zeros((2, 1 << BITS), np.int64), np.ones(1 << BITS, bool)
     for batch in batches:
-        for rows, data, offsets in text_slices(batch, "text"):
+        for rows, data, offsets in text_slices(batch, "text", SLICE):
             text, cell = present(data, offsets, every)
             toxic = rows.column(1).to_numpy(zero_copy_only=False)[text]
             hits[0] += np.bincount(cell[toxic == 0], minlength=1 << BITS)
@@ -82,7 +83,7 @@ def fit(texts: DataFrame) -> Toxicity:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
+            for part, data, offsets in text_slices(batch, "text", SLICE):
                 text, cell = present(data, offsets, column >= 0)
                 split = np.searchsorted(text, np.arange(len(offsets)))
                 packed = column[cell].astype("<i2")
@@ -122,7 +123,7 @@ def score_texts(docs: DataFrame, model, id_: str = "doc_id", text: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, text):
+            for rows, data, offsets in text_slices(batch, text, SLICE):
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(model.scores(data, offsets), pa.float64())], names=[id_, "score"])
 
     docs = docs.select(id_, text)
@@ -134,7 +135,7 @@ def drop_toxic(docs: DataFrame, model: Toxicity, most: float = 0.5) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", SLICE):
                 yield rows.filter(pa.array(model.scores(data, offsets) < most))
 
     return docs.mapInArrow(run, docs.schema)
