@@ -43,9 +43,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and pack them into sequences of up to 2,048 tokens."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_pieces(stored(packing.token_pieces(docs, vocabulary), "packing-pieces"))
+    """Tokenise the texts and pack them, with their token ids, into sequences of up to 2,048 tokens."""
+    return packing.pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -33,12 +33,13 @@ INJECTED = 0.1  # share of a parent's sequences that a crossover hands on whole
 STATE = "group long, island int, lengths binary, places binary"
 
 
-def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int = 0, capacity: int = CAPACITY, id_: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int = 0, capacity: int = CAPACITY, id_: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts, add ``end_id`` to each, and cut those longer than ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of its document before
     it), ``length`` and ``ids_crc32``, the CRC-32 of its ids as little-endian 32-bit
-    integers.  Null texts count as empty and hold ``end_id`` alone.
+    integers.  Null texts count as empty and hold ``end_id`` alone.  With ``with_ids`` the ids
+    themselves follow as ``ids``, packed in the same way.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,11 +56,16 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int = 0, capacit
                 begin = piece * capacity
                 length = np.minimum(np.diff(starts)[row] - begin, capacity)
                 at = starts[row] + begin
-                crc = [zlib.crc32(packed[a : a + n]) for a, n in zip(at, length, strict=True)]
-                yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(row)), *map(pa.array, (piece.astype(np.int32), begin, length)), pa.array(crc, pa.int64())], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                cut = [packed[a : a + n] for a, n in zip(at, length, strict=True)]
+                columns = [rows.column(0).take(pa.array(row)), *map(pa.array, (piece.astype(np.int32), begin, length)), pa.array([zlib.crc32(c) for c in cut], pa.int64())]
+                if with_ids:
+                    columns.append(pa.array([c.tobytes() for c in cut], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     docs = docs.select(id_, text)
-    return docs.mapInArrow(run, f"doc_id {docs.schema[id_].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
+    schema = f"doc_id {docs.schema[id_].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    names = [field.split()[0] for field in schema.split(", ")]
+    return docs.mapInArrow(run, schema)
 
 
 def best_fit(lengths: np.ndarray, pieces: np.ndarray, places: np.ndarray, room: np.ndarray, used: int) -> int:
@@ -186,6 +192,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP,
     return rows.select(*[F.col("x.pieces")[c].alias(c) for c in names], (F.col("group") * F.lit(1 << 32) + F.col("x.places")).alias("sequence_id"), F.col("x.offsets").alias("offset"))
 
 
+def pack_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """Tokenise and pack the texts of ``docs``; each piece comes with its token ids.
+
+    Only lengths take part in the search.  The ids join their places at the end, by the
+    number that each piece got when it was stored.
+    """
+    pieces = stored(token_pieces(docs, vocabulary_file, with_ids=True).withColumn("number", F.monotonically_increasing_id()), "packing-tokens")
+    placed = pack_pieces(pieces.select("number", "length")).drop("length")
+    return pieces.join(placed, "number").drop("number")
+
+
 def training_sequences(spark: SparkSession, base: str, vocabulary_file: str | None = None) -> DataFrame:
     """Pack all ``documents`` into training sequences of up to 2,048 tokens."""
     file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -92,7 +92,7 @@ def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit(texts: DataFrame, seed: int = 1) -> Quality:
-    """Fit on a bounded table of ``text`` and ``quality`` (0 or 1) by Adam."""
+    """Fit on a bounded table of ``text`` and ``quality`` (0 or 1) by Adam.  Without any text all scores are 0.5."""
     rng, width = np.random.default_rng(seed), 256 + SHAPE
     shapes = {"encode": (width, CODE), "shift": (CODE,), "look": (CODE, GATE), "gate": (CODE, GATE), "attend": (GATE,), "out": (CODE,), "bias": ()}
     model = Quality({k: (rng.normal(size=s) / np.sqrt(s[0] if s else 1) * (k not in ("shift", "bias"))).astype(np.float32) for k, s in shapes.items()})
@@ -101,6 +101,8 @@ def fit(texts: DataFrame, seed: int = 1) -> Quality:
     bags = [np.frombuffer(b, np.float16).reshape(-1, width) for b in sample.passages]
     mean, spread = {k: np.zeros_like(v) for k, v in model.weights.items()}, {k: np.zeros_like(v) for k, v in model.weights.items()}
     step = 0
+    if not len(y):
+        model.weights = mean
     for epoch in range(EPOCHS if len(y) else 0):
         order = rng.permutation(len(y))
         for i in range(0, len(y), BATCH):
