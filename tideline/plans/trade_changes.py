@@ -61,10 +61,9 @@ def trade_change_current_docs(spark: SparkSession, base: str, out: str | None =
     docs = latest.select(
         "doc_id", "seq", *[F.col(f"full_document.{f}").alias(f) for f in DOC_FIELDS], "op_type"
     )
-    write_keyed(docs.drop("op_type"), f"{out}/documents", ["doc_id"], "replace")
-    # Deletes are merged as tombstones so that documents stored by earlier runs disappear too.
-    tombstones = docs.where(F.col("op_type") == "delete").drop("op_type")
-    write_keyed(tombstones, f"{out}/documents", ["doc_id"], "replace", deleted=F.lit(True))
+    # Deletes are merged as tombstones, so documents stored by earlier runs disappear too.
+    rows = docs.withColumn("gone", F.col("op_type") == "delete").drop("op_type")
+    write_keyed(rows, f"{out}/documents", ["doc_id"], "replace", deleted="gone")
     return read_keyed(spark, f"{out}/documents").select("doc_id", "seq", *DOC_FIELDS)
 
 

@@ -1,11 +1,10 @@
 """Keyed tables with a conflict rule, and quarantine tables.
 
-A keyed table is a Parquet folder partitioned by ``_bucket``, a hash of the
-key columns; every row also records the table's bucket count (``_buckets``),
-and deleted keys stay as rows flagged ``_deleted`` so that a bucket whose
-keys were all deleted is still rewritten.  A merge rewrites only the buckets its batch touches, using
-Spark's dynamic partition overwrite, after cutting the lineage with a
-reliable checkpoint so the job never reads the files it is replacing.
+A keyed table is dealt into buckets by a hash of its key; within a bucket rows are sorted
+by key.  A merge writes new files for the buckets that its batch touches and then
+commits a new version (see :mod:`tideline.sinks.versions`), so a table is never seen half
+merged, and a merge that broke off can simply run again.  A look-up by key reads one
+bucket.  Deleted keys stay as rows flagged ``_deleted``.
 
 Conflict rules:
 
@@ -18,22 +17,27 @@ Conflict rules:
 
 Incoming batches must already hold one row per key for ``ignore`` and
 ``replace`` (see :mod:`tideline.operators.changelog`).
+
+A table is described by a small dictionary: ``schema``, ``keys``, ``buckets`` and the data
+folders of each bucket.  Jobs that keep several tables in step merge into these
+descriptions and commit them together.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tideline.session import shared_dir
+from tideline.sinks.versions import commit_version, folder_names, latest_version
 
 BUCKET = "_bucket"
 DELETED = "_deleted"
-# Every stored row carries its table's bucket count, so later merges hash keys the same way.
-BUCKETS = "_buckets"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -42,6 +46,7 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a plain Parquet table lies at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -49,11 +54,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the present rows of a keyed table, without bookkeeping columns."""
-    return spark.read.parquet(path).where(~F.col(DELETED)).drop(BUCKET, DELETED, BUCKETS)
-
-
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -62,13 +62,101 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return cond
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _stored(spark: SparkSession, path: str, table: dict, buckets: Sequence[int] | None = None) -> DataFrame:
+    """Rows of all or some buckets, deleted ones included."""
+    schema = StructType.fromJson(json.loads(table["schema"]))
+    folders = table["folders"]
+    every = {f for of_bucket in folders.values() for f in of_bucket}
+    if buckets is None and len(every) == 1:
+        paths = [f"{path}/data/{every.pop()}"]
+    else:
+        chosen = folders if buckets is None else {str(b) for b in buckets} & set(folders)
+        paths = [f"{path}/data/{f}/{BUCKET}={b}" for b in sorted(chosen) for f in folders[b]]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+
+def stored_rows(spark: SparkSession, path: str, table: dict, like: DataFrame | None = None) -> DataFrame:
+    """Present rows of a table; with ``like``, at least those with the keys of that DataFrame.
+
+    ``like`` must have the key columns.  Only the buckets of its keys are read.
+    """
+    buckets = None
+    if like is not None:
+        buckets = [r[0] for r in like.select(bucket_of(table["keys"], table["buckets"])).distinct().collect()]
+    return _stored(spark, path, table, buckets).where(~F.col(DELETED)).drop(DELETED)
+
+
+def merge_keyed(
+    df: DataFrame,
+    path: str,
+    table: dict | None,
+    keys: Sequence[str],
+    on_conflict: str = "replace",
+    buckets: int | None = None,
+    deleted: Column | str | None = None,
+) -> tuple[dict, DataFrame | None]:
+    """Write the files of ``table`` merged with ``df`` and return the new description, uncommitted.
+
+    The second result holds the refused rows for ``error``.  See :func:`write_keyed`.
+    """
+    if on_conflict not in ("ignore", "replace", "error"):
+        raise ValueError(f"unknown conflict rule {on_conflict!r}")
+    spark, keys = df.sparkSession, list(keys)
+    flag = F.col(deleted) if isinstance(deleted, str) else deleted
+    rows = df.withColumn(DELETED, F.coalesce(flag, F.lit(False)) if flag is not None else F.lit(False))
+    if isinstance(deleted, str):
+        rows = rows.drop(deleted)
+    count = table["buckets"] if table else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket, refused, incoming = bucket_of(keys, count), None, rows
+    if on_conflict != "replace":
+        rows = rows.where(~F.col(DELETED))
+    if on_conflict == "error":
+        repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+        refused = rows.join(repeated, _key_match(rows, repeated, keys), "left_semi").withColumn("reason", F.lit("key repeated in batch"))
+        rows = rows.join(repeated, _key_match(rows, repeated, keys), "left_anti")
+    if table:
+        # The batch is needed to find the buckets it touches and again to merge them.
+        incoming = incoming.persist()
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+        old = _stored(spark, path, table, touched)
+        if on_conflict == "replace":
+            new_keys = rows.select(*keys)
+            rows = old.join(new_keys, _key_match(old, new_keys, keys), "left_anti").unionByName(rows)
+        else:
+            present = old.where(~F.col(DELETED)).select(*keys)
+            if refused is not None:
+                clash = rows.join(present, _key_match(rows, present, keys), "left_semi")
+                refused = refused.unionByName(clash.withColumn("reason", F.lit("key already stored")))
+            rows = rows.join(present, _key_match(rows, present, keys), "left_anti")
+    folder = uuid.uuid4().hex
+    dealt = rows.withColumn(BUCKET, bucket).repartition(BUCKET).sortWithinPartitions(BUCKET, *keys)
+    dealt.write.partitionBy(BUCKET).parquet(f"{path}/data/{folder}")
+    if table:
+        incoming.unpersist()
+    written = [n.split("=")[1] for n in folder_names(spark, f"{path}/data/{folder}") if n.startswith(f"{BUCKET}=")]
+    folders = dict(table["folders"]) if table else {}
+    for b in written:
+        folders[b] = [folder] if on_conflict == "replace" else [*folders.get(b, []), folder]
+    schema = table["schema"] if table else rows.schema.json()
+    return {"schema": schema, "keys": keys, "buckets": count, "folders": folders}, refused.drop(DELETED) if refused is not None else None
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """Read the present rows of a keyed table, without bookkeeping columns."""
+    return stored_rows(spark, path, latest_version(spark, path))
+
+
+def lookup_keyed(spark: SparkSession, path: str, **key) -> DataFrame:
+    """The row of one key, given by the names of all key columns; only its bucket is read."""
+    table = latest_version(spark, path)
+    types = {f["name"]: f["type"] for f in json.loads(table["schema"])["fields"]}
+    wanted = spark.range(1).select(*[F.lit(key[k]).cast(types[k]).alias(k) for k in table["keys"]])
+    rows = stored_rows(spark, path, table, wanted)
+    for k in table["keys"]:
+        rows = rows.where(F.col(k) == F.lit(key[k]).cast(types[k]))
+    return rows
 
 
 def write_keyed(
@@ -79,7 +167,7 @@ def write_keyed(
     buckets: int | None = None,
     deleted: Column | str | None = None,
 ) -> DataFrame | None:
-    """Merge ``df`` into the keyed table at ``path`` under ``on_conflict``.
+    """Merge ``df`` into the keyed table at ``path`` under ``on_conflict``, in one step.
 
     ``deleted`` flags tombstone rows, as a condition or as the name of a
     boolean column of ``df`` (which is then not stored).  ``buckets`` fixes
@@ -89,77 +177,10 @@ def write_keyed(
     ``error``, else None.
     """
     spark = df.sparkSession
-    keys = list(keys)
-    buckets = _bucket_count(spark, path, buckets)
-    if isinstance(deleted, str):
-        gone = F.coalesce(F.col(deleted), F.lit(False))
-        batch = df.withColumn("__gone", gone).drop(deleted)
-    else:
-        gone = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
-        batch = df.withColumn("__gone", gone)
-    batch = batch.withColumns({BUCKET: bucket_of(keys, buckets), BUCKETS: F.lit(buckets)})
-    exists = table_exists(spark, path)
-
-    if on_conflict == "ignore":
-        rows = batch.where(~F.col("__gone")).withColumnRenamed("__gone", DELETED)
-        if exists:
-            stored = _stored_keys(spark, path, rows, keys)
-            rows = rows.join(stored, _key_match(rows, stored, keys), "left_anti")
-        _write(rows, path, "append")
-        return None
-
-    if on_conflict == "replace":
-        batch = batch.withColumnRenamed("__gone", DELETED)
-        if not exists:
-            _write(batch, path, "append")
-            return None
-        stored = spark.read.parquet(path)
-        touched = batch.select(BUCKET).distinct()
-        kept = stored.join(touched, BUCKET, "left_semi")
-        incoming_keys = batch.select(*keys)
-        kept = kept.join(incoming_keys, _key_match(kept, incoming_keys, keys), "left_anti")
-        merged = kept.unionByName(batch)
-        # Cut the lineage so the overwrite never reads the files it replaces.
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        _write(merged, path, "overwrite")
-        return None
-
-    if on_conflict == "error":
-        rows = batch.where(~F.col("__gone")).withColumnRenamed("__gone", DELETED)
-        repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-        refused = rows.join(repeated, _key_match(rows, repeated, keys), "left_semi").withColumn(
-            "reason", F.lit("key repeated in batch")
-        )
-        clean = rows.join(repeated, _key_match(rows, repeated, keys), "left_anti")
-        if exists:
-            stored = _stored_keys(spark, path, clean, keys)
-            clash = clean.join(stored, _key_match(clean, stored, keys), "left_semi").withColumn(
-                "reason", F.lit("key already stored")
-            )
-            refused = refused.unionByName(clash)
-            clean = clean.join(stored, _key_match(clean, stored, keys), "left_anti")
-        _write(clean, path, "append")
-        return refused.drop(BUCKET, DELETED, BUCKETS)
-
-    raise ValueError(f"unknown conflict rule {on_conflict!r}")
-
-
-def _stored_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Present keys of the stored table, read only from the buckets the batch touches."""
-    stored = spark.read.parquet(path).where(~F.col(DELETED))
-    touched = batch.select(BUCKET).distinct()
-    return stored.join(touched, BUCKET, "left_semi").select(*keys)
-
-
-def _bucket_count(spark: SparkSession, path: str, requested: int | None) -> int:
-    """The bucket count stored in an existing table (read from one row), else the
-    requested one, else the session's shuffle partition count."""
-    if table_exists(spark, path):
-        row = spark.read.parquet(path).select(BUCKETS).limit(1).collect()
-        if row:
-            return int(row[0][0])
-    return requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current = latest_version(spark, path)
+    table, refused = merge_keyed(df, path, current or None, keys, on_conflict, buckets, deleted)
+    commit_version(spark, path, table, current)
+    return refused
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

@@ -18,7 +18,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from tideline.operators.changelog import first_per_key
 from tideline.operators.lookup import lookup_join
 from tideline.session import read_table, run_dir
-from tideline.sinks.keyed import read_keyed, table_exists, write_keyed
+from tideline.sinks.keyed import read_keyed, write_keyed
+from tideline.sinks.versions import latest_version
 from tideline.streaming.asof import stream_asof_join
 from tideline.streaming.common import run_available, topic_stream
 
@@ -50,7 +51,7 @@ def merge_board(path: str, k: int = 3):
         holders = first_per_key(batch, ["product_id", "score"], ORDER).select(
             *[f.name for f in BOARD_SCHEMA.fields if f.name != "rank"], *ORDER
         ).withColumn("__prio", F.lit(1))
-        if table_exists(spark, path):
+        if latest_version(spark, path):
             touched = holders.select("product_id").distinct()
             stored = read_keyed(spark, path).join(touched, "product_id", "left_semi").drop("rank").withColumn("__prio", F.lit(0))
             holders = stored.unionByName(holders)
