@@ -1,16 +1,20 @@
 """Streaming jobs fed in several files, stopped and restarted, against their batch results."""
 
 import os
+import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, rows_of_spark
 from tideline.plans import accounts, regions, scores
 from tideline.streaming.accounts import run_balance_stream
+from tideline.sinks.keyed import read_keyed
+from tideline.streaming.common import topic_stream
 from tideline.streaming.regions import run_clicks_stream
 from tideline.streaming.scores import run_leaderboard_stream
-from tideline.sinks.keyed import read_keyed
+from tideline.streaming.steps import read_result, run_steps
 
 
 def _split(sf_dir, table, target, parts):
@@ -25,35 +29,14 @@ def _split(sf_dir, table, target, parts):
     return files
 
 
-def _split_by_time(sf_dir, tables, target, parts):
-    """Write each table as ``parts`` files cut at the same record_ts bounds, so
-    that batch k of every topic covers the same time range."""
-    import pyarrow.compute as pc
-
-    first = pq.read_table(os.path.join(sf_dir, f"{tables[0]}.parquet")).sort_by("record_ts")
-    n = first.num_rows
-    cuts = [first["record_ts"][i * n // parts] for i in range(1, parts)]
-    out = {}
-    for table in tables:
-        data = pq.read_table(os.path.join(sf_dir, f"{table}.parquet"))
-        files = []
-        for i in range(parts):
-            mask = None
-            if i > 0:
-                mask = pc.greater_equal(data["record_ts"], cuts[i - 1])
-            if i < parts - 1:
-                upper = pc.less(data["record_ts"], cuts[i])
-                mask = upper if mask is None else pc.and_(mask, upper)
-            files.append((os.path.join(target, f"{table}.parquet", f"part-{i:02d}.parquet"), data.filter(mask)))
-        out[table] = files
-    return out
-
-
 def _feed(files, upto):
-    for path, piece in files[:upto]:
+    """Write the first files that aren't there yet; streams read files in the order of their times."""
+    start = time.time() - len(files)
+    for i, (path, piece) in enumerate(files[:upto]):
         if not os.path.exists(path):
             os.makedirs(os.path.dirname(path), exist_ok=True)
             pq.write_table(piece, path)
+            os.utime(path, (start + i, start + i))
 
 
 @pytest.mark.parametrize("parts", [3])
@@ -70,37 +53,53 @@ def test_balance_stream_survives_restart(spark, sf_dir, tmp_path, parts):
     assert_same_rows(rows_of_spark(read_keyed(spark, path)), rows_of_spark(accounts.bank_balance(spark, sf_dir)))
 
 
-def test_clicks_stream_survives_restart(spark, sf_dir, tmp_path):
-    src = tmp_path / "src"
-    src.mkdir()
-    parts = _split_by_time(sf_dir, ["user_actions", "user_updates"], str(src), 3)
-    ups, acts = parts["user_updates"], parts["user_actions"]
-    _feed(ups, 1)
-    _feed(acts, 1)
-    out = str(tmp_path / "out")
-    run_clicks_stream(spark, str(src), out)
-    _feed(ups, 3)
-    _feed(acts, 3)
-    path = run_clicks_stream(spark, str(src), out)
-    assert_same_rows(rows_of_spark(read_keyed(spark, path)), rows_of_spark(regions.clicks_per_region(spark, sf_dir)))
+# Files of each topic that are there when the stream runs: one topic runs ahead, then the other.
+AHEAD = [(1, 4), (3, 4), (5, 5)], [(4, 1), (4, 1), (5, 5)]
 
 
-def test_leaderboard_stream_survives_restart(spark, sf_dir, tmp_path):
-    src = tmp_path / "src"
-    src.mkdir()
-    parts = _split_by_time(sf_dir, ["score_events", "players"], str(src), 3)
-    sc, pl = parts["score_events"], parts["players"]
-    _feed(sc, 1)
-    _feed(pl, 1)
-    out = str(tmp_path / "out")
-    run_leaderboard_stream(spark, str(src), sf_dir, out)
-    _feed(sc, 3)
-    _feed(pl, 3)
-    path = run_leaderboard_stream(spark, str(src), sf_dir, out)
-    got = read_keyed(spark, path).select("product_id", "rank", "score", "player_id", "player_name", "game_name")
+def _run_in_parts(sf_dir, tmp_path, tables, ready, run):
+    """Feed two topics, each cut into five files at places of its own, and run the stream after every feed."""
+    files = [_split(sf_dir, table, str(tmp_path), 5) for table in tables]
+    for counts in ready:
+        for of_table, n in zip(files, counts):
+            _feed(of_table, n)
+        run(str(tmp_path), str(tmp_path / "out"), end=counts == (5, 5))
+    run(str(tmp_path), str(tmp_path / "out"), end=True)
+    return str(tmp_path / "out")
+
+
+@pytest.mark.parametrize("ready", AHEAD)
+def test_clicks_stream_whichever_topic_runs_ahead(spark, sf_dir, tmp_path, ready):
+    out = _run_in_parts(sf_dir, tmp_path, ("user_actions", "user_updates"), ready, lambda src, out, end: run_clicks_stream(spark, src, out, 1, end))
+    assert_same_rows(rows_of_spark(read_result(spark, out, "totals")), rows_of_spark(regions.clicks_per_region(spark, sf_dir)))
+
+
+@pytest.mark.parametrize("ready", AHEAD)
+def test_leaderboard_stream_whichever_topic_runs_ahead(spark, sf_dir, tmp_path, ready):
+    out = _run_in_parts(sf_dir, tmp_path, ("score_events", "players"), ready, lambda src, out, end: run_leaderboard_stream(spark, src, sf_dir, out, end=end))
+    got = read_result(spark, out, "board").select(*scores.BOARD_COLUMNS)
     assert_same_rows(rows_of_spark(got), rows_of_spark(scores.leaderboard(spark, sf_dir)))
 
 
+def test_batch_that_breaks_off_is_applied_once(spark, tmp_path):
+    """A batch whose commit fails runs again; one that was committed before the stop isn't repeated."""
+    rows = pa.table({"x": pa.array([1, 2, 3], pa.int64())})
+    _feed([(str(tmp_path / "t.parquet" / "a.parquet"), rows)], 1)
+    out, fail = str(tmp_path / "out"), [True]
+
+    def step(batch, tables):
+        tables.write("copied", batch)
+        if fail and batch.count():
+            fail.pop()
+            raise OSError("made up for the test")
+
+    with pytest.raises(Exception, match="made up"):
+        run_steps(topic_stream(spark, str(tmp_path), "t"), out, step)
+    for _ in range(2):
+        run_steps(topic_stream(spark, str(tmp_path), "t"), out, step, end=True)
+    assert sorted(r.x for r in read_result(spark, out, "copied").collect()) == [1, 2, 3]
+
+
 def test_registered_stream_forms_match_batch(spark, sf_dir, duck_sf):
     from tests.compare import rows_of_duck
     from tideline.streaming.accounts import bank_balance_stream

@@ -59,8 +59,13 @@ def region_at_event(events: DataFrame, updates: DataFrame, how: str = "left") ->
 
 def credited_clicks(spark: SparkSession, base: str) -> DataFrame:
     """Every click with the region credited to it and a rejection reason (or null)."""
-    clicks = actions_of(spark, base, "click").select("user_key", "record_ts", "partition", "offset", "clicks")
-    credited = region_at_event(clicks, region_updates(spark, base))
+    return credit(actions_of(spark, base, "click"), region_updates(spark, base))
+
+
+def credit(clicks: DataFrame, updates: DataFrame) -> DataFrame:
+    """Clicks with the region that their user had, and the reason if they are rejected."""
+    clicks = clicks.select("user_key", "record_ts", "partition", "offset", "clicks")
+    credited = region_at_event(clicks, updates)
     credited = credited.withColumn("region", F.coalesce(F.col("region"), F.lit(UNKNOWN_REGION)))
     return credited.withColumn(
         "reason",
@@ -233,9 +238,17 @@ SELECT s.user_key, s.region, c.clicks FROM ({REGION_SNAPSHOT_SQL}) s JOIN (
 def ad_impression_clicks(spark: SparkSession, base: str, seconds: int = 60) -> DataFrame:
     """Pair impressions and ad clicks of the same user and ad within ``seconds``;
     unmatched impressions and clicks are kept with a label saying so."""
-    acts = read_table(spark, base, "user_actions").where(
-        F.col("user_key").isNotNull() & F.col("ad_id").isNotNull()
+    imps, clicks = impressions_and_clicks(read_table(spark, base, "user_actions"))
+    joined = interval_join(
+        imps, clicks, ["user_key", "ad_id"], "impression_ts", "click_ts", seconds,
+        how="full", left_id=["i_partition", "i_offset"], right_id=["c_partition", "c_offset"],
     )
+    return labelled(joined)
+
+
+def impressions_and_clicks(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ad impressions and ad clicks with their user, ad, time and place in the topic."""
+    acts = actions.where(F.col("user_key").isNotNull() & F.col("ad_id").isNotNull())
     imps = acts.where(F.col("action") == "impression").select(
         "user_key", "ad_id",
         F.col("record_ts").alias("impression_ts"),
@@ -246,10 +259,11 @@ def ad_impression_clicks(spark: SparkSession, base: str, seconds: int = 60) -> D
         F.col("record_ts").alias("click_ts"),
         F.col("partition").alias("c_partition"), F.col("offset").alias("c_offset"),
     )
-    joined = interval_join(
-        imps, clicks, ["user_key", "ad_id"], "impression_ts", "click_ts", seconds,
-        how="full", left_id=["i_partition", "i_offset"], right_id=["c_partition", "c_offset"],
-    )
+    return imps, clicks
+
+
+def labelled(joined: DataFrame) -> DataFrame:
+    """Pairs and unmatched rows with a label that says which they are."""
     label = (
         F.when(F.col("i_offset").isNull(), F.concat(F.lit("null/"), F.col("ad_id")))
         .when(F.col("c_offset").isNull(), F.concat(F.col("ad_id"), F.lit("/not-clicked-yet")))

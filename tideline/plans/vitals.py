@@ -179,10 +179,21 @@ def vital_alerts(spark: SparkSession, base: str, out: str | None = None) -> Data
     to their own output."""
     out = out or run_dir(spark, "vital_alerts")
     records = vital_records(spark, base)
-    beats = minute_counts(classify_pulses(records)).where(F.col("pulses") >= MIN_PULSES).select(
+    alerts = match_alerts(fast_minutes(minute_counts(classify_pulses(records))), fevers(with_event_time(records)))
+    alerts.write.mode("errorifexists").parquet(f"{out}/alerts")
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def fast_minutes(counts: DataFrame) -> DataFrame:
+    """Heart-rate events: minutes with at least ``MIN_PULSES`` pulses, at the time of the latest one."""
+    return counts.where(F.col("pulses") >= MIN_PULSES).select(
         "patient_id", "window_start", F.col("pulses").cast("int").alias("heart_rate"), F.col("last_ts").alias("hr_ts")
     )
-    temps = with_event_time(records).where(is_fever(FEVER_F)).select(
+
+
+def fevers(timed: DataFrame) -> DataFrame:
+    """Fever readings among records with event times."""
+    return timed.where(is_fever(FEVER_F) & F.col("event_ts").isNotNull()).select(
         "patient_id", F.col("event_ts").alias("temp_ts"),
         F.struct(
             F.col("payload.timestamp").alias("timestamp"),
@@ -190,11 +201,13 @@ def vital_alerts(spark: SparkSession, base: str, out: str | None = None) -> Data
             F.col("payload.unit").alias("unit"),
         ).alias("body_temp"),
     )
-    alerts = interval_join(beats, temps, ["patient_id"], "hr_ts", "temp_ts", ALERT_SECONDS).select(
+
+
+def match_alerts(beats: DataFrame, temps: DataFrame) -> DataFrame:
+    """One alert per heart-rate event and fever of a patient that are close in time."""
+    return interval_join(beats, temps, ["patient_id"], "hr_ts", "temp_ts", ALERT_SECONDS).select(
         "patient_id", "window_start", "heart_rate", "body_temp"
     )
-    alerts.write.mode("errorifexists").parquet(f"{out}/alerts")
-    return spark.read.parquet(f"{out}/alerts")
 
 
 VITAL_ALERTS_SQL = _PULSES_SQL + """

@@ -1,76 +1,42 @@
-"""Streaming as-of lookup: events meet the changelog version current at their time.
+"""Streaming as-of joins: events meet the changelog version current at their time.
 
-Both topics are unioned into one stream keyed by the join key.  For every
-key, ``applyInPandasWithState`` keeps the current version (or a tombstone)
-in checkpointed state, sorts the micro-batch's rows by ``(time, changelog
-first, tie columns)`` and walks through them: changelog rows replace the
-state, event rows are emitted with the version current at that moment.
-With topics read in time order this equals the batch as-of join.
+The two topics may be cut into batches at different times.  An event waits until the
+changelog has been read past its time, and a change until the events before it are in; then
+both take part in an ordinary as-of join on top of the versions kept from earlier
+batches.  No event is credited to a version that a late batch would have replaced.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tideline.operators.changelog import last_per_key
+from tideline.streaming.steps import Tables
 
-def stream_asof_join(
-    events: DataFrame,
-    changelog: DataFrame,
-    key: str,
-    time_col: str,
-    tie_cols: Sequence[str],
-    value_col: str,
-    event_cols: Sequence[str],
-) -> DataFrame:
-    """Attach ``value_col`` of the changelog (null value = delete) to each event.
+TOPIC = "topic"
+EVENTS, CHANGES = "events", "changes"
 
-    Output: ``event_cols`` plus ``value_col`` (null when no current version)
-    and ``found`` (whether a version was current).
-    """
-    tie_cols = list(tie_cols)
-    event_cols = list(event_cols)
-    value_type = changelog.schema[value_col].dataType
-    ev = events.select(
-        F.col(key).alias("__key"), F.col(time_col).alias("__t"), F.lit(1).alias("__side"),
-        *[F.col(c).alias(f"__tie{i}") for i, c in enumerate(tie_cols)],
-        F.lit(None).cast(value_type).alias("__val"),
-        *[F.col(c).alias(f"ev_{c}") for c in event_cols],
-    )
-    tb = changelog.select(
-        F.col(key).alias("__key"), F.col(time_col).alias("__t"), F.lit(0).alias("__side"),
-        *[F.col(c).alias(f"__tie{i}") for i, c in enumerate(tie_cols)],
-        F.col(value_col).alias("__val"),
-        *[F.lit(None).cast(events.schema[c].dataType).alias(f"ev_{c}") for c in event_cols],
-    )
-    timeline = ev.unionByName(tb)
-    out_fields = [StructField(c, events.schema[c].dataType, True) for c in event_cols]
-    out_fields += [StructField(value_col, value_type, True), StructField("found", BooleanType(), True)]
-    out_schema = StructType(out_fields)
-    state_schema = StructType([StructField("present", BooleanType(), True), StructField("value", value_type, True)])
-    order = ["__t", "__side"] + [f"__tie{i}" for i in range(len(tie_cols))]
 
-    def walk(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        first_present, first_value = state.get if state.exists else (False, None)
-        is_version = (rows["__side"] == 0).to_numpy()
-        versions = rows.loc[is_version, "__val"]
-        present = np.concatenate([[bool(first_present)], versions.notna().to_numpy()])
-        values = [first_value] + versions.tolist()
-        current = np.cumsum(is_version)[~is_version]
-        hits = rows.loc[~is_version]
-        out = pd.DataFrame({c: hits[f"ev_{c}"].to_numpy() for c in event_cols})
-        out[value_col] = [values[i] if present[i] else None for i in current]
-        out["found"] = present[current]
-        state.update((bool(present[-1]), values[-1] if present[-1] else None))
-        yield out[[f.name for f in out_fields]]
+def both_topics(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """One stream of both topics; columns that a topic lacks are null."""
+    tagged = [df.withColumn(TOPIC, F.lit(name)) for df, name in ((events, EVENTS), (changes, CHANGES))]
+    return tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+
 
-    return timeline.groupBy("__key").applyInPandasWithState(
-        walk, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+def settled(batch: DataFrame, tables: Tables, key: str, change_columns: list[str], time: str = "record_ts") -> tuple[DataFrame, DataFrame]:
+    """Events whose time both topics have passed, and the changes they may need.
+
+    The changes are the last one of each key in earlier batches and those since.  Keeps the
+    rest of the batch waiting and the last change of each key for the next batch.
+    """
+    tables.advance(batch, TOPIC, time)
+    limit = tables.complete_to((EVENTS, CHANGES))
+    known = batch.unionByName(tables.read("waiting", batch.schema))
+    due = F.unix_micros(time) < limit
+    ready = tables.write("ready", known.where(due), append=False)
+    tables.write("waiting", known.where(~due), append=False)
+    fresh = ready.where(F.col(TOPIC) == CHANGES).select(*change_columns)
+    changes = tables.read("changes", fresh.schema, like=ready).select(*change_columns).unionByName(fresh)
+    tables.merge("changes", last_per_key(changes, [key], [time, "partition", "offset"]), [key])
+    return ready.where(F.col(TOPIC) == EVENTS), changes

@@ -1,104 +1,42 @@
 """The leaderboard maintained from the score and player topics as streams.
 
-Query 1 enriches each score with its player's name at scoring time
-(streaming as-of lookup with keyed state) and its game's name (a join with
-the static games table), and stores the enriched scores as a stream.
-Query 2 merges every batch of enriched scores into the keyed leaderboard:
-the batch is reduced to the first holder per (game, score) by a grouped
-aggregate and combined with the stored entries of the games it touches, so
-no game's scores are handled by a single Python function.
+Scores get the name that their player had at the time, whichever topic runs ahead, and
+their game's name.  A batch is reduced to the first holder of each game's scores before it
+meets the stored entries, so no game's scores are handled in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators.changelog import first_per_key
-from tideline.operators.lookup import lookup_join
+from tideline.operators.ranking import top_distinct_holders
+from tideline.plans.scores import BOARD_COLUMNS, ORDER, enrich_scores
 from tideline.session import read_table, run_dir
-from tideline.sinks.keyed import read_keyed, write_keyed
-from tideline.sinks.versions import latest_version
-from tideline.streaming.asof import stream_asof_join
-from tideline.streaming.common import run_available, topic_stream
+from tideline.streaming.asof import both_topics, settled
+from tideline.streaming.common import topic_stream
+from tideline.streaming.steps import Tables, read_result, run_steps
 
-BOARD_SCHEMA = StructType(
-    [
-        StructField("product_id", LongType()),
-        StructField("rank", IntegerType()),
-        StructField("score", DoubleType()),
-        StructField("player_id", LongType()),
-        StructField("player_name", StringType()),
-        StructField("game_name", StringType()),
-    ]
-)
-ORDER = ["record_ts", "partition", "offset"]
 
+def _rank(games: DataFrame, places: int = 3):
+    def step(batch: DataFrame, tables: Tables) -> None:
+        scores, players = settled(batch, tables, "player_id", ["player_id", "record_ts", "partition", "offset", "name"])
+        named = tables.write("enriched", enrich_scores(scores, players, games), append=False)
+        held = tables.read("board", named.schema).join(named.select("product_id").distinct(), "product_id", "left_semi")
+        rows = named.unionByName(held.select(*named.columns))
+        tables.merge("board", top_distinct_holders(rows, ["product_id"], "score", ORDER, places), ["product_id", "rank"])
 
-def merge_board(path: str, k: int = 3):
-    """``foreachBatch`` function merging a batch of enriched scores into the board.
+    return step
 
-    The batch is reduced to the first holder of each (game, score) with a
-    grouped aggregate; stored holders of the touched games come first (they
-    are earlier), the ``k`` highest distinct scores per game are kept and the
-    games' ranks are replaced.  Merging the same batch twice changes nothing,
-    so a replay after a failure is harmless.
-    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        holders = first_per_key(batch, ["product_id", "score"], ORDER).select(
-            *[f.name for f in BOARD_SCHEMA.fields if f.name != "rank"], *ORDER
-        ).withColumn("__prio", F.lit(1))
-        if latest_version(spark, path):
-            touched = holders.select("product_id").distinct()
-            stored = read_keyed(spark, path).join(touched, "product_id", "left_semi").drop("rank").withColumn("__prio", F.lit(0))
-            holders = stored.unionByName(holders)
-        best = first_per_key(holders, ["product_id", "score"], ["__prio", *ORDER])
-        ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("score").desc())))
-        board = ranked.where(F.col("rank") <= k).drop("__prio")
-        write_keyed(board, path, ["product_id", "rank"], "replace")
-
-    return merge
-
-
-def run_leaderboard_stream(
-    spark: SparkSession, source: str, games_dir: str, out: str, files_per_trigger: int | None = None
-) -> str:
-    """Process all available score and player files under ``source``; returns the leaderboard table path."""
-    scores = topic_stream(spark, source, "score_events", files_per_trigger).where(
-        F.col("player_id").isNotNull() & F.col("score").isNotNull()
-    )
+def run_leaderboard_stream(spark: SparkSession, source: str, games_dir: str, out: str, files_per_trigger: int | None = None, end: bool = False) -> None:
+    """Rank the scores available under ``source`` in the table ``board`` under ``out``; ``end`` says that both topics are complete."""
+    scores = topic_stream(spark, source, "score_events", files_per_trigger)
     players = topic_stream(spark, source, "players", files_per_trigger)
-    named = stream_asof_join(
-        scores, players, "player_id", "record_ts", ["partition", "offset"], "name",
-        ["partition", "offset", "record_ts", "player_id", "product_id", "score"],
-    )
-    games = read_table(spark, games_dir, "games").select(
-        F.col("game_id").alias("product_id"), F.col("name").alias("game_name")
-    )
-    enriched = (
-        named.where(F.col("found") & F.col("name").isNotNull())
-        .withColumnRenamed("name", "player_name")
-        .drop("found")
-    )
-    enriched = lookup_join(enriched, games, ["product_id"], "inner")
-    run_available(
-        enriched.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoints/enriched")
-        .option("path", f"{out}/enriched")
-    )
-    stored = spark.readStream.schema(enriched.schema).parquet(f"{out}/enriched")
-    run_available(
-        stored.writeStream.option("checkpointLocation", f"{out}/checkpoints/board")
-        .foreachBatch(merge_board(f"{out}/leaderboard"))
-    )
-    return f"{out}/leaderboard"
+    run_steps(both_topics(scores, players), out, _rank(read_table(spark, games_dir, "games")), end)
 
 
 def leaderboard_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Leaderboard maintained from score and player topics read as streams (checkpointed)."""
     out = out or run_dir(spark, "leaderboard_stream")
-    path = run_leaderboard_stream(spark, base, base, out)
-    return read_keyed(spark, path).select(*[f.name for f in BOARD_SCHEMA.fields])
+    run_leaderboard_stream(spark, base, base, out, end=True)
+    return read_result(spark, out, "board").select(*BOARD_COLUMNS)
