@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 import random
+import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.functions.keys import hoist_key, value_to_key
@@ -12,7 +15,7 @@ from tideline.functions.time import format_epoch_millis
 from tideline.operators.rows import insert_values, limit_rows, tap
 from tideline.operators.tables import joined_table, table_join_changelog
 from tideline.sources.avro import read_avro, write_avro
-from tideline.sources.text import keyed_lines, parse_delimited, read_lines
+from tideline.sources.text import driver_profiles, keyed_lines, parse_delimited, read_lines
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -65,14 +68,56 @@ def test_text_sources(spark, tmp_path):
     assert [r.line for r in bad.collect()] == ["broken"]
 
 
-def test_delimited_rows_and_rejects(spark):
-    # Made-up quotes: one with text in a number, one missing a field.
-    rows = [("2024-01-02,ABC,10.5,100",), ("2024-01-02,DEF, 11.25,5",), ("2024-01-03,GHI,x,7",),
-            ("2024-01-03,JKL,12.0",), ("2024-01-04,MNO,13.5,8",)]
-    lines = spark.createDataFrame(rows, "value string")
-    good, bad = parse_delimited(lines, "date STRING, symbol STRING, close DOUBLE, qty INT")
-    assert good.count() == 3
-    assert sorted(r.reason for r in bad.collect()) == ["value does not parse", "wrong number of fields"]
+def plain_fields(line):
+    """Fields of a delimited line, read letter by letter; None if its quotes are ill formed."""
+    fields, rest = [], line
+    while True:
+        if rest.startswith('"'):
+            field, i = "", 1
+            while i < len(rest) and (rest[i] != '"' or rest[i + 1 : i + 2] == '"'):
+                field, i = field + rest[i], i + (2 if rest[i] == '"' else 1)
+            if i >= len(rest) or rest[i + 1 : i + 2] not in ("", ","):
+                return None
+            rest = rest[i + 1 :]
+        else:
+            field, comma, after = rest.partition(",")
+            rest = comma + after
+        fields.append(field or None)
+        if not rest:
+            return fields
+        rest = rest[1:]
+
+
+def plain_profile(line):
+    fields = plain_fields(line)
+    if fields is None or len(fields) != 4:
+        return None
+    name, code, rating, trips = fields
+    if rating and not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", rating) or trips and not re.fullmatch(r"[+-]?[0-9]+", trips):
+        return None
+    if trips and not -(2**31) <= int(trips) < 2**31:
+        return None
+    return name, code, rating and float(rating), trips and int(trips)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_driver_profiles_equal_a_plain_splitter(spark, data_root, folder):
+    rows = driver_profiles(spark, f"{data_root}/{folder}").collect()
+    assert len(rows) == spark.read.parquet(f"{data_root}/{folder}/driver_lines.parquet").count()
+    assert 0 < sum(r.rejected for r in rows) < len(rows) / 2
+    for r in rows:
+        want = plain_profile(r.value)
+        assert (r.rejected, (r.name, r.citycode, r.rating, r.trips)) == (want is None, want or (None,) * 4), r.value
+
+
+def test_quotes_in_random_lines(spark):
+    rng = random.Random(4)
+    values = ["".join(rng.choices('",a1 \\', weights=(5, 5, 2, 1, 1, 1), k=rng.randrange(14))) for _ in range(4000)]
+    good, bad = parse_delimited(spark.createDataFrame([(v,) for v in values], "value string"), "a string, b string, c string")
+    want = Counter(tuple(f) if (f := plain_fields(v)) is not None and len(f) == 3 else None for v in values)
+    assert bad.count() == want.pop(None)
+    assert Counter(map(tuple, good.collect())) == want
+    assert bad.select("reason").distinct().count() == 2
 
 
 def test_avro_reader_schema_fills_defaults(spark, tmp_path):

@@ -20,7 +20,7 @@ from tideline.functions.text import ascii_words, space_words, strip_literal
 from tideline.operators.changelog import last_per_key
 from tideline.operators.windows import windowed
 from tideline.session import run_dir, stream_table
-from tideline.sinks.keyed import read_keyed, write_keyed, write_quarantine
+from tideline.sinks.keyed import lookup_keyed, read_keyed, write_keyed, write_quarantine
 from tideline.sources.posts import POST_COLUMNS, accepted_posts, parse_posts, parse_raw, post_lines
 
 log = logging.getLogger(__name__)
@@ -143,6 +143,56 @@ FROM starts WHERE CreatedAt >= s AND CreatedAt < s + 5 GROUP BY ALL
 """
 
 
+def store_words(spark: SparkSession, base: str, out: str) -> None:
+    """Store the counts of all words (non-word characters part them): of all time in ``words``, per minute in ``minutes``."""
+    posts = accepted_posts(spark, base).where(F.col("Text").isNotNull())
+    minute = F.timestamp_seconds(F.col("CreatedAt") - F.pmod(F.col("CreatedAt"), F.lit(60)))
+    words = posts.select(minute.alias("window_start"), F.explode(ascii_words(F.col("Text"))).alias("word"))
+    per_minute = words.groupBy("word", "window_start").agg(F.count("*").alias("count")).persist()
+    write_keyed(per_minute.groupBy("word").agg(F.sum("count").alias("count")), f"{out}/words", ["word"])
+    write_keyed(per_minute.where(F.col("window_start").isNotNull()), f"{out}/minutes", ["word", "window_start"], deal_by=["word"])
+    per_minute.unpersist()
+
+
+def word_total(spark: SparkSession, store: str, word: str) -> DataFrame:
+    """Stored all-time count of one word; no row if it never occurred.  Reads one bucket."""
+    return lookup_keyed(spark, f"{store}/words", word=word).select("word", "count")
+
+
+def word_range(spark: SparkSession, store: str, low: str, high: str) -> DataFrame:
+    """Stored all-time counts of the words from ``low`` to ``high``, inclusive, in the order of their bytes.
+
+    Buckets are sorted by word, so only the parts of files that hold the range are read.
+    """
+    return read_keyed(spark, f"{store}/words").where(F.col("word").between(low, high)).select("word", "count")
+
+
+def word_minutes(spark: SparkSession, store: str, word: str, start: str, end: str) -> DataFrame:
+    """Stored counts of one word per minute that starts from ``start`` to ``end``, inclusive.  Reads one bucket."""
+    between = F.col("window_start").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+    return lookup_keyed(spark, f"{store}/minutes", word=word).where(between).select("word", "window_start", "count")
+
+
+def word_store_lookups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Answer three requests from stored word counts: one word, a range of words, and one word's minutes in a week."""
+    out = out or run_dir(spark, "word_store_lookups")
+    store_words(spark, base, out)
+    never = F.lit(None).cast("timestamp").alias("window_start")
+    one = word_total(spark, out, "orbium").select(F.lit("key").alias("request"), "word", never, "count")
+    some = word_range(spark, out, "krypta", "orbium").select(F.lit("range").alias("request"), "word", never, "count")
+    minutes = word_minutes(spark, out, "orbium", "2024-03-10 00:00:00+00:00", "2024-03-17 00:00:00+00:00")
+    return one.unionByName(some).unionByName(minutes.withColumn("request", F.lit("windows")))
+
+
+WORD_STORE_LOOKUPS_SQL = _ASCII_WORDS_SQL.replace(" AND CreatedAt IS NOT NULL", "") + """
+, totals AS (SELECT word, count(*)::BIGINT AS count FROM words GROUP BY word)
+SELECT 'key' AS request, word, NULL::TIMESTAMPTZ AS window_start, count FROM totals WHERE word = 'orbium'
+UNION ALL SELECT 'range', word, NULL, count FROM totals WHERE word BETWEEN 'krypta' AND 'orbium'
+UNION ALL SELECT 'windows', word, to_timestamp(CreatedAt - CreatedAt % 60), count(*)::BIGINT FROM words
+WHERE word = 'orbium' AND to_timestamp(CreatedAt - CreatedAt % 60) BETWEEN '2024-03-10 00:00:00+00' AND '2024-03-17 00:00:00+00' GROUP BY ALL
+"""
+
+
 def _originals(spark: SparkSession, base: str) -> DataFrame:
     return accepted_posts(spark, base).where(F.col("Retweet") == F.lit(False))
 

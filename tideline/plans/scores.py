@@ -17,7 +17,7 @@ from tideline.operators.lookup import lookup_join
 from tideline.operators.ranking import top_distinct_holders, top_values
 from tideline.operators.windows import ordered_list, windowed
 from tideline.session import read_table, run_dir
-from tideline.sinks.keyed import read_keyed, write_keyed
+from tideline.sinks.keyed import lookup_keyed, read_keyed, write_keyed
 
 ORDER = ["record_ts", "partition", "offset"]
 BOARD_COLUMNS = ["product_id", "rank", "score", "player_id", "player_name", "game_name"]
@@ -87,7 +87,7 @@ def leaderboard(spark: SparkSession, base: str, out: str | None = None) -> DataF
     )
     enriched.write.mode("errorifexists").parquet(f"{out}/scores_enriched")
     board = rank_board(spark.read.parquet(f"{out}/scores_enriched"))
-    write_keyed(board, f"{out}/leaderboard", ["product_id", "rank"], "replace")
+    write_keyed(board, f"{out}/leaderboard", ["product_id", "rank"], "replace", deal_by=["product_id"])
     return read_keyed(spark, f"{out}/leaderboard").select(*BOARD_COLUMNS)
 
 
@@ -106,8 +106,10 @@ SELECT product_id, rank::INTEGER AS rank, score, player_id, player_name, game_na
 
 def leaderboard_lookup_game(spark: SparkSession, base: str, key: str = "1001") -> DataFrame:
     """Current leaderboard entries of one game, looked up by its key as text."""
-    board = leaderboard(spark, base)
-    return board.where(F.col("product_id").cast("string") == F.lit(key))
+    out = run_dir(spark, "leaderboard")
+    leaderboard(spark, base, out)
+    found = lookup_keyed(spark, f"{out}/leaderboard", product_id=key)
+    return found.where(F.col("product_id").cast("string") == F.lit(key)).select(*BOARD_COLUMNS)
 
 
 LEADERBOARD_LOOKUP_GAME_SQL = f"SELECT * FROM ({LEADERBOARD_SQL}) WHERE product_id::VARCHAR = '1001'"

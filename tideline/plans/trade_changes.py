@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tideline.operators.changelog import snapshot
 from tideline.session import read_table, run_dir
 from tideline.sinks.keyed import read_keyed, write_keyed
+from tideline.sources.changes import subscribe_with_snapshot
 
 DOC_FIELDS = ["SYMBOL", "INSTRUMENT", "EXPIRY_DT", "OPTION_TYP", "STRIKE_PR", "HIGH", "LOW", "CLOSE"]
 
@@ -119,3 +120,24 @@ pick AS (SELECT coalesce(u.doc_id, i.doc_id) AS doc_id, CASE WHEN u.doc_id IS NO
          FROM u FULL OUTER JOIN i ON u.doc_id = i.doc_id)
 SELECT doc_id, seq, fd.SYMBOL AS SYMBOL, fd.HIGH AS HIGH, fd.LOW AS LOW, fd.CLOSE AS CLOSE FROM pick
 """
+
+
+def trade_feed_with_snapshot(spark: SparkSession, base: str, start: str = "2024-03-15 00:00:00+00:00", out: str | None = None) -> DataFrame:
+    """Start a new subscriber on the trade documents: those that exist at ``start``, then every later change."""
+    out = out or run_dir(spark, "trade_feed_with_snapshot")
+    subscribe_with_snapshot(change_events(spark, base), start, f"{out}/documents")
+    return spark.read.parquet(f"{out}/documents")
+
+
+TRADE_FEED_WITH_SNAPSHOT_SQL = """
+WITH last AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC, event_id DESC) AS k
+  FROM trade_changes WHERE cluster_ts < TIMESTAMPTZ '2024-03-15 00:00:00+00'
+), feed AS (
+  SELECT event_id, 'existing' AS phase, seq, doc_id, full_document AS d FROM last WHERE k = 1 AND op_type <> 'delete'
+  UNION ALL
+  SELECT event_id, 'change', seq, doc_id, full_document FROM trade_changes
+  WHERE cluster_ts >= TIMESTAMPTZ '2024-03-15 00:00:00+00' AND op_type IN ('insert', 'update', 'replace')
+)
+SELECT event_id, phase, seq, doc_id, d.SYMBOL, d.INSTRUMENT, d.EXPIRY_DT, d.OPTION_TYP, d.STRIKE_PR, d.HIGH, d.LOW, d.CLOSE FROM feed WHERE d IS NOT NULL
+"""

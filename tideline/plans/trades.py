@@ -354,13 +354,13 @@ SELECT source_file, line_no, trdate, symbol, expirydt, instrument, optiontyp, st
 """
 
 
-def merge_small_files(spark: SparkSession, base: str, out: str | None = None, files: int = 2) -> DataFrame:
-    """Rewrite the rolling archive into ``files`` files per trade date at a new
+def merge_small_files(spark: SparkSession, base: str, out: str | None = None, files: int | None = None) -> DataFrame:
+    """Rewrite the rolling archive into ``files`` files (by its size, if not given) at a new
     location, export it as JSON lines and check that row counts agree.
     Returns one row per trade date with its row count in the merged copy."""
     out = out or run_dir(spark, "merge_small_files")
     write_rolling(archive_rows(spark, base), f"{out}/archive", "trdate", 5000)
-    merge_files(spark, f"{out}/archive", f"{out}/merged", files, folder_by="trdate")
+    merge_files(spark, f"{out}/archive", f"{out}/merged", files, sort_by="trdate")
     merged = _read_archive(spark, f"{out}/merged")
     export_json_lines(merged, f"{out}/json")
     return merged.groupBy("trdate").agg(F.count(F.lit(1)).alias("rows"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tideline.operators.interval import interval_join
 from tideline.operators.scan import Fold, offset_segment, prefix_fold
 from tideline.session import run_dir, stream_table
-from tideline.sinks.keyed import read_keyed, write_keyed
+from tideline.sinks.keyed import lookup_keyed, read_keyed, write_keyed
 from tideline.sources.vitals import PULSE_TOPIC, is_fever, vital_records, with_event_time
 
 WINDOW = "1 minute"
@@ -87,7 +87,7 @@ def pulse_minute_counts(spark: SparkSession, base: str, out: str | None = None)
     pulse, kept as a table keyed by patient and window start."""
     out = out or run_dir(spark, "pulse_minute_counts")
     counts = minute_counts(classify_pulses(vital_records(spark, base)))
-    write_keyed(counts, f"{out}/windows", ["patient_id", "window_start"], "replace")
+    write_keyed(counts, f"{out}/windows", ["patient_id", "window_start"], "replace", deal_by=["patient_id"])
     return read_keyed(spark, f"{out}/windows").select("patient_id", "window_start", "window_end", "pulses", "last_ts")
 
 
@@ -124,10 +124,10 @@ def pulse_windows_for_patient(
     start: str = "2024-03-01 00:00:00+00:00", end: str = "2024-03-29 00:00:00+00:00",
 ) -> DataFrame:
     """One patient's minute windows whose start lies in ``[start, end]``."""
-    windows = pulse_minute_counts(spark, base)
-    return windows.where(
-        (F.col("patient_id") == patient)
-        & F.col("window_start").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+    out = run_dir(spark, "pulse_minute_counts")
+    pulse_minute_counts(spark, base, out)
+    return lookup_keyed(spark, f"{out}/windows", patient_id=patient).where(
+        F.col("window_start").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
     ).select("patient_id", "window_start", "window_end", "pulses")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.sinks.versions import folder_bytes
+
 
 def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) -> None:
     """Write one folder per value of ``folder_by``; no file holds more than ``max_records`` rows.
@@ -23,23 +25,24 @@ def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) ->
     )
 
 
-def merge_files(spark: SparkSession, source: str, target: str, files: int, folder_by: str | None = None) -> tuple[int, int]:
-    """Rewrite the archive at ``source`` into at most ``files`` files per folder at ``target``.
+def merge_files(
+    spark: SparkSession, source: str, target: str, files: int | None = None, sort_by: str | None = None, file_bytes: int = 128 << 20
+) -> tuple[int, int]:
+    """Rewrite the archive at ``source`` into at most ``files`` files at ``target``.
 
-    The source is only read.  Returns (source rows, target rows); a
-    difference raises, so a lost or repeated file never goes unnoticed.
+    Unless it is given, the number of files follows from the archive's size, for files of about
+    ``file_bytes``.  Rows are dealt in the order of ``sort_by``, so a reader of one value skips most
+    files, and a frequent value is shared by several tasks.  The source is only read.  Returns
+    (source rows, target rows); a difference raises, so a lost or repeated file never goes unnoticed.
     """
     data = spark.read.parquet(source)
-    # Each (folder, slot) goes to one task, so a folder ends up with at most
-    # ``files`` files while all folders are written in parallel.
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns]), F.lit(files))
-    if folder_by:
-        merged = data.repartition(F.col(folder_by), slot)
-        merged.write.mode("errorifexists").partitionBy(folder_by).parquet(target)
+    files = files or max(1, -(-folder_bytes(spark, source) // file_bytes))
+    if sort_by:
+        merged = data.repartitionByRange(files, sort_by, F.xxhash64(*data.columns)).sortWithinPartitions(sort_by)
     else:
-        data.repartition(files).write.mode("errorifexists").parquet(target)
-    before = spark.read.parquet(source).count()
-    after = spark.read.parquet(target).count()
+        merged = data.repartition(files)
+    merged.write.mode("errorifexists").parquet(target)
+    before, after = data.count(), spark.read.parquet(target).count()
     if before != after:
         raise RuntimeError(f"merged archive has {after} rows, source has {before}")
     return before, after

@@ -18,8 +18,8 @@ Conflict rules:
 Incoming batches must already hold one row per key for ``ignore`` and
 ``replace`` (see :mod:`tideline.operators.changelog`).
 
-A table is described by a small dictionary: ``schema``, ``keys``, ``buckets`` and the data
-folders of each bucket.  Jobs that keep several tables in step merge into these
+A table is described by a small dictionary: ``schema``, ``deal_by`` (the columns whose hash gives a
+row's bucket), ``buckets`` and the data folders of each bucket.  Jobs that keep several tables in step merge into these
 descriptions and commit them together.
 """
 
@@ -80,11 +80,11 @@ def _stored(spark: SparkSession, path: str, table: dict, buckets: Sequence[int]
 def stored_rows(spark: SparkSession, path: str, table: dict, like: DataFrame | None = None) -> DataFrame:
     """Present rows of a table; with ``like``, at least those with the keys of that DataFrame.
 
-    ``like`` must have the key columns.  Only the buckets of its keys are read.
+    ``like`` must have the columns by which the table is dealt.  Only the buckets of its keys are read.
     """
     buckets = None
     if like is not None:
-        buckets = [r[0] for r in like.select(bucket_of(table["keys"], table["buckets"])).distinct().collect()]
+        buckets = [r[0] for r in like.select(bucket_of(table["deal_by"], table["buckets"])).distinct().collect()]
     return _stored(spark, path, table, buckets).where(~F.col(DELETED)).drop(DELETED)
 
 
@@ -96,6 +96,7 @@ def merge_keyed(
     on_conflict: str = "replace",
     buckets: int | None = None,
     deleted: Column | str | None = None,
+    deal_by: Sequence[str] | None = None,
 ) -> tuple[dict, DataFrame | None]:
     """Write the files of ``table`` merged with ``df`` and return the new description, uncommitted.
 
@@ -109,7 +110,8 @@ def merge_keyed(
     if isinstance(deleted, str):
         rows = rows.drop(deleted)
     count = table["buckets"] if table else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket, refused, incoming = bucket_of(keys, count), None, rows
+    deal_by = table["deal_by"] if table else list(deal_by or keys)
+    bucket, refused, incoming = bucket_of(deal_by, count), None, rows
     if on_conflict != "replace":
         rows = rows.where(~F.col(DELETED))
     if on_conflict == "error":
@@ -140,7 +142,7 @@ def merge_keyed(
     for b in written:
         folders[b] = [folder] if on_conflict == "replace" else [*folders.get(b, []), folder]
     schema = table["schema"] if table else rows.schema.json()
-    return {"schema": schema, "keys": keys, "buckets": count, "folders": folders}, refused.drop(DELETED) if refused is not None else None
+    return {"schema": schema, "deal_by": deal_by, "buckets": count, "folders": folders}, refused.drop(DELETED) if refused is not None else None
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -149,13 +151,13 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lookup_keyed(spark: SparkSession, path: str, **key) -> DataFrame:
-    """The row of one key, given by the names of all key columns; only its bucket is read."""
+    """The rows of one key, given by the columns by which the table is dealt; only its bucket is read."""
     table = latest_version(spark, path)
     types = {f["name"]: f["type"] for f in json.loads(table["schema"])["fields"]}
-    wanted = spark.range(1).select(*[F.lit(key[k]).cast(types[k]).alias(k) for k in table["keys"]])
+    wanted = spark.range(1).select(*[F.lit(key[k]).try_cast(types[k]).alias(k) for k in table["deal_by"]])
     rows = stored_rows(spark, path, table, wanted)
-    for k in table["keys"]:
-        rows = rows.where(F.col(k) == F.lit(key[k]).cast(types[k]))
+    for k in table["deal_by"]:
+        rows = rows.where(F.col(k) == F.lit(key[k]).try_cast(types[k]))
     return rows
 
 
@@ -166,6 +168,7 @@ def write_keyed(
     on_conflict: str = "replace",
     buckets: int | None = None,
     deleted: Column | str | None = None,
+    deal_by: Sequence[str] | None = None,
 ) -> DataFrame | None:
     """Merge ``df`` into the keyed table at ``path`` under ``on_conflict``, in one step.
 
@@ -173,12 +176,12 @@ def write_keyed(
     boolean column of ``df`` (which is then not stored).  ``buckets`` fixes
     the table's bucket count when it is created (default: the session's
     shuffle partition count, which is sized to the cluster); an existing
-    table keeps its own.  Returns the refused rows (with a ``reason``) for
-    ``error``, else None.
+    table keeps its own.  ``deal_by`` names the key columns that look-ups give, if not
+    all.  Returns the refused rows (with a ``reason``) for ``error``, else None.
     """
     spark = df.sparkSession
     current = latest_version(spark, path)
-    table, refused = merge_keyed(df, path, current or None, keys, on_conflict, buckets, deleted)
+    table, refused = merge_keyed(df, path, current or None, keys, on_conflict, buckets, deleted, deal_by)
     commit_version(spark, path, table, current)
     return refused
 

@@ -34,6 +34,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    files, place = _open(spark, path)
+    return files.getContentSummary(place).getLength()
+
+
 def latest_version(spark: SparkSession, path: str) -> dict:
     """The content of the newest version, with its ``version`` number; empty before the first commit."""
     names = [n for n in folder_names(spark, f"{path}/{FOLDER}") if n.endswith(".json")]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
+
+from tideline.session import read_table
 
 
 def read_lines(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
@@ -28,26 +30,64 @@ def keyed_lines(lines: DataFrame, separator: str) -> tuple[DataFrame, DataFrame]
     return good, bad
 
 
-def parse_delimited(lines: DataFrame, schema: StructType | str, separator: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Typed rows from delimited text lines (column ``value``).
+def split_quoted(line: Column, separator: str = ",") -> tuple[Column, Column]:
+    """Fields of a delimited line, and whether the line is well formed.
+
+    A field that starts with a double quote ends at its closing quote: separators inside
+    belong to it, and a doubled quote stands for one.  Backslashes mean nothing.  A line is ill formed
+    if a quote isn't closed or other text follows the closing one.  Empty fields are null.
+    """
+    s = re.escape(separator)
+    pattern = rf'{s}(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{s}]*+)(?={s}|\z)'
+    found = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), F.lit(0))
+
+    def text(field: Column) -> Column:
+        quoted = F.replace(F.substring(field, F.lit(3), F.char_length(field) - 3), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(F.startswith(field, F.lit(f'{separator}"')), quoted).otherwise(F.substring(field, 2, 1 << 30)), F.lit(""))
+
+    whole = F.char_length(F.array_join(found, "")) == F.char_length(line) + 1  # no part of the line was skipped
+    return F.transform(found, text), whole
+
+
+def typed_fields(lines: DataFrame, schema: StructType | str, separator: str = ",", column: str = "value") -> DataFrame:
+    """Add the typed fields of each delimited line and ``reason``, which is null unless the line is a reject.
 
-    Returns (rows, rejects): lines with a different number of fields, or
-    whose numbers do not parse, are rejects with a ``reason``.
+    A reject has ill-formed quotes, another number of fields than ``schema``, or a number that
+    isn't one: an optional sign and digits, for types with a fraction also a point and digits,
+    within the type's range.  All its fields are null.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = [f.name for f in struct.fields]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields) + ", `_corrupt` string"
-    options = {"sep": separator, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    parsed = lines.select(
-        F.col("value").alias("line"),
-        F.size(F.split(F.col("value"), re.escape(separator), -1)).alias("__n"),
-        F.from_csv(F.col("value"), ddl, options).alias("__r"),
-    )
+    fields, whole = split_quoted(F.col(column), separator)
+    split = lines.withColumns({"__fields": fields, "__whole": whole})
+    values, bad = {}, F.lit(False)
+    for i, field in enumerate(struct.fields):
+        raw = F.get("__fields", F.lit(i))
+        if isinstance(field.dataType, NumericType):
+            digits = r"^[+-]?[0-9]+\z" if isinstance(field.dataType, IntegralType) else r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+            value = F.when(raw.rlike(digits), raw.try_cast(field.dataType))
+            bad = bad | (raw.isNotNull() & value.isNull())
+        else:
+            value = raw.try_cast(field.dataType)
+        values[field.name] = value
     reason = (
-        F.when(F.col("__n") != len(names), F.lit("wrong number of fields"))
-        .when(F.col("__r._corrupt").isNotNull(), F.lit("value does not parse"))
+        F.when(F.col(column).isNull(), F.lit("no line"))
+        .when(~F.col("__whole"), F.lit("quote not closed at the end of its field"))
+        .when(F.size("__fields") != len(struct.fields), F.lit("wrong number of fields"))
+        .when(bad, F.lit("number does not parse"))
     )
-    tagged = parsed.withColumn("reason", reason)
-    good = tagged.where(F.col("reason").isNull()).select(*[F.col(f"__r.{n}").alias(n) for n in names])
-    bad = tagged.where(F.col("reason").isNotNull()).select("line", "reason")
-    return good, bad
+    typed = split.withColumns({"reason": reason, **values})
+    kept = [F.when(F.col("reason").isNull(), F.col(f"`{name}`")).alias(name) for name in values]
+    return typed.select(*[f"`{c}`" for c in lines.columns if c not in values], *kept, "reason")
+
+
+def parse_delimited(lines: DataFrame, schema: StructType | str, separator: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejects (``line``, ``reason``) of delimited text lines in column ``value``."""
+    rows = typed_fields(lines.select("value"), schema, separator)
+    good = rows.where(F.col("reason").isNull()).drop("value", "reason")
+    return good, rows.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
+
+
+def driver_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Typed driver profiles from the topic of delimited lines; lines that don't parse are marked ``rejected``."""
+    rows = typed_fields(read_table(spark, base, "driver_lines"), "name STRING, citycode STRING, rating DOUBLE, trips INT")
+    return rows.select("partition", "offset", "name", "citycode", "rating", "trips", F.col("reason").isNotNull().alias("rejected"), "value")

@@ -46,7 +46,7 @@ class Tables:
         table = self.tables.get(name)
         if table is None:
             return self.spark.createDataFrame([], schema)
-        if "keys" in table:
+        if "deal_by" in table:
             return stored_rows(self.spark, self.path, table, like)
         return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*[f"{self.path}/data/{f}" for f in table["rows"]])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.plans.vitals import classify_pulses, fast_minutes, fevers, match_alerts, minute_counts
+from tideline.plans.vitals import PULSE_MINUTE_COUNTS_SQL, VITAL_ALERTS_SQL, classify_pulses, fast_minutes, fevers, match_alerts, minute_counts
 from tideline.session import run_dir
 from tideline.sources.vitals import PULSE_TOPIC, parse_payload, vital_records, with_event_time
 from tideline.streaming.common import topic_stream
@@ -90,3 +90,9 @@ def vital_alerts_stream(spark: SparkSession, base: str, out: str | None = None)
     out = out or run_dir(spark, "vital_alerts_stream")
     run_vitals_stream(spark, base, out, _pulse_partitions(spark, base), alerts=True, end=True)
     return read_result(spark, out, "alerts")
+
+
+# The batch jobs close a minute ten seconds after its end.
+_SOONER = "INTERVAL 70 SECOND", f"INTERVAL {60 + GRACE_SECONDS} SECOND"
+PULSE_MINUTE_COUNTS_STREAM_SQL = PULSE_MINUTE_COUNTS_SQL.replace(*_SOONER)
+VITAL_ALERTS_STREAM_SQL = VITAL_ALERTS_SQL.replace(*_SOONER)
