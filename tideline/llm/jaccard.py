@@ -103,17 +103,18 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sums.setdefault(part, np.zeros(1 << PART_BITS, np.int64))
             total[np.frombuffer(places, np.uint16)] += np.frombuffer(hits, np.int64)
     for part, total in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.tobytes()], pa.binary())], names=["part", "hits"])
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["part", "hits"])
 
 
 def _frequencies(profile: DataFrame) -> np.ndarray:
     """Estimated number of texts with the shingles of each cell: what it holds above the noise of rare ones."""
-    counts = np.zeros((1 << (SKETCH_BITS - PART_BITS), 1 << PART_BITS), np.int64)
+    counts = np.zeros((1 << (SKETCH_BITS - PART_BITS), 1 << PART_BITS), np.float32)
     parts = profile.where("part is not null").select("part", "places", "hits").repartition("part")
-    for part, hits in parts.mapInArrow(_sums, "part long, hits binary").collect():  # 32 MB in all, whatever the input
-        counts[part] = np.frombuffer(hits, np.int64)
-    noise = counts.mean() + 3 * np.sqrt(counts.mean())
-    return (np.maximum(counts.ravel() - noise, 0) + 1).astype(np.float32)
+    for part, hits in parts.mapInArrow(_sums, "part long, hits binary").collect():  # 16 MB in all, whatever the input
+        counts[part] = np.frombuffer(hits, np.float32)
+    mean = counts.mean(dtype=np.float64)
+    counts -= np.float32(mean + 3 * np.sqrt(mean))
+    return np.maximum(counts, 0, out=counts).ravel() + np.float32(1)
 
 
 def _prefixes(text: str, often: np.ndarray, percent: int):
@@ -211,12 +212,11 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
 
     firsts = shared.where("class = first").select("first", F.col("size").alias("size_b"), F.col("needed").alias("needed_b")).distinct()
     stars = shared.where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b"), F.col("size").alias("size_a"), F.col("needed").alias("needed_a"), "first", F.lit(1).alias("weight")).join(firsts, "first")
-    links = checked(_worth_checking(stars, percent))
+    groups = connected_components(checked(_worth_checking(stars, percent)))
     for turn in range(TURNS + 1):
-        apart = _still_apart(shared, connected_components(links))
+        apart = _still_apart(shared, groups)
         pairs = _pairs_apart(apart.join(samples.select("class", "sketch"), "class"), percent) if turn == TURNS else _worth_checking(_one_partner(apart, turn), percent)
-        links = links.unionAll(checked(pairs))
-    groups = stored(connected_components(links), "jaccard-groups")
+        groups = connected_components(checked(pairs), groups)
 
     grouped = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
     lowest = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
