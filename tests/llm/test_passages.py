@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tideline.llm.passages import bands_for, documents_without_repeats, edit_distances, remove_repeats, repeated_passages
+from tideline.llm.passages import bands_for, copied_words, documents_without_repeats, edit_distances, remove_repeats, repeated_passages
 from tideline.session import read_table
 
 
@@ -97,6 +97,39 @@ def test_the_whole_copied_run_goes(spark):
     assert all(got[i] == t and got[100 + i] == "" for i, t in short.items())
 
 
+def test_edited_copies_go_nearly_whole(spark):
+    """Passages copied into other texts with some words of every 25 changed."""
+    rng = random.Random(12)
+    rows, copied = [], {}
+    for changes in range(5):
+        for i in range(60):
+            passage = prose(rng, 100).split()
+            edited = list(passage)
+            for start in range(0, 100, 25):
+                for k in rng.sample(range(start, start + 25), changes):
+                    edited[k] = prose(rng, 1) + "x"
+            id_ = 1000 * changes + i
+            before, after = prose(rng, rng.randrange(20, 90)), prose(rng, rng.randrange(20, 90))
+            rows += [(id_, f"{prose(rng, 40)} {' '.join(passage)} {prose(rng, 40)}"), (10000 + id_, f"{before} {' '.join(edited)} {after}")]
+            copied[10000 + id_] = (changes, len(before) + 1, len(before) + 1 + len(" ".join(edited)))
+    got = {r.doc_id: r.removed_spans for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    gone, size, beyond = [0] * 5, [0] * 5, 0
+    for id_, (changes, start, end) in copied.items():
+        size[changes] += end - start
+        gone[changes] += sum(max(0, min(s.end, end) - max(s.start, start)) for s in got[id_])
+        beyond += sum(max(0, start - s.start) + max(0, s.end - end) for s in got[id_])
+    assert all(not got[id_] for id_ in got if id_ < 10000)
+    shares = [a / b for a, b in zip(gone, size, strict=True)]
+    assert shares[0] == 1 and min(shares[:4]) >= 0.9 and shares[4] >= 0.75, shares
+    assert beyond < 0.002 * sum(size)
+
+
+def test_copied_words():
+    x = np.array([[1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 9, 4, 5, 6, 7, 0], [1, 2, 9, 8, 3, 7, 7, 7], [1, 2, 3, 5, 6, 7, 8, 0], [9] * 8])
+    y = np.array([[1, 2, 3, 4, 5, 6, 7, 8]] * 5)
+    assert copied_words(x, y).tolist() == [8, 7, 2, 7, 0]
+
+
 def test_edit_distances():
     x = np.array([[1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4], [5, 5, 5, 5]])
     y = np.array([[1, 2, 3, 4], [1, 9, 3, 4], [1, 3, 4, 8], [1, 2, 3, 4]])

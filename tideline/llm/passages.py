@@ -1,11 +1,11 @@
 """Removal of passages that repeat across documents.
 
 Texts are cut into overlapping passages of a fixed number of words that start where the
-text itself says so (at the smallest shingle hash among its neighbours), so a passage
+text itself says so (at the smallest hash of two words among its neighbours), so a passage
 copied into the middle of another text is cut alike there.  Passages that begin and end
 with the same words and share a MinHash value of those between are compared by edit distance,
 similar ones form components, and every component stays in one document only.  From the
-others, the words around it that are the same as in that document go as well.
+others, the words around it that are copied from that document go as well, edited ones included.
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ from tideline.llm.runs import shared_runs
 from tideline.llm.storage import stored
 from tideline.session import read_table
 
-SHINGLE_WORDS = 5
+ANCHOR_WORDS = 2  # words that decide where a passage starts: the fewer, the more starts survive edits
 WORDS = 25  # in a passage
-SPAN = WORDS - SHINGLE_WORDS + 1  # shingles in a passage
+SPAN = WORDS - ANCHOR_WORDS + 1  # possible anchors in a passage
 GAP = 26  # at least one passage starts in any 26 words; so 51 copied words always hold a whole one
 PERCENT = 75
 RECALL = 0.99  # share of similar passages that must meet in some band, over all numbers of edits alike
+EDIT_COST = 2  # equal words that outweigh an edit beside a passage
+MOST_SHIFT = 4  # words by which added or left-out ones may shift two copies beside a passage
 
 
 def bands_for(recall: float, percent: int = PERCENT) -> int:
@@ -60,7 +62,7 @@ def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, the index of each text's first word, and for every passage its first word, its text and its own hash."""
     hashes, _, _, starts = words(data, offsets)
-    all_, first = shingles(hashes, starts, SHINGLE_WORDS)
+    all_, first = shingles(hashes, starts, ANCHOR_WORDS)
     at, text = anchors(all_, first)
     at = at - first[text] + starts[text]
     whole = np.zeros(len(at), np.uint64)
@@ -84,6 +86,8 @@ def _keys(bands: int):
                 begin, end, inner = hashes[at], hashes[at + WORDS - 1], at[:, None] + np.arange(1, WORDS - 1)
                 # Both ends are in the key already; as table bars, say, they would hide the words between.
                 known = (hashes[inner] == begin[:, None]) | (hashes[inner] == end[:, None])
+                for k in range(1, ANCHOR_WORDS):  # passages that start alike have the whole anchor in common
+                    begin = mixed(begin + hashes[at + k])
                 for band in range(1, bands + 1):
                     least = np.where(known, np.uint64(2**64 - 1), mixed(hashes ^ np.uint64(band))[inner]).min(1)
                     key = mixed(mixed(begin + np.uint64(band)) + np.uint64(3) * end + least)
@@ -148,12 +152,36 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in beside], pa.binary())], names=names)
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of words that are the same from the passage outwards."""
+def copied_words(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many words at the beginning of each row of ``x`` are copied from the same row of ``y``, or the other way round.
+
+    A copy may have edits: it ends where equal words less ``EDIT_COST`` for every word changed, added
+    or left out are most.  So an edit counts as part of it only if three equal words or more follow.
+    """
+    length = x.shape[1]
+    reach = np.logical_and.accumulate(x == y, axis=1).sum(1)
+    edited = np.flatnonzero(reach < length)
+    x, y = x[edited], y[edited]
+    best, at = np.zeros((2, len(edited)), np.int16)
+    row = {j: np.full(len(edited), -EDIT_COST * j, np.int16) for j in range(MOST_SHIFT + 1)}
+    for i in range(1, length + 1):
+        above, row = row, {}
+        for j in range(max(0, i - MOST_SHIFT), min(length, i + MOST_SHIFT) + 1):
+            ways = [d[k] - EDIT_COST for d, k in ((above, j), (row, j - 1)) if k in d]
+            if j:
+                ways.append(above[j - 1] + np.where(x[:, i - 1] == y[:, j - 1], 1, -EDIT_COST).astype(np.int16))
+            row[j] = np.maximum.reduce(ways)
+            more = row[j] > best
+            best[more], at[more] = row[j][more], i
+    reach[edited] = at
+    return reach
+
+
+def _reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of copied words from the passage outwards."""
     for batch in batches:
         x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(-1, GAP) for c in batch.columns[4:])
-        same = np.logical_and.accumulate(x == y, axis=1).sum(1)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(same.astype(np.int64))], names=["doc", "side", "start", "stop", "n"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(copied_words(x, y).astype(np.int64))], names=["doc", "side", "start", "stop", "n"])
 
 
 def edit_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -214,9 +242,8 @@ def repeated_passages(texts: DataFrame, percent: int = PERCENT, recall: float =
         return stored(pairs.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "passage-links")
 
     # First every passage is compared with one of each key, then those that this has not brought together.
-    links = checked(near.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct())
-    links = links.union(checked(_pairs_apart(near.join(spans.select("item", "bits"), "item"), connected_components(links), percent)))
-    groups = stored(connected_components(links), "passage-groups")
+    groups = connected_components(checked(near.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct()))
+    groups = connected_components(checked(_pairs_apart(near.join(spans.select("item", "bits"), "item"), groups, percent)), groups)
 
     holders = same.select(F.col("key").alias("whole"), "doc").union(near.join(groups, near["item"] == groups["node"], "left_semi").select("item", "doc")).distinct()
     named = holders.join(groups, holders["whole"] == groups["node"], "left").select("whole", "doc", F.coalesce("component", "whole").alias("component"))
@@ -229,7 +256,7 @@ def repeated_passages(texts: DataFrame, percent: int = PERCENT, recall: float =
 
     stay = edges.where("not gone").select("component", "side", F.col("words").alias("other")).distinct()
     both = edges.where("gone").join(stay, ["component", "side"]).select("doc", "side", "start", "stop", "words", "other")
-    reach = both.mapInArrow(_common, "doc long, side int, start long, stop long, n long").groupBy("doc", "side", "start", "stop").agg(F.max("n").alias("n"))
+    reach = both.mapInArrow(_reach,"doc long, side int, start long, stop long, n long").groupBy("doc", "side", "start", "stop").agg(F.max("n").alias("n"))
     part = F.struct((F.col("start") - F.when(F.col("side") == 0, F.col("n")).otherwise(0)).alias("start"), (F.col("stop") + F.when(F.col("side") == 1, F.col("n")).otherwise(0)).alias("stop"))
     return reach.select(F.col("doc").alias("key"), part.alias("part")).where("part.start < part.stop").groupBy("key").agg(F.sort_array(F.collect_list("part")).alias("places"))
 
@@ -272,7 +299,7 @@ def remove_repeats(docs: DataFrame, id_: str = "doc_id") -> DataFrame:
     Returns every row and column of ``docs``, with ``text`` cut, and ``removed_spans``, the cut
     parts as character offsets of the old text (end exclusive).  Of any 51 words in a row that
     an earlier document (by ``id_``) holds as well, at least one passage goes, at all its places in
-    the text, with all words around it that are the same in the document that keeps it; repeats
+    the text, with all words around it that are copied from the document that keeps it; repeats
     within one document stay.  Texts that are null, empty or shorter than a passage stay as they are.  Rows that
     repeat both id and text count as one document.  A column ``removed_spans`` of ``docs`` is replaced.
     """
