@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 MOST_MATCHES = 4  # longest choice of shared prefix shingles
 PAIR_MATCHES = 2  # shared shingles that the complete comparison asks of a pair: more cost more rows than they save checks
-TURNS = 2  # comparisons with one text of a shingle's largest group before the complete ones
+TURNS = 3  # comparisons with one text of a shingle's largest group before the complete ones
 CHECK_COST = 8.0  # cost of checking a candidate, in prefix rows read
 SKETCH_BITS = 22  # shingle frequencies are counted in 2**22 hashed cells, whatever the input's size
 SKETCH_WORDS = 8  # size of a set's sketch, in 64-bit numbers
