@@ -5,6 +5,7 @@ from tideline.plans import accounts
 
 ORACLES = [
     ("bank_balance", accounts.bank_balance, accounts.BANK_BALANCE_SQL),
+    ("account_statements", accounts.account_statements, accounts.ACCOUNT_STATEMENTS_SQL),
     ("bank_balance_changelog", accounts.bank_balance_changelog, accounts.BANK_BALANCE_CHANGELOG_SQL),
     ("amount_moving_average", accounts.amount_moving_average, accounts.AMOUNT_MOVING_AVERAGE_SQL),
     ("offsets_for_time", accounts.offsets_for_time, accounts.OFFSETS_FOR_TIME_SQL),

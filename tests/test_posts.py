@@ -8,6 +8,7 @@ ORACLES = [
     ("word_count", posts.word_count, posts.WORD_COUNT_SQL),
     ("word_count_windowed", posts.word_count_windowed, posts.WORD_COUNT_WINDOWED_SQL),
     ("word_count_hopping", posts.word_count_hopping, posts.WORD_COUNT_HOPPING_SQL),
+    ("trending_words", posts.trending_words, posts.TRENDING_WORDS_SQL),
     ("post_language_routes", posts.post_language_routes, posts.POST_LANGUAGE_ROUTES_SQL),
     ("post_search_index", posts.post_search_index, posts.POST_SEARCH_INDEX_SQL),
     ("post_likes_range", posts.post_likes_range, posts.POST_LIKES_RANGE_SQL),
@@ -69,3 +70,15 @@ def test_tokenizers_follow_split_rules(spark):
     assert got[2] == ([], ["!!"])
     assert got[3] == (["a", "b"], ["a", "", "b"])
     assert got[4][0] == ["caf", "x"]
+
+
+def test_trending_compares_with_the_days_before_and_breaks_ties(spark):
+    import datetime as dt
+
+    first = dt.date(2024, 3, 1)
+    # A day of posts without words starts the comparison; "old" was used daily, "new" and "few" were not.
+    rows = [(first, None, 3)] + [(first + dt.timedelta(days=d), "old", 4) for d in range(1, 8)]
+    rows += [(first + dt.timedelta(days=7), word, n) for word, n in [("new", 4), ("few", 1), ("also", 4)]]
+    daily = spark.createDataFrame(rows, "day date, word string, posts long")
+    got = [tuple(r)[1:] for r in posts.trending(daily, k=3).orderBy("rank").collect()]
+    assert got == [(1, "also", 4, 0, 5.0), (2, "new", 4, 0, 5.0), (3, "few", 1, 0, 2.0)]

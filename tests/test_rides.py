@@ -2,12 +2,15 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tideline.plans import profiles, rides
+from tideline.sources import text
 
 ORACLES = [
     ("current_weather", rides.current_weather, rides.CURRENT_WEATHER_SQL),
     ("weather_pressure_range", rides.weather_pressure_range, rides.WEATHER_PRESSURE_RANGE_SQL),
     ("ride_feed_union", rides.ride_feed_union, rides.RIDE_FEED_UNION_SQL),
     ("ride_distance", rides.ride_distance, rides.RIDE_DISTANCE_SQL),
+    ("city_driver_demand", rides.city_driver_demand, rides.CITY_DRIVER_DEMAND_SQL),
+    ("driver_profiles", text.driver_profiles, text.DRIVER_PROFILES_SQL),
     ("city_ride_counts_minute", rides.city_ride_counts_minute, rides.CITY_RIDE_COUNTS_MINUTE_SQL),
     ("city_riders_minute", rides.city_riders_minute, rides.CITY_RIDERS_MINUTE_SQL),
     ("city_rider_sessions", rides.city_rider_sessions, rides.CITY_RIDER_SESSIONS_SQL),

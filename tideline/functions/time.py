@@ -50,11 +50,16 @@ def utc_clock_text(ts: Column) -> Column:
     )
 
 
+def utc_day(seconds: Column) -> Column:
+    """UTC date of an epoch second."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def iso_utc_millis(ts: Column) -> Column:
     """ISO-8601 UTC text with milliseconds and a ``Z``, e.g. ``2024-03-01T00:25:57.061Z``."""
     ms = F.unix_millis(ts)
     secs = F.floor(ms / 1000)
-    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    day = utc_day(secs)
     clock = utc_clock_text(F.timestamp_seconds(secs))
     return F.format_string("%sT%s.%03dZ", day.cast("string"), clock, F.pmod(ms, F.lit(1000)).cast("int"))
 

@@ -9,11 +9,11 @@ offsets; every accepted record counts, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.numbers import INTEGER_TEXT
-from tideline.functions.time import iso_utc_millis
+from tideline.functions.time import iso_utc_millis, utc_day
 from tideline.operators import topic as topic_ops
 from tideline.operators.routing import route_by_initial as route_expr
 from tideline.operators.running import moving_average
@@ -76,6 +76,45 @@ FROM accepted WHERE key IS NOT NULL GROUP BY key
 """
 
 
+def daily_statements(accepted: DataFrame) -> DataFrame:
+    """Opening balance, transactions and closing balance of every account and day with a transaction.
+
+    A transaction belongs to the UTC date of its own time, however late its record arrives.  Records with
+    equal key and value are one transaction sent again.
+    """
+    sent_once = accepted.where(F.col("key").isNotNull()).groupBy("key", "value").agg(
+        F.first("amount").alias("amount"), F.first("time").alias("time")
+    )
+    days = sent_once.groupBy("key", utc_day(F.unix_seconds("time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount")
+    )
+    # One row per account and day is left here, so an account's window holds its days, not its transactions.
+    until = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum("amount").over(until)
+    return days.withColumn("closing", closing).select(
+        "key", "day", (F.col("closing") - F.col("amount")).alias("opening"), "transactions", "amount", "closing"
+    )
+
+
+def account_statements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Daily statements per account; rejected records go to a quarantine table."""
+    out = out or run_dir(spark, "account_statements")
+    txns = transactions(spark, base)
+    write_quarantine(txns.where(F.col("reason").isNotNull()), f"{out}/rejected")
+    return daily_statements(txns.where(F.col("reason").isNull()))
+
+
+ACCOUNT_STATEMENTS_SQL = _ACCEPTED_SQL + """
+, days AS (
+  SELECT key, (time AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS transactions, sum(amount)::BIGINT AS amount
+  FROM (SELECT DISTINCT key, value, amount, time FROM accepted WHERE key IS NOT NULL) GROUP BY ALL
+)
+SELECT key, day, coalesce(sum(amount) OVER (PARTITION BY key ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS opening,
+       transactions, amount, sum(amount) OVER (PARTITION BY key ORDER BY day)::BIGINT AS closing
+FROM days
+"""
+
+
 def balance_changelog(accepted: DataFrame, segment_size: int = 1 << 20) -> DataFrame:
     """The account aggregate after every accepted record, ordered by (partition, offset)."""
     keyed = accepted.where(F.col("key").isNotNull())

@@ -12,11 +12,12 @@ import logging
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tideline.functions.text import ascii_words, space_words, strip_literal
+from tideline.functions.time import utc_day
 from tideline.operators.changelog import last_per_key
 from tideline.operators.windows import windowed
 from tideline.session import run_dir, stream_table
@@ -397,3 +398,60 @@ def post_text_archive(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 POST_TEXT_ARCHIVE_SQL = _POSTS_SQL + "SELECT Text AS value FROM posts WHERE Text IS NOT NULL"
+
+
+def posts_per_word(posts: DataFrame) -> DataFrame:
+    """Number of posts that hold each word, by UTC day.  Each post counts once, by its last capture, and
+    reposts don't count.  A day whose posts have no words keeps a row with a null word."""
+    last = last_per_key(posts.select("Id", "CreatedAt", "Retweet", "Text", "source_file", "line_no"), ["Id"], ["source_file", "line_no"])
+    original = last.where(~F.col("Retweet") & F.col("CreatedAt").isNotNull() & F.col("Text").isNotNull())
+    words = F.array_distinct(F.array_remove(F.split(strip_literal(F.col("Text"), "#"), " "), ""))
+    held = original.select(utc_day(F.col("CreatedAt")).alias("day"), F.explode_outer(words).alias("word"))
+    return held.groupBy("day", "word").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def trending(daily: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """The ``k`` words per day that most outgrew their use in the ``days`` days before.
+
+    ``daily`` is a stored result of :func:`posts_per_word`, as it is read twice.  The score is the day's posts over
+    the daily mean before, both slightly raised so that rare words don't win by chance.  The first
+    ``days`` days have nothing complete to compare with and no rows.
+    """
+    first = daily.agg(F.min("day")).first()[0]
+    number = F.unix_date("day")
+    before = Window.partitionBy("word").orderBy(number).rangeBetween(-days, -1)
+    counted = daily.where(F.col("word").isNotNull()).withColumn("earlier", F.coalesce(F.sum("posts").over(before), F.lit(0)))
+    score = (days * (F.col("posts") + 1)) / (F.col("earlier") + days)
+    full = counted.withColumn("score", score).where(F.col("day") >= F.date_add(F.lit(first).cast("date"), days))
+    ranked = Window.partitionBy("day").orderBy(F.desc("score"), F.desc("posts"), "word")
+    return full.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(
+        "day", "rank", "word", "posts", "earlier", "score"
+    )
+
+
+def trending_words(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per day, the ten words that most outgrew their use in the seven days before."""
+    out = out or run_dir(spark, "trending_words")
+    posts_per_word(accepted_posts(spark, base)).write.mode("errorifexists").parquet(f"{out}/daily")
+    return trending(spark.read.parquet(f"{out}/daily"))
+
+
+TRENDING_WORDS_SQL = _POSTS_SQL + """
+, last AS (
+  SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, line_no DESC) = 1
+), original AS (
+  SELECT Id, (CreatedAt // 86400)::INT AS n, Text FROM last WHERE Retweet = false AND CreatedAt IS NOT NULL AND Text IS NOT NULL
+), held AS (
+  SELECT DISTINCT Id, n, unnest(string_split(replace(Text, '#', ''), ' ')) AS word FROM original
+), daily AS (
+  SELECT n, word, count(*) AS posts FROM held WHERE word <> '' GROUP BY ALL
+), counted AS (
+  SELECT *, coalesce(sum(posts) OVER (PARTITION BY word ORDER BY n RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING), 0)::BIGINT AS earlier
+  FROM daily
+), scored AS (
+  SELECT *, 7 * (posts + 1) / (earlier + 7) AS score FROM counted WHERE n >= (SELECT min(n) FROM original) + 7
+)
+SELECT DATE '1970-01-01' + n AS day, row_number() OVER (PARTITION BY n ORDER BY score DESC, posts DESC, word)::INT AS rank,
+       word, posts, earlier, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideline.operators.asof import asof_join
 from tideline.operators.changelog import compact, last_per_key, snapshot
 from tideline.operators.interval import interval_join
+from tideline.operators.scan import SEGMENT_ROWS, Fold, adaptive_time_segments, prefix_fold
 from tideline.operators.windows import gap_sessions, windowed
 from tideline.session import read_table, run_dir
 from tideline.sinks.keyed import read_keyed, write_keyed, write_quarantine
@@ -359,3 +360,100 @@ SELECT user_key, record_ts, side, "partition", "offset",
        CASE WHEN coalesce(cl.p, false) AND coalesce(cr.p, false) THEN 'upsert' ELSE 'delete' END AS op
 FROM c
 """
+
+
+# ------------------------------------------------------------ region history
+
+
+def region_periods(updates: DataFrame, segment_seconds: int = 86400, max_segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """Periods in which each user had one region: ``valid_from`` inclusive, ``valid_to`` exclusive, null while it lasts.
+
+    Of a user's updates at the same time the last one counts.  Repeating the region doesn't start a
+    period; another region or a delete (null) ends it.  Users with very many updates are cut by time.
+    """
+    at_once = updates.groupBy("user_key", "record_ts").agg(F.max_by("region", F.struct("partition", "offset")).alias("region"))
+    marked, segment, segments = adaptive_time_segments(at_once, ["user_key"], "record_ts", segment_seconds, max_segment_rows)
+    before = Fold("last", F.struct("region"), inclusive=False)
+    seen = prefix_fold(marked, ["user_key"], ["record_ts"], {"before": before}, segment, segments)
+    changes = seen.where(~F.col("region").eqNullSafe(F.col("before.region")))
+    # The next change is the last one before it when time runs backwards.
+    backwards = [-part for part in segment]
+    after = Fold("last", F.col("record_ts"), inclusive=False)
+    ended = prefix_fold(changes, ["user_key"], [-F.unix_micros("record_ts")], {"valid_to": after}, backwards)
+    return ended.where(F.col("region").isNotNull()).select(
+        "user_key", "region", F.col("record_ts").alias("valid_from"), "valid_to"
+    )
+
+
+def regions_at(history: DataFrame, moment: str) -> DataFrame:
+    """Users and their regions at a past moment, from the stored periods."""
+    at = F.lit(moment).cast("timestamp")
+    holds = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(holds).select("user_key", "region")
+
+
+def user_region_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Keep every user's regions over time as a table dealt by user, so one user's history is one bucket's read."""
+    out = out or run_dir(spark, "user_region_history")
+    periods = region_periods(region_updates(spark, base))
+    write_keyed(periods, f"{out}/periods", ["user_key", "valid_from"], "replace", deal_by=["user_key"])
+    return read_keyed(spark, f"{out}/periods").select("user_key", "region", "valid_from", "valid_to")
+
+
+USER_REGION_HISTORY_SQL = """
+WITH u AS (
+  SELECT user_key, record_ts, region FROM user_updates WHERE user_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_key, record_ts ORDER BY "partition" DESC, "offset" DESC) = 1
+), changes AS (
+  SELECT * FROM u QUALIFY region IS DISTINCT FROM lag(region) OVER (PARTITION BY user_key ORDER BY record_ts)
+), periods AS (
+  SELECT user_key, region, record_ts AS valid_from, lead(record_ts) OVER (PARTITION BY user_key ORDER BY record_ts) AS valid_to
+  FROM changes
+)
+SELECT * FROM periods WHERE region IS NOT NULL
+"""
+
+
+# ------------------------------------------------------------------ ad funnel
+
+
+def ad_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Impressions, clicks and earned purchases per ad.
+
+    A purchase is credited to its buyer's latest ad click, however long ago.  Purchases without one are
+    counted in a row whose ad is null.
+    """
+    actions = read_table(spark, base, "user_actions")
+    shown = actions.where(F.col("action").isin("impression", "ad_click") & F.col("ad_id").isNotNull())
+    clicks = actions_of(spark, base, "ad_click").where(F.col("ad_id").isNotNull())
+    place = ["user_key", "record_ts", *TIE]
+    credited = asof_join(
+        actions_of(spark, base, "purchase").select(*place), clicks.select(*place, "ad_id"),
+        on=["user_key"], time_col="record_ts", tie_cols=TIE, value_cols=["ad_id"],
+    )
+    unknown_buyer = actions.where((F.col("action") == "purchase") & F.col("user_key").isNull())
+    steps = (
+        shown.select("ad_id", "action")
+        .unionByName(credited.select("ad_id", F.lit("purchase").alias("action")))
+        .unionByName(unknown_buyer.select(F.lit(None).cast("string").alias("ad_id"), "action"))
+    )
+    return steps.groupBy("ad_id").agg(
+        F.count_if(F.col("action") == "impression").alias("impressions"),
+        F.count_if(F.col("action") == "ad_click").alias("clicks"),
+        F.count_if(F.col("action") == "purchase").alias("purchases"),
+    )
+
+
+AD_FUNNEL_SQL = """
+WITH steps AS (
+  SELECT ad_id, action FROM user_actions WHERE action IN ('impression', 'ad_click') AND ad_id IS NOT NULL
+  UNION ALL
+  SELECT (SELECT arg_max(c.ad_id, (c.record_ts, c."partition", c."offset")) FROM user_actions c
+          WHERE c.action = 'ad_click' AND c.ad_id IS NOT NULL AND c.user_key = p.user_key AND c.record_ts <= p.record_ts),
+         'purchase'
+  FROM user_actions p WHERE p.action = 'purchase'
+)
+SELECT ad_id, count(*) FILTER (action = 'impression') AS impressions, count(*) FILTER (action = 'ad_click') AS clicks,
+       count(*) FILTER (action = 'purchase') AS purchases
+FROM steps GROUP BY ad_id
+"""

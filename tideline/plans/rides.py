@@ -20,6 +20,7 @@ from tideline.operators.ranking import top_values
 from tideline.operators.windows import gap_sessions, ordered_list, windowed
 from tideline.session import read_table, run_dir
 from tideline.sinks.keyed import read_keyed, write_keyed
+from tideline.sources.text import DRIVER_PROFILES_SQL, driver_lines
 from tideline.sources.weather import READING_COLUMNS, city_readings, flatten_readings, weather_lines
 
 ORDER = ["record_ts", "partition", "offset"]
@@ -298,3 +299,52 @@ SELECT data_source, to_timestamp(st / 1000) AS window_start, to_timestamp((st +
        count(*)::BIGINT AS requests
 FROM s WHERE requesttime >= st AND requesttime < st + 10000 GROUP BY ALL
 """
+
+
+def city_driver_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Drivers, their best rating and distinct ride requests per city, to show where drivers are short.
+
+    A driver's latest line says in which city they drive, by its code; the latest weather reading with that code
+    names the city.  Names and codes match in any case.
+    """
+    named = driver_lines(spark, base).where(F.col("reason").isNull() & F.col("name").isNotNull())
+    drivers = last_per_key(named.select("name", "citycode", "rating", *ORDER), ["name"], ORDER)
+    readings = city_readings(spark, base).where(F.col("city_code").isNotNull()).select(
+        F.upper("city_code").alias("code"), F.upper("city_name").alias("city_name"), *ORDER
+    )
+    cities = last_per_key(readings, ["code"], ORDER).select("code", "city_name")
+    # Drivers are counted per code first, so the join meets one row per code.
+    per_code = drivers.groupBy(F.upper(F.trim("citycode")).alias("code")).agg(
+        F.count(F.lit(1)).alias("drivers"), F.max("rating").alias("best_rating")
+    )
+    supply = per_code.join(cities, "code").groupBy("city_name").agg(
+        F.sum("drivers").alias("drivers"), F.max("best_rating").alias("best_rating")
+    )
+    rides = read_table(spark, base, "ride_requests").where(F.col("topic").isin(*FEED_TAGS) & F.col("city_name").isNotNull())
+    demand = rides.groupBy(F.upper("city_name").alias("city_name")).agg(F.count_distinct("rideid").alias("requests"))
+    both = supply.join(demand, "city_name", "full").fillna(0, ["drivers", "requests"])
+    return both.select(
+        "city_name", "drivers", "best_rating", "requests",
+        F.when(F.col("drivers") > 0, F.col("requests") / F.col("drivers")).alias("requests_per_driver"),
+    )
+
+
+CITY_DRIVER_DEMAND_SQL = _READINGS_SQL + f"""
+, drivers AS (
+  SELECT upper(trim(citycode, ' ')) AS code, rating
+  FROM ({DRIVER_PROFILES_SQL}) JOIN (SELECT DISTINCT "partition", "offset", record_ts FROM driver_lines) USING ("partition", "offset")
+  WHERE NOT rejected AND name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY record_ts DESC, "partition" DESC, "offset" DESC) = 1
+), codes AS (
+  SELECT upper(city_code) AS code, upper(city_name) AS city_name FROM cities WHERE city_code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(city_code) ORDER BY record_ts DESC, "partition" DESC, "offset" DESC) = 1
+), supply AS (
+  SELECT city_name, count(*) AS drivers, max(rating) AS best_rating FROM drivers JOIN codes USING (code) GROUP BY city_name
+), demand AS (
+  SELECT upper(city_name) AS city_name, count(DISTINCT rideid) AS requests FROM ride_requests
+  WHERE topic IN ('riderequest-north', 'riderequest-south') AND city_name IS NOT NULL GROUP BY ALL
+)
+SELECT city_name, coalesce(drivers, 0) AS drivers, best_rating, coalesce(requests, 0) AS requests,
+       coalesce(requests, 0) / drivers AS requests_per_driver
+FROM supply FULL JOIN demand USING (city_name)
+"""

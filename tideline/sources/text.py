@@ -87,7 +87,35 @@ def parse_delimited(lines: DataFrame, schema: StructType | str, separator: str =
     return good, rows.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
 
 
+def driver_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The topic of driver lines with typed fields and a rejection ``reason`` (null when accepted)."""
+    return typed_fields(read_table(spark, base, "driver_lines"), "name STRING, citycode STRING, rating DOUBLE, trips INT")
+
+
 def driver_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Typed driver profiles from the topic of delimited lines; lines that don't parse are marked ``rejected``."""
-    rows = typed_fields(read_table(spark, base, "driver_lines"), "name STRING, citycode STRING, rating DOUBLE, trips INT")
-    return rows.select("partition", "offset", "name", "citycode", "rating", "trips", F.col("reason").isNotNull().alias("rejected"), "value")
+    return driver_lines(spark, base).select("partition", "offset", "name", "citycode", "rating", "trips", F.col("reason").isNotNull().alias("rejected"), "value")
+
+
+_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'  # quoted, plain or empty
+_LINE = f"^{_FIELD},{_FIELD},{_FIELD},{_FIELD}$"
+_TEXTS = ", ".join(
+    f"""nullif(CASE WHEN f.{c} LIKE '"%' THEN replace(f.{c}[2:-2], '""', '"') ELSE f.{c} END, '') AS {c}_text"""
+    for c in ["name", "code", "rating", "trips"]
+)
+DRIVER_PROFILES_SQL = rf"""
+WITH split AS (
+  SELECT *, regexp_matches(value, '{_LINE}') AS whole, regexp_extract(value, '{_LINE}', ['name', 'code', 'rating', 'trips']) AS f
+  FROM driver_lines
+), texts AS (
+  SELECT *, {_TEXTS} FROM split
+), judged AS (
+  SELECT *, NOT coalesce(whole, false) OR NOT coalesce(regexp_matches(rating_text, '^[+-]?[0-9]+(\.[0-9]+)?$'), true)
+    OR (trips_text IS NOT NULL AND NOT (regexp_matches(trips_text, '^[+-]?[0-9]+$') AND TRY_CAST(trips_text AS INT) IS NOT NULL)) AS rejected
+  FROM texts
+)
+SELECT "partition", "offset", CASE WHEN NOT rejected THEN name_text END AS name, CASE WHEN NOT rejected THEN code_text END AS citycode,
+       CASE WHEN NOT rejected THEN rating_text::DOUBLE END AS rating, CASE WHEN NOT rejected THEN trips_text::INT END AS trips,
+       rejected, value
+FROM judged
+"""
