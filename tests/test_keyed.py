@@ -56,3 +56,10 @@ def test_table_without_rows(spark, tmp_path):
     assert rows(read_keyed(spark, path)) == [(1, "a"), (3, "c")]
     write_keyed(spark.createDataFrame([(1, None, True), (3, None, False)], "k int, v string, gone boolean"), path, ["k"], deleted="gone")
     assert rows(read_keyed(spark, path)) == [(3, None)]
+
+
+def test_each_of_many_buckets_is_written_by_its_own_task(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_keyed(spark.range(4000).withColumnRenamed("id", "k"), path, ["k"], buckets=40)
+    tasks = {f.split("/part-")[1].split("-")[0] for f in read_keyed(spark, path).inputFiles()}
+    assert len(tasks) == 40 and read_keyed(spark, path).distinct().count() == 4000

@@ -86,3 +86,34 @@ def test_loading_again_adds_no_rejects_and_every_repeat_is_refused(spark, sf_dir
     for _ in range(2):
         stored = trades.trade_document_store(spark, sf_dir, f"{tmp_path}/documents").count()
         assert spark.read.parquet(f"{tmp_path}/documents/refused").count() == documents - stored > 0
+
+
+# Made-up report lines for the tests below: one contract comes twice with different figures, one line has no valid price.
+REPORT = [
+    ("f.csv", 1, "FUTIDX,AB,25-JAN-2024,0,XX,1,2,0.5,1.5,1.5,10,2.25,100000,-5,02-Jan-2024,"),
+    ("f.csv", 2, "FUTIDX,AB,25-JAN-2024,0,XX,1,2,0.5,1.7,1.7,10,2.25,100000,-5,02-Jan-2024,"),
+    ("f.csv", 3, "FUTIDX,CD,25-JAN-2024,0,XX,1,2,0.5,1.5,1.5,10,2.25,100000,-5,02-Jan-2024,"),
+    ("f.csv", 4, "FUTIDX,EF,25-JAN-2024,0,XX,NA,2,0.5,1.5,1.5,10,2.25,100000,-5,02-Jan-2024,"),
+]
+
+
+@pytest.fixture
+def large_report(spark, tmp_path, monkeypatch):
+    """A table of report lines whose files seem to take 320 MB."""
+    from tideline import session
+
+    spark.createDataFrame(REPORT, "source_file string, line_no long, line string").write.parquet(f"{tmp_path}/in/trade_lines.parquet")
+    monkeypatch.setattr(session, "folder_bytes", lambda *_: 320 << 20)
+    return f"{tmp_path}/in"
+
+
+def _buckets(spark, path):
+    from tideline.sinks.versions import latest_version
+
+    return latest_version(spark, path)["buckets"]
+
+
+def test_report_load_is_dealt_by_the_size_of_its_input(spark, large_report, tmp_path):
+    loaded = trades.trade_report_load(spark, large_report, f"{tmp_path}/load")
+    assert sorted((r.symbol, str(r.closepr)) for r in loaded.collect()) == [("AB", "1.50"), ("CD", "1.50")]
+    assert _buckets(spark, f"{tmp_path}/load/trades") == 20

@@ -19,7 +19,7 @@ from tideline.functions.numbers import parse_decimal
 from tideline.functions.time import parse_day_month_year
 from tideline.operators.changelog import first_per_key, last_per_key
 from tideline.operators.routing import first_match, write_routes
-from tideline.session import read_table, run_dir
+from tideline.session import read_table, run_dir, table_parts
 from tideline.sinks.files import export_json_lines, merge_files, write_rolling
 from tideline.sinks.keyed import read_keyed, write_keyed, write_quarantine
 from tideline.sources.trades import (
@@ -80,10 +80,11 @@ WITH b AS (
 def _keyed_load(spark: SparkSession, base: str, out: str, keep: str) -> str:
     lines = report_lines(spark, base)
     write_quarantine(rejected_lines(lines), f"{out}/quarantine")
-    valid = valid_trades(lines)
+    # Only the stored columns are shuffled, to as many partitions as the table's size asks for.
+    valid, parts = valid_trades(lines), table_parts(spark, base, "trade_lines")
     if keep == "first":
-        rows = first_per_key(valid, KEY, LINE_ORDER)
-        write_keyed(rows.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "ignore")
+        rows = first_per_key(valid.select(*LOAD_COLUMNS, *LINE_ORDER).repartition(parts, *KEY), KEY, LINE_ORDER)
+        write_keyed(rows.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "ignore", buckets=parts)
     else:
         rows = last_per_key(valid, KEY, LINE_ORDER)
         write_keyed(rows.select(*UPSERT_COLUMNS), f"{out}/trades", KEY, "replace")

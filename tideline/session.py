@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.sinks.versions import folder_bytes
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder the whole cluster can read and write, from ``spark.checkpoint.dir``.
@@ -39,6 +41,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
+def table_parts(spark: SparkSession, base: str, name: str, part_bytes: int = 16 << 20) -> int:
+    """Number of partitions for shuffling whole rows of a table: one for every ``part_bytes`` of
+    its files, at least the session's shuffle partitions.  So a task's share stays the same as the table grows."""
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-folder_bytes(spark, os.path.join(base, f"{name}.parquet")) // part_bytes))
+
+
 def stream_table(spark: SparkSession, base: str, name: str, **options) -> DataFrame:
     """Read table ``<base>/<name>.parquet`` as a stream, be it one file or a folder of part files."""
     schema = read_table(spark, base, name).schema

@@ -133,8 +133,11 @@ def merge_keyed(
                 refused = refused.unionByName(clash.withColumn("reason", F.lit("key already stored")))
             rows = rows.join(present, _key_match(rows, present, keys), "left_anti")
     folder = uuid.uuid4().hex
-    dealt = rows.withColumn(BUCKET, bucket).repartition(BUCKET).sortWithinPartitions(BUCKET, *keys)
-    dealt.write.partitionBy(BUCKET).parquet(f"{path}/data/{folder}")
+    dealt = rows.withColumn(BUCKET, bucket)
+    # Many buckets mean a large table: each gets a task of its own.
+    many = count > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartitionById(count, BUCKET) if many else dealt.repartition(BUCKET)
+    dealt.sortWithinPartitions(BUCKET, *keys).write.partitionBy(BUCKET).parquet(f"{path}/data/{folder}")
     if table:
         incoming.unpersist()
     written = [n.split("=")[1] for n in folder_names(spark, f"{path}/data/{folder}") if n.startswith(f"{BUCKET}=")]
