@@ -117,3 +117,9 @@ def test_report_load_is_dealt_by_the_size_of_its_input(spark, large_report, tmp_
     loaded = trades.trade_report_load(spark, large_report, f"{tmp_path}/load")
     assert sorted((r.symbol, str(r.closepr)) for r in loaded.collect()) == [("AB", "1.50"), ("CD", "1.50")]
     assert _buckets(spark, f"{tmp_path}/load/trades") == 20
+
+
+def test_report_upsert_is_dealt_by_the_size_of_its_input(spark, large_report, tmp_path):
+    loaded = trades.trade_report_upsert(spark, large_report, f"{tmp_path}/upsert")
+    assert sorted((r.symbol, str(r.closepr)) for r in loaded.collect()) == [("AB", "1.70"), ("CD", "1.50")]
+    assert _buckets(spark, f"{tmp_path}/upsert/trades") == 20

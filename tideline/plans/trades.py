@@ -86,8 +86,8 @@ def _keyed_load(spark: SparkSession, base: str, out: str, keep: str) -> str:
         rows = first_per_key(valid.select(*LOAD_COLUMNS, *LINE_ORDER).repartition(parts, *KEY), KEY, LINE_ORDER)
         write_keyed(rows.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "ignore", buckets=parts)
     else:
-        rows = last_per_key(valid, KEY, LINE_ORDER)
-        write_keyed(rows.select(*UPSERT_COLUMNS), f"{out}/trades", KEY, "replace")
+        rows = last_per_key(valid.select(*UPSERT_COLUMNS, *LINE_ORDER).repartition(parts, *KEY), KEY, LINE_ORDER)
+        write_keyed(rows.select(*UPSERT_COLUMNS), f"{out}/trades", KEY, "replace", buckets=parts)
     return f"{out}/trades"
 
 
