@@ -123,3 +123,10 @@ def test_report_upsert_is_dealt_by_the_size_of_its_input(spark, large_report, tm
     loaded = trades.trade_report_upsert(spark, large_report, f"{tmp_path}/upsert")
     assert sorted((r.symbol, str(r.closepr)) for r in loaded.collect()) == [("AB", "1.70"), ("CD", "1.50")]
     assert _buckets(spark, f"{tmp_path}/upsert/trades") == 20
+
+
+def test_document_store_is_dealt_by_the_size_of_its_input(spark, large_report, tmp_path):
+    stored = trades.trade_document_store(spark, large_report, f"{tmp_path}/documents")
+    assert sorted((r.SYMBOL, r.CLOSE) for r in stored.collect()) == [("AB", "1.5"), ("CD", "1.5"), ("EF", "1.5")]
+    assert [r.line_no for r in spark.read.parquet(f"{tmp_path}/documents/refused").collect()] == [2]
+    assert _buckets(spark, f"{tmp_path}/documents/documents") == 20

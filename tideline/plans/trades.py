@@ -12,7 +12,7 @@ go to a quarantine table with their reason.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.numbers import parse_decimal
@@ -138,21 +138,20 @@ def trade_document_store(spark: SparkSession, base: str, out: str | None = None)
     """Store each report line as a document keyed by ``_id``; the first document
     per id lands, repeats are refused and counted, short or long lines rejected."""
     out = out or run_dir(spark, "trade_document_store")
-    docs = trade_documents(spark, base).persist()
+    docs, parts = trade_documents(spark, base), table_parts(spark, base, "trade_lines")
     write_quarantine(
         docs.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason"),
         f"{out}/rejected",
     )
-    good = docs.where(F.col("reason").isNull())
-    first = first_per_key(good, ["_id"], LINE_ORDER)
-    # Reloaded lines share file and line number, so documents are counted and the stored one is taken off.
-    line = ["source_file", "line_no", "_id"]
-    tally = good.select(*line, F.lit(1).alias("n")).unionAll(first.select(*line, F.lit(-1).alias("n")))
-    repeats = tally.groupBy(*line).agg(F.sum("n").cast("int").alias("n")).where("n > 0")
-    refused = repeats.select(*line, F.explode(F.array_repeat(F.lit("duplicate _id"), F.col("n"))).alias("reason"))
+    # Lines travel unsplit, to as many partitions as the table's size asks for; the stored ones are split again.
+    good = docs.where(F.col("reason").isNull()).select("_id", *LINE_ORDER, "line").repartition(parts, "_id")
+    place = F.row_number().over(Window.partitionBy("_id").orderBy(*LINE_ORDER))
+    placed = good.withColumn("place", place).persist()
+    refused = placed.where("place > 1").select(*LINE_ORDER, "_id", F.lit("duplicate _id").alias("reason"))
     write_quarantine(refused, f"{out}/refused")
-    write_keyed(first.select("_id", *REPORT_FIELDS), f"{out}/documents", ["_id"], "ignore")
-    docs.unpersist()
+    first = with_raw_fields(split_lines(placed.where("place = 1")))
+    write_keyed(first.select("_id", *REPORT_FIELDS), f"{out}/documents", ["_id"], "ignore", buckets=parts)
+    placed.unpersist()
     return read_keyed(spark, f"{out}/documents").select("_id", *REPORT_FIELDS)
 
 
