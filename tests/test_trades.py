@@ -130,3 +130,9 @@ def test_document_store_is_dealt_by_the_size_of_its_input(spark, large_report, t
     assert sorted((r.SYMBOL, r.CLOSE) for r in stored.collect()) == [("AB", "1.5"), ("CD", "1.5"), ("EF", "1.5")]
     assert [r.line_no for r in spark.read.parquet(f"{tmp_path}/documents/refused").collect()] == [2]
     assert _buckets(spark, f"{tmp_path}/documents/documents") == 20
+
+
+def test_reconciled_keys_are_dealt_by_the_size_of_the_input(spark, large_report):
+    missing = trades.trade_store_reconcile(spark, large_report)
+    assert [r.symbol for r in missing.collect()] == ["EF"]
+    assert missing.rdd.getNumPartitions() == 20

@@ -184,8 +184,12 @@ def trade_store_reconcile(spark: SparkSession, base: str) -> DataFrame:
         F.col("INSTRUMENT").alias("instrument"),
         F.col("OPTION_TYP").alias("option_typ"),
         parse_decimal(F.col("STRIKE_PR")).alias("strike"),
-    ).distinct()
-    stored = table.select("symbol", "expirydt", "trdate", "instrument", "optiontyp", "strikepr")
+    )
+    # Both sides are dealt alike by their key, so neither the distinct keys nor the join shuffle them again.
+    parts = table_parts(spark, base, "trade_lines")
+    doc_keys = doc_keys.repartition(parts, *doc_keys.columns).distinct()
+    stored_key = ["symbol", "expirydt", "trdate", "instrument", "optiontyp", "strikepr"]
+    stored = table.select(*stored_key).repartition(parts, *stored_key)
     cond = (
         (doc_keys["symbol"] == stored["symbol"]) & (doc_keys["expiry_dt"] == stored["expirydt"])
         & (doc_keys["trade_dt"] == stored["trdate"]) & (doc_keys["instrument"] == stored["instrument"])
