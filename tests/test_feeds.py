@@ -61,3 +61,9 @@ def test_merged_archive_has_fewer_files_and_shares_a_busy_date(spark, tmp_path):
     assert merged.select("id", "day").exceptAll(source.select("id", "day")).count() == 0
     merge_files(spark, str(tmp_path / "small"), str(tmp_path / "sized"))
     assert len(spark.read.parquet(str(tmp_path / "sized")).inputFiles()) == 1
+
+
+def test_merged_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    write_rolling(spark.range(10_000).withColumn("day", F.lit(dt.date(2024, 1, 1))), str(tmp_path / "small"), "day", 500)
+    assert merge_files(spark, str(tmp_path / "small"), str(tmp_path / "merged"), sort_by="day", file_rows=2500) == (10_000, 10_000)
+    assert len(spark.read.parquet(str(tmp_path / "merged")).inputFiles()) == 4

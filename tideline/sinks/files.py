@@ -26,23 +26,26 @@ def write_rolling(df: DataFrame, path: str, folder_by: str, max_records: int) ->
 
 
 def merge_files(
-    spark: SparkSession, source: str, target: str, files: int | None = None, sort_by: str | None = None, file_bytes: int = 128 << 20
+    spark: SparkSession, source: str, target: str, files: int | None = None, sort_by: str | None = None,
+    file_bytes: int = 128 << 20, file_rows: int = 2_000_000,
 ) -> tuple[int, int]:
     """Rewrite the archive at ``source`` into at most ``files`` files at ``target``.
 
     Unless it is given, the number of files follows from the archive's size, for files of about
-    ``file_bytes``.  Rows are dealt in the order of ``sort_by``, so a reader of one value skips most
+    ``file_bytes``, or ``file_rows`` rows if these are smaller: a task sorts the rows of a file, and well
+    compressed ones take many times their size on disk.  Rows are dealt in the order of ``sort_by``, so a reader of one value skips most
     files, and a frequent value is shared by several tasks.  The source is only read.  Returns
     (source rows, target rows); a difference raises, so a lost or repeated file never goes unnoticed.
     """
     data = spark.read.parquet(source)
-    files = files or max(1, -(-folder_bytes(spark, source) // file_bytes))
+    before = data.count()
+    files = files or max(1, -(-folder_bytes(spark, source) // file_bytes), -(-before // file_rows))
     if sort_by:
         merged = data.repartitionByRange(files, sort_by, F.xxhash64(*data.columns)).sortWithinPartitions(sort_by)
     else:
         merged = data.repartition(files)
     merged.write.mode("errorifexists").parquet(target)
-    before, after = data.count(), spark.read.parquet(target).count()
+    after = spark.read.parquet(target).count()
     if before != after:
         raise RuntimeError(f"merged archive has {after} rows, source has {before}")
     return before, after
