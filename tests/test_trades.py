@@ -136,3 +136,10 @@ def test_reconciled_keys_are_dealt_by_the_size_of_the_input(spark, large_report)
     missing = trades.trade_store_reconcile(spark, large_report)
     assert [r.symbol for r in missing.collect()] == ["EF"]
     assert missing.rdd.getNumPartitions() == 20
+
+
+def test_key_conflicts_are_dealt_by_the_size_of_the_input(spark, large_report, tmp_path):
+    conflicts = trades.trade_key_conflicts(spark, large_report, f"{tmp_path}/conflicts")
+    assert [(r.symbol, r.occurrences, r.distinct_lines) for r in conflicts.collect()] == [("AB", 2, 2)]
+    assert [r.symbol for r in spark.read.parquet(f"{tmp_path}/conflicts/refused").collect()] == ["AB", "AB"]
+    assert _buckets(spark, f"{tmp_path}/conflicts/trades") == 20

@@ -227,16 +227,18 @@ def trade_key_conflicts(spark: SparkSession, base: str, out: str | None = None)
     one line (with how many different line texts); only keys without
     conflicts are appended to the keyed table."""
     out = out or run_dir(spark, "trade_key_conflicts")
-    # Parsed once, read by the report and by both outputs of the keyed load.
-    valid = valid_trades(report_lines(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
-    # Two-phase distinct count: per (key, line text) first, then per key; both combine map-side.
+    # Parsed and dealt by key once, read by the report and by both outputs of the keyed load.
+    parts = table_parts(spark, base, "trade_lines")
+    valid = valid_trades(report_lines(spark, base)).select(*LOAD_COLUMNS, "line").repartition(parts, *KEY)
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    # Two-phase distinct count: per (key, line text) first, then per key.
     per_line = valid.groupBy(*KEY, "line").agg(F.count(F.lit(1)).alias("n"))
     conflicts = (
         per_line.groupBy(*KEY)
         .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_lines"))
         .where(F.col("occurrences") > 1)
     )
-    refused = write_keyed(valid.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "error")
+    refused = write_keyed(valid.select(*LOAD_COLUMNS), f"{out}/trades", KEY, "error", buckets=parts)
     write_quarantine(refused, f"{out}/refused")
     conflicts.write.mode("errorifexists").parquet(f"{out}/conflicts")
     valid.unpersist()

@@ -30,7 +30,7 @@ import uuid
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,7 @@ from tideline.sinks.versions import commit_version, folder_names, latest_version
 
 BUCKET = "_bucket"
 DELETED = "_deleted"
+OCCURRENCES = "_occurrences"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -115,9 +116,10 @@ def merge_keyed(
     if on_conflict != "replace":
         rows = rows.where(~F.col(DELETED))
     if on_conflict == "error":
-        repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-        refused = rows.join(repeated, _key_match(rows, repeated, keys), "left_semi").withColumn("reason", F.lit("key repeated in batch"))
-        rows = rows.join(repeated, _key_match(rows, repeated, keys), "left_anti")
+        # Counted in place: a batch that is already dealt by its keys isn't shuffled.
+        counted = rows.withColumn(OCCURRENCES, F.count("*").over(Window.partitionBy(*keys)))
+        refused = counted.where(F.col(OCCURRENCES) > 1).drop(OCCURRENCES).withColumn("reason", F.lit("key repeated in batch"))
+        rows = counted.where(F.col(OCCURRENCES) == 1).drop(OCCURRENCES)
     if table:
         # The batch is needed to find the buckets it touches and again to merge them.
         incoming = incoming.persist()
