@@ -1,9 +1,11 @@
 """The similarity join against a brute-force comparison of all pairs."""
 
+import random
 import re
 
 import pytest
 
+from tideline.llm import jaccard
 from tideline.llm.jaccard import similarity_groups
 from tideline.session import read_table
 
@@ -59,6 +61,27 @@ def test_frequent_shingles(spark):
     assert result(similarity_groups(df)) == brute_force(rows)
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    """Copies that differ in a few words each are compared in proportion to their number, not to its square."""
+    draw = random.Random(5)
+    rows = [(0, " ".join(f"w{j}" for j in range(150)))]
+    for i in range(1, 600):
+        changed = draw.sample(range(150), draw.randint(2, 3))
+        rows.append((i, " ".join(f"x{i}-{j}" if j in changed else f"w{j}" for j in range(150))))
+    compared = []
+
+    def counted(df, job, stored=jaccard.stored):
+        table = stored(df, job)
+        if job == "jaccard-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(similarity_groups(df)) == brute_force(rows)
+    assert sum(compared) < 3 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f")]])
 def test_small_tables(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")

@@ -27,7 +27,6 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 MOST_MATCHES = 4  # longest choice of shared prefix shingles
 PAIR_MATCHES = 2  # shared shingles that the complete comparison asks of a pair: more cost more rows than they save checks
-TURNS = 2  # comparisons with one text of a shingle's largest group before the complete ones
 CHECK_COST = 8.0  # cost of checking a candidate, in prefix rows read
 SKETCH_BITS = 22  # shingle frequencies are counted in 2**22 hashed cells, whatever the input's size
 SKETCH_WORDS = 8  # size of a set's sketch, in 64-bit numbers
@@ -146,7 +145,7 @@ def _prefixes(text: str, often: np.ndarray, percent: int):
 
 
 def _similar(percent: int):
-    """Keep the pairs whose texts are of the named classes and similar enough, counted exactly."""
+    """The groups of the pairs whose texts are of the named classes and similar enough, counted exactly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +155,7 @@ def _similar(percent: int):
                 for a, b, x, y in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), left, right, strict=True):
                     both = len(x) + len(y) - len(np.union1d(x, y))
                     keep.append(100 * both >= percent * (len(x) + len(y) - both) and class_id(x) == a and class_id(y) == b)
-                yield rows.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                yield rows.select([2, 3]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -168,11 +167,11 @@ def _worth_checking(pairs: DataFrame, percent: int) -> DataFrame:
     ``percent / (100 + percent)`` of their total size; what the part behind the prefix
     can't supply must be among the shared prefix shingles.
     """
-    counted = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"), *[F.first(c).alias(c) for c in ("size_a", "size_b", "needed_a", "needed_b")])
+    counted = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"), *[F.first(c).alias(c) for c in ("size_a", "size_b", "needed_a", "needed_b", "group_a", "group_b")])
     behind = [F.ceil(F.col(f"size_{x}") * percent / 100) - F.col(f"needed_{x}") for x in "ab"]
     overlap = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
     enough = (F.col("shared") >= F.least("needed_a", "needed_b")) & (F.col("shared") + F.greatest(*behind) >= overlap)
-    return counted.where(enough).select("a", "b")
+    return counted.where(enough).select("a", "b", "group_a", "group_b")
 
 
 def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -185,9 +184,9 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     paired with each other.  ``id_`` must be an integer column; repeated ids are
     allowed, and a row with a null id takes the smallest id of its group, if any.
 
-    Large groups of near copies are joined step by step: first every text is compared
-    with one other that has the same prefix shingle, a few times over; then only texts that
-    are still in different groups are compared, and those completely.
+    Large groups of near copies are joined step by step: twice the texts with a common prefix
+    shingle are compared with the most central of them; then only texts that are still in
+    different groups are compared, and those completely.
     """
     docs = docs.select(F.col(id_).cast("long").alias("id"), F.col(text).alias("text"))
     keyed = docs.select("id", F.coalesce("id", F.xxhash64("text")).alias("key"), "text")
@@ -195,12 +194,12 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
     rows = seen.where("part is null").select("id", "key", "n_shingles", "class", "sketch")
 
     prefixes = docs.select("text").mapInArrow(_prefixes("text", _frequencies(seen), percent), "token long, class long, size long, needed long, place long")
-    shared = stored(shared_runs(prefixes, "token", "class").drop("previous"), "jaccard-prefixes")
+    shared = stored(shared_runs(prefixes, "token", "class").drop("first", "previous"), "jaccard-prefixes")
     samples = stored(rows.where("class is not null").groupBy("class").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch")), "jaccard-classes")
     texts = keyed.select("key", "text")
 
     def checked(pairs: DataFrame) -> DataFrame:
-        """Similar pairs; one text stands for each class."""
+        """Links between the groups of similar texts; one text stands for each class."""
         for side, name in (("a", "x"), ("b", "y")):
             pairs = pairs.join(samples.select(F.col("class").alias(side), F.col("key").alias(f"key_{name}")), side)
         pairs = stored(pairs, "jaccard-pairs")
@@ -208,15 +207,13 @@ def similarity_groups(docs: DataFrame, id_: str = "doc_id", text: str = "text",
             # A row that the table repeats is needed once.
             wanted = texts.join(pairs.select(F.col(f"key_{name}").alias("key")).distinct(), "key", "left_semi").distinct()
             pairs = pairs.join(wanted.withColumnRenamed("text", name), F.col(f"key_{name}") == F.col("key")).drop("key", f"key_{name}")
-        return stored(pairs.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "jaccard-links")
+        return stored(pairs.select("a", "b", "group_a", "group_b", "x", "y").mapInArrow(_similar(percent), "group_a long, group_b long"), "jaccard-links").toDF("a", "b")
 
-    firsts = shared.where("class = first").select("first", F.col("size").alias("size_b"), F.col("needed").alias("needed_b")).distinct()
-    stars = shared.where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b"), F.col("size").alias("size_a"), F.col("needed").alias("needed_a"), "first", F.lit(1).alias("weight")).join(firsts, "first")
-    groups = connected_components(checked(_worth_checking(stars, percent)))
-    for turn in range(TURNS + 1):
-        apart = _still_apart(shared, groups)
-        pairs = _pairs_apart(apart.join(samples.select("class", "sketch"), "class"), percent) if turn == TURNS else _worth_checking(_one_partner(apart, turn), percent)
-        groups = connected_components(checked(pairs), groups)
+    alone = shared.withColumns({"group": F.col("class"), "weight": F.lit(1)})
+    groups = connected_components(checked(_worth_checking(_with_centre(alone), percent)))
+    groups = connected_components(checked(_worth_checking(_with_centre(_still_apart(shared, groups)), percent)), groups)
+    apart = _still_apart(shared, groups).join(samples.select("class", "sketch"), "class")
+    groups = connected_components(checked(_pairs_apart(apart, percent)), groups)
 
     grouped = rows.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
     lowest = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
@@ -238,12 +235,18 @@ def _still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(named.join(alike.select("token", "largest", "weight"), "token"), "jaccard-apart")
 
 
-def _one_partner(apart: DataFrame, turn: int) -> DataFrame:
-    """Pair each text outside a shingle's largest group with one text of that group, each turn another one."""
-    partner = F.min_by(F.struct("class", "size", "needed"), F.xxhash64("class", F.lit(turn)))
-    chosen = apart.where("group = largest").groupBy("token").agg(partner.alias("b"))
-    pairs = apart.where("group <> largest").join(chosen, "token")
-    return pairs.select(F.col("class").alias("a"), F.col("b.class").alias("b"), "weight", F.col("size").alias("size_a"), F.col("b.size").alias("size_b"), F.col("needed").alias("needed_a"), F.col("b.needed").alias("needed_b"))
+def _with_centre(shared: DataFrame) -> DataFrame:
+    """Pair the texts of each shingle with the most central of them, unless it is of their group.
+
+    That is the text with the most shared shingles in its prefix.  Among near copies that
+    differ in a few places each, it is the one with the fewest changes of its own, so most
+    of the others are similar to it even where they aren't to each other.
+    """
+    ranked = shared.join(shared.groupBy("class").agg(F.sum("weight").alias("rank")), "class")
+    centre = F.max_by(F.struct("class", "size", "needed", "group"), F.struct("rank", "class"))
+    pairs = shared.join(ranked.groupBy("token").agg(centre.alias("b")), "token").where("group <> b.group")
+    sides = [F.col(f"{side}{c}").alias(f"{c}_{name}") for c in ("size", "needed", "group") for side, name in (("", "a"), ("b.", "b"))]
+    return pairs.select(F.col("class").alias("a"), F.col("b.class").alias("b"), "weight", *sides)
 
 
 def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
@@ -269,9 +272,9 @@ def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     early = [F.col(f"{x}.place") < F.col(f"{x}.size") - overlap + matches for x in "ab"]
     pairs = a.join(b, F.expr("a.token = b.token and a.group <> b.group") & close & once & early[0] & early[1] & alike)
     # The same shingle may make a pair either way round, so both ways are named alike.
-    named = pairs.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b"), "a.weight", matches.alias("matches"))
-    counted = named.groupBy("a", "b").agg(F.sum("weight").alias("shared"), F.first("matches").alias("matches"))
-    return counted.where("shared >= matches").select("a", "b")
+    named = pairs.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b"), "a.weight", matches.alias("matches"), F.least("a.group", "b.group").alias("group_a"), F.greatest("a.group", "b.group").alias("group_b"))
+    counted = named.groupBy("a", "b").agg(F.sum("weight").alias("shared"), *[F.first(c).alias(c) for c in ("matches", "group_a", "group_b")])
+    return counted.where("shared >= matches").select("a", "b", "group_a", "group_b")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
