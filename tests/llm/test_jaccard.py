@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tideline.llm import jaccard
@@ -82,6 +84,17 @@ def test_large_group_of_near_copies(spark, monkeypatch):
     assert sum(compared) < 3 * len(rows)
 
 
+def test_memory_of_a_batch():
+    """Shingles of a batch of many texts take little memory at once, whatever the size of the batch."""
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    assert sum(len(sets) for _, sets in jaccard.shingle_sets(batch, "text")) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f")]])
 def test_small_tables(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")
