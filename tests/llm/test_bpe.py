@@ -8,6 +8,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
+from tideline.llm import bpe
 from tideline.llm.bpe import decode_ids, encode_texts, token_digests, vocabulary
 from tideline.session import read_table
 
@@ -35,6 +36,23 @@ def test_every_kind_of_character(library):
     same(library, ["".join(rng.choice("aeiou \n\t'stlrdm.,12éß漢🙂  ") for _ in range(rng.randrange(80))) for _ in range(3000)])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_frequent_chunks_stay_known(name, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHUNKS", 40)
+    file = os.path.join(os.path.dirname(FILE), name)
+    pairs, library = bpe.BytePairs(file), Tokenizer.from_file(file)
+    rng = random.Random(7)
+    for _ in range(60):
+        # Made-up words between all kinds of white space, and control characters that are none.
+        rare = ["".join(rng.choice("abcdé'1.") for _ in range(8)) for _ in range(9)]
+        text = "".join(w + rng.choice([" ", "\n", "\x1c", "\x1f", "\x85", "\u2003", "  "]) for w in ["often", *rare, "often"]) + " often often"
+        before = len(pairs.known)
+        ids, _ = pairs.encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+        if before > 40:  # the cache was full: half of it stays, next to the new words
+            assert len(pairs.known) > 20 and any(c.strip() == "often" for c in [*pairs.known][:20])
+
+
 def test_documents(spark, data_root, library):
     base = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text for r in read_table(spark, base, "documents").collect()}

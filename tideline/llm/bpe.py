@@ -12,9 +12,10 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 UNSPACED = re.compile(rf"[^{WHITE}]+")
 NONE = np.int64(1 << 40)
-CACHED_CHUNKS = 200_000  # chunks whose ids a task remembers; beyond that it starts over
+CACHED_CHUNKS = 200_000  # chunks whose ids a task remembers; beyond that it keeps the more frequent half
 
 
 def byte_letters() -> dict[str, int]:
@@ -52,12 +53,16 @@ def gather(values: np.ndarray, offsets: np.ndarray, items: np.ndarray) -> tuple[
     return values[np.arange(starts[-1]) + np.repeat(offsets[items] - starts[:-1], sizes)], starts
 
 
-class Words(dict):
-    """Numbers words in the order in which they are first asked for."""
+def numbered(words: Iterable[str] = ()) -> defaultdict[str, int]:
+    """Numbers ``words``, then others in the order in which they are first asked for."""
+    known = dict(zip(words, count()))
+    return defaultdict(count(len(known)).__next__, known)
 
-    def __missing__(self, word: str) -> int:
-        self[word] = len(self)
-        return len(self) - 1
+
+def unspaced(text: str) -> list[str]:
+    """The chunks of ``text`` between white space."""
+    # str.split takes the same characters for white space, and these four.
+    return UNSPACED.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
 
 def lowered(text: str) -> str:
@@ -81,7 +86,7 @@ class BytePairs:
         if model["type"] != "BPE" or steps[-1]["type"] != "ByteLevel" or steps[-1]["add_prefix_space"] or changes not in ([], ["NFC", "Replace", "Lowercase"]):
             raise ValueError(f"{path} is no BPE vocabulary over bytes of a known kind")
         self.words = WORD if len(steps) == 1 else regex.compile(steps[0]["pattern"]["Regex"])
-        self.chunks = (SPACED if len(steps) == 1 else UNSPACED).findall
+        self.chunks = SPACED.findall if len(steps) == 1 else unspaced
         self.normal = lowered if changes else str
         vocab, letters = model["vocab"], byte_letters()
         end = model["end_of_word_suffix"] or ""
@@ -100,11 +105,26 @@ class BytePairs:
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         self.marks = regex.compile("|".join(regex.escape(t) for t in self.special)) if self.special else None
-        self._forget()
+        self.known = numbered()
+        self.uses = np.zeros(0, np.int64)  # how often each known chunk was met
+        self.ids, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
     def _forget(self) -> None:
-        self.known = Words()
-        self.ids, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        """Keep the ids of the chunks met most often."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: CACHED_CHUNKS // 2])
+        chunks = [*self.known]
+        self.known = numbered(chunks[i] for i in kept.tolist())
+        self.uses = self.uses[kept] // 2
+        self.ids, self.starts = gather(self.ids, self.starts, kept)
+
+    def _split(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words of all chunks, and the index of each chunk's first one."""
+        if self.chunks is unspaced:  # no word spans white space, and words leave out nothing else
+            words = self.words.findall("\n".join(chunks))
+            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+            return words, np.concatenate([[0], np.searchsorted(ends, np.cumsum([len(c) for c in chunks])) + 1])
+        split = [self.words.findall(c) for c in chunks]
+        return [*chain.from_iterable(split)], np.concatenate([[0], np.cumsum([len(ws) for ws in split])])
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the start of each word in it."""
@@ -114,12 +134,13 @@ class BytePairs:
         symbols[ends] = self.last[raw[ends]]
         word = np.repeat(np.arange(len(words)), sizes)
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = np.full(len(symbols), NONE)  # of the pair that each symbol makes with the next one
+        new = np.arange(len(symbols) - 1)  # pairs whose rank isn't known yet
         while len(symbols):
-            rank = np.full(len(symbols), NONE)
-            key = symbols[:-1] * self.size + symbols[1:]
+            key = symbols[new] * self.size + symbols[new + 1]
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            found = (self.keys[at] == key) & (word[:-1] == word[1:])
-            rank[:-1][found] = self.ranks[at[found]]
+            found = (self.keys[at] == key) & (word[new] == word[new + 1])
+            rank[new] = np.where(found, self.ranks[at], NONE)
             begins = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, begins), np.diff(begins, append=len(word)))
             over = lowest == NONE
@@ -132,7 +153,10 @@ class BytePairs:
             symbols[hit] = self.merged[rank[hit]]
             keep = ~over
             keep[1:] &= ~hit[:-1]
-            symbols, word = symbols[keep], word[keep]
+            symbols, word, rank, hit = symbols[keep], word[keep], rank[keep], hit[keep]
+            hit[:-1] |= hit[1:]  # a merged symbol also makes a new pair with the one before it
+            rank[hit] = NONE
+            new = np.flatnonzero(hit[:-1])
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True)) if done else (np.zeros(0, np.int64),) * 2
         order = np.argsort(word, kind="stable")
         return symbols[order], np.searchsorted(word[order], np.arange(len(words) + 1))
@@ -151,16 +175,18 @@ class BytePairs:
                 if mark is not None:
                     at.append(-1 - mark)
             counts.append(len(at) - start)
-        fresh = [*islice(self.known, before, None)]
+        fresh = [*islice(reversed(self.known), len(self.known) - before)][::-1]
         if fresh:
-            split = [self.words.findall(c) for c in fresh]
-            each = Words()
-            word = np.array([each[w] for ws in split for w in ws], np.int64)
+            words, first = self._split(fresh)
+            each = numbered()
+            word = np.fromiter(map(each.__getitem__, words), np.int64, len(words))
             ids, ends = gather(*self.merge([w.encode() for w in each]), word)
-            starts = ends[np.concatenate([[0], np.cumsum([len(ws) for ws in split])]).astype(np.int64)]
-            self.starts = np.concatenate([self.starts, starts[1:] + len(self.ids)])
+            self.starts = np.concatenate([self.starts, ends[first][1:] + len(self.ids)])
             self.ids = np.concatenate([self.ids, ids])
         at = np.frombuffer(at, np.int64) if len(at) else np.zeros(0, np.int64)
+        uses = np.bincount(at[at >= 0], minlength=len(self.known))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         # Special tokens stand behind the known chunks, one id each.
         values = np.concatenate([self.ids, np.arange(self.size)]) if (at < 0).any() else self.ids
         offsets = self.starts if values is self.ids else np.concatenate([self.starts, len(self.ids) + 1 + np.arange(self.size)])
