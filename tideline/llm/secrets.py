@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.session import read_table, run_dir
 
@@ -68,7 +69,8 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], FOUND)
+        # An empty local list would start Python workers of another kind, which then stay for a while.
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(FOUND)])
 
 
 def update_ledger(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
